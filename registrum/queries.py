@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from . import tables as T
 from .functions import arrays, dates, euctr, ids, lookups, text, urls, vocab
-from .operators import curate, report, stored
+from .operators import curate, report, store, stored
+from .plans import backfill, run
 from .sources import euctr as euctr_src
 from .sources import chain, isrctn, pages, registry, who
 
@@ -266,3 +267,53 @@ def trials_by_condition(spark, folder):
 
 def cross_source_duplicates(spark, folder):
     return stored.cross_source_duplicates(T.stored_trials(spark, folder))
+
+
+# ---------------------------------------------------------------- merging and runs
+
+
+def _batch(spark, folder):
+    return curate.transform_trials(T.trial_records(spark, folder), T.source_priorities(spark, folder))
+
+
+def upsert_trials(spark, folder):
+    """Merge of the curated batch at the default run_ts, published as a snapshot."""
+    merged = store.upsert_trials(T.stored_trials(spark, folder), _batch(spark, folder), store.DEFAULT_RUN_TS)
+    root = store.new_folder(spark, "upsert_trials")
+    return store.read_trials_table(spark, store.publish_snapshot(spark, merged, root))
+
+
+def audit_columns(spark, folder):
+    audit = store.audit_columns(T.stored_trials(spark, folder), _batch(spark, folder), store.DEFAULT_RUN_TS)
+    return audit.select("id", "source", "created_at", "updated_at", "is_deleted", "action")
+
+
+def upsert_outcomes(spark, folder):
+    audit = store.audit_columns(T.stored_trials(spark, folder), _batch(spark, folder), store.DEFAULT_RUN_TS)
+    return store.upsert_outcomes(audit)
+
+
+def write_trials_table(spark, folder):
+    """Write stored_trials as a marked snapshot and read the newest marked one back."""
+    root = store.new_folder(spark, "trials_table")
+    store.publish_snapshot(spark, store.one_row_per_key(T.stored_trials(spark, folder)), root)
+    return store.read_published(spark, root)
+
+
+def backfill_runs(spark, folder):
+    root = store.new_folder(spark, "backfill_runs")
+    return backfill.backfill_runs(
+        spark, T.trial_records(spark, folder), T.stored_trials(spark, folder), T.source_priorities(spark, folder), root
+    )
+
+
+def registry_run(spark, folder):
+    root = store.new_folder(spark, "registry_run")
+    return run.registry_run(
+        spark,
+        T.landed_pages(spark, folder),
+        T.stored_trials(spark, folder),
+        T.country_codes(spark, folder),
+        T.source_priorities(spark, folder),
+        root,
+    )

@@ -23,6 +23,9 @@ def _labelled(pages: DataFrame) -> DataFrame:
     return pages.withColumn("label", triage_label(F.col("source"), F.col("http_status"), F.col("body")))
 
 
+_HTML_OK = F.col("source").isin("EUCTR", "WHO_ICTRP") & (F.col("label") == "ok")
+
+
 def page_facts(pages: DataFrame) -> DataFrame:
     """One slim row per landed page: fetch key, status, label, has_next, n_trials.
 
@@ -30,11 +33,15 @@ def page_facts(pages: DataFrame) -> DataFrame:
     facts from native expressions. The two branches are unioned, not joined.
     """
     labelled = _labelled(pages)
-    html_ok = F.col("source").isin("EUCTR", "WHO_ICTRP") & (F.col("label") == "ok")
     parsed = parse_result_pages(
-        labelled.where(html_ok).withColumn("_who_next", who_has_next(F.col("body"), F.col("page_no"))),
+        labelled.where(_HTML_OK).withColumn("_who_next", who_has_next(F.col("body"), F.col("page_no"))),
         carry=("page_id", *FETCH_KEY, "http_status", "label", "_who_next"),
     )
+    return page_facts_from_parsed(parsed, pages)
+
+
+def page_facts_from_parsed(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Page facts from an existing parse of the ok HTML pages plus the other pages."""
     euctr_rows = F.size(first_per_id(_with_ids(F.col("blocks"))))
     who_rows = F.size(F.filter(F.col("grid"), lambda r: utrim(F.get(r.getField("cells"), 2)) != ""))
     parsed_facts = parsed.select(
@@ -45,7 +52,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
         F.when(F.col("source") == "EUCTR", euctr_has_next(F.col("links"))).otherwise(F.col("_who_next")).alias("has_next"),
         F.when(F.col("source") == "EUCTR", euctr_rows).otherwise(who_rows).alias("n_trials"),
     )
-    other_facts = labelled.where(~html_ok).select(
+    other_facts = _labelled(pages).where(~_HTML_OK).select(
         "page_id",
         *FETCH_KEY,
         "http_status",

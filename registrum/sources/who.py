@@ -25,7 +25,12 @@ def ok_who_pages(pages: DataFrame) -> DataFrame:
 
 def grid_rows(pages: DataFrame) -> DataFrame:
     """page_id, fetched_at, pos and the trimmed status, id, title and date texts."""
-    parsed = parse_result_pages(ok_who_pages(pages)).select("page_id", "fetched_at", F.inline("grid"))
+    return rows_from_parsed(parse_result_pages(ok_who_pages(pages)))
+
+
+def rows_from_parsed(parsed: DataFrame) -> DataFrame:
+    parsed = parsed.select("page_id", "fetched_at", F.inline("grid"))
+
     def cell(i):
         return utrim(F.get(F.col("cells"), i))
 
@@ -41,8 +46,17 @@ def grid_rows(pages: DataFrame) -> DataFrame:
 
 
 def who_grid_trials(pages: DataFrame) -> DataFrame:
+    return trials_from_rows(grid_rows(pages))
+
+
+def who_trials_from_grid(parsed: DataFrame) -> DataFrame:
+    """Trial rows from an existing parse of ok WHO pages."""
+    return trials_from_rows(rows_from_parsed(parsed))
+
+
+def trials_from_rows(rows: DataFrame) -> DataFrame:
     empty = F.array().cast("array<string>")
-    rows = grid_rows(pages).where(F.col("id") != "")
+    rows = rows.where(F.col("id") != "")
     return rows.select(
         "page_id",
         "pos",
