@@ -1,0 +1,19 @@
+"""DuckDB SQL that states the expected result of some jobs, for tests.
+
+Each statement reads the input tables as views named after them
+(``trial_records``, ``stored_trials``, ...). The constants live beside the
+operators they check; this module only collects them.
+"""
+
+from __future__ import annotations
+
+from .operators import stored
+
+
+def all_sql() -> dict[str, str]:
+    found = {}
+    for module in (stored,):
+        for name in dir(module):
+            if name.endswith("_SQL"):
+                found[name[: -len("_SQL")].lower()] = getattr(module, name)
+    return found

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from . import tables as T
 from .functions import arrays, dates, euctr, ids, lookups, text, urls, vocab
-from .operators import curate, report, store, stored
+from .operators import curate, links, report, sketches, store, stored
 from .plans import backfill, run
+from .streaming import pages as streaming_pages
+from .streaming import trials as streaming_trials
 from .sources import euctr as euctr_src
 from .sources import chain, isrctn, pages, registry, who
 
@@ -317,3 +319,63 @@ def registry_run(spark, folder):
         T.source_priorities(spark, folder),
         root,
     )
+
+
+# ---------------------------------------------------------------- estimates and links
+
+
+def approx_distinct_trials(spark, folder):
+    return sketches.distinct_trial_keys(T.trial_records(spark, folder))
+
+
+def approx_top_conditions(spark, folder):
+    return sketches.top_conditions(T.trial_records(spark, folder), k=20)
+
+
+def secondary_id_links(spark, folder):
+    return links.secondary_id_links(T.trial_records(spark, folder))
+
+
+def fuzzy_title_links(spark, folder):
+    return links.fuzzy_title_links(T.trial_records(spark, folder))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _landing(folder: str, name: str) -> str:
+    """A glob naming one table file, so the file stream source can watch it."""
+    return T.table_path(folder, name)[:-1] + "[t]"
+
+
+def stream_triage_pages(spark, folder):
+    root = store.new_folder(spark, "stream_triage_pages")
+    return streaming_pages.stream_triage_pages(spark, _landing(folder, "landed_pages"), root)
+
+
+def stream_landed_pages(spark, folder):
+    root = store.new_folder(spark, "stream_landed_pages")
+    return streaming_pages.stream_landed_pages(spark, _landing(folder, "landed_pages"), T.country_codes(spark, folder), root)
+
+
+def stream_upsert_trials(spark, folder):
+    root = store.new_folder(spark, "stream_upsert_trials")
+    return streaming_trials.stream_upsert_trials(
+        spark, _landing(folder, "trial_records"), T.stored_trials(spark, folder), T.source_priorities(spark, folder), root
+    )
+
+
+def custom_source(spark, folder):
+    """The curated batch from all landed pages with one more registry registered.
+
+    Trials the WHO portal lists under CTRI numbers are registered as their own
+    source 'CTRI', ranked with WHO_ICTRP; the union, dedupe and output columns do
+    not change. Ties between the two go to the source name.
+    """
+    sources = registry.default_sources().register("CTRI", registry.portal_prefix_registry("CTRI", "CTRI/"), 3)
+    pages_df = T.landed_pages(spark, folder)
+    extracted = sources.extract_all(pages_df, T.country_codes(spark, folder))
+    priorities = sources.with_priorities(T.source_priorities(spark, folder))
+    return curate.transform_trials(
+        extracted, priorities, order_columns=("ingested_at", "page_id", "pos", "source"), keep=()
+    )

@@ -75,3 +75,14 @@ def default_sources() -> SourceSet:
 def union_sources(pages: DataFrame, country_codes: DataFrame, sources: SourceSet | None = None) -> DataFrame:
     """Every extracted row of every registry, one output row per input row."""
     return (sources or default_sources()).extract_all(pages, country_codes)
+
+
+def portal_prefix_registry(name: str, prefix: str) -> Extractor:
+    """An extractor for a registry whose trials the WHO portal lists under ids
+    starting with ``prefix``: those grid rows, relabelled with the registry name."""
+
+    def extract(pages: DataFrame, _codes: DataFrame) -> DataFrame:
+        rows = who_grid_trials(pages).where(F.col("id").startswith(prefix))
+        return rows.withColumn("source", F.lit(name))
+
+    return extract
