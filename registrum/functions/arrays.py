@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
+
 from .text import blank_if_null, quote_regex, strip_markup, utrim
 
 
@@ -44,3 +46,11 @@ def split_clean(col: Column, sep: str = ";") -> Column:
 
 def empty_if_null(col: Column) -> Column:
     return F.coalesce(col, F.array().cast("array<string>"))
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+CLEANED_CONDITION_LISTS_SQL = (
+    f"SELECT record_id, {_sql.clean_array('conditions')} AS conditions_plain, "
+    f"{_sql.clean_array('conditions', markup=True)} AS conditions_markup FROM trial_records"
+)

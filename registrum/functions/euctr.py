@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
+
 from .text import blank_if_null, collapse_ws, quote_regex, utrim
 from .vocab import normalise_status
 
@@ -110,3 +112,11 @@ def eligibility_tags(population: Column, gender: Column) -> Column:
             F.when(gender != "", F.concat(F.lit("Gender: "), gender)),
         )
     )
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+TITLE_PHASE_TOKENS_SQL = (
+    f"SELECT record_id, regexp_extract(coalesce(title, ''), '{PHASE_TOKEN_PATTERN}', 1) AS phase_token "
+    "FROM trial_records"
+)

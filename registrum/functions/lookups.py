@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
+
 MAX_LOOKUP_ROWS = 10_000
 
 
@@ -45,3 +47,14 @@ def lookup(map_col: Column, key: Column) -> Column:
 
 def lookup_or_keep(map_col: Column, key: Column) -> Column:
     return F.coalesce(lookup(map_col, key), key)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+COUNTRY_CODES_AND_NAMES_SQL = (
+    "WITH n2c AS (SELECT map(list(name), list(code)) AS m FROM country_codes), "
+    "c2n AS (SELECT map(list(code), list(name)) AS m FROM country_codes), "
+    "coded AS (SELECT record_id, list_transform(countries, lambda x: coalesce(n2c.m[x], x)) AS codes "
+    "FROM trial_records, n2c) "
+    "SELECT record_id, codes, list_transform(codes, lambda x: coalesce(c2n.m[x], x)) AS names FROM coded, c2n"
+)

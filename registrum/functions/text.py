@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
+
 _TRIM_PATTERN = r"(?U)^\s+|\s+\z"
 _RUNS_PATTERN = r"(?U)\s+"
 _TAG_PATTERN = r"<[^>]+>"
@@ -66,3 +68,30 @@ def extract_class_field(col: Column, cls: str) -> Column:
         regex = "(?isu)(?=" + quote_regex(p) + ")[^>]*>([^<]*)"
         values.append(F.nullif(strip_markup(F.regexp_extract(body, regex, 1)), F.lit("")))
     return F.coalesce(*values, F.lit(""))
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+STRIPPED_PAGE_TEXT_SQL = f"SELECT page_id, {_sql.strip_markup('body')} AS text FROM landed_pages"
+
+PROTOCOL_SNIPPETS_SQL = (
+    "SELECT page_id, CASE WHEN body IS NULL OR p = 0 THEN '' "
+    "ELSE substring(body, greatest(p - 40, 1), least(length(body) + 1, p + 40) - greatest(p - 40, 1)) END AS snippet "
+    "FROM (SELECT page_id, body, strpos(body, 'Trial protocol:') AS p FROM landed_pages)"
+)
+
+
+def _class_value_sql(pattern: str) -> str:
+    # The text after the next '>' from the pattern's first case-insensitive
+    # occurrence, up to the next '<'.
+    tail = "([^<]*)" if pattern.endswith(">") else "[^>]*>([^<]*)"
+    regex = "(?is)\\Q" + pattern.replace("'", "''") + "\\E" + tail
+    extracted = "regexp_extract(coalesce(body, ''), '" + regex + "', 1)"
+    return f"nullif({_sql.strip_markup(extracted)}, '')"
+
+
+OUTCOME_FIELD_SQL = (
+    "SELECT page_id, coalesce("
+    + ", ".join(_class_value_sql(p) for p in ('class="outcome"', "class='outcome'", 'outcome">'))
+    + ", '') AS value FROM landed_pages"
+)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
+
 EUCTR_TRIAL_BASE = "https://www.clinicaltrialsregister.eu/ctr-search/trial/"
 EUCTR_SEARCH_BASE = "https://www.clinicaltrialsregister.eu/ctr-search/search?query="
 WHO_TRIAL_BASE = "https://trialsearch.who.int/Trial2.aspx?TrialID="
@@ -45,3 +47,17 @@ def build_source_url(source: Column, trial_id: Column, first_country_code: Colum
         .when(source == "ISRCTN", isrctn_url(trial_id))
         .otherwise(F.lit(""))
     )
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+DETAIL_URLS_SQL = (
+    "WITH n2c AS (SELECT map(list(name), list(code)) AS m FROM country_codes), "
+    f"r AS (SELECT record_id, source, {_sql.utrim('id')} AS id, "
+    "CASE WHEN len(countries) > 0 THEN n2c.m[countries[1]] END AS code FROM trial_records, n2c) "
+    "SELECT record_id, CASE "
+    f"WHEN source = 'EUCTR' AND coalesce(code, '') <> '' THEN '{EUCTR_TRIAL_BASE}' || id || '/' || code "
+    f"WHEN source = 'EUCTR' THEN '{EUCTR_SEARCH_BASE}' || id "
+    f"WHEN source = 'WHO_ICTRP' THEN '{WHO_TRIAL_BASE}' || {_sql.form_escape('id')} "
+    f"WHEN source = 'ISRCTN' THEN '{ISRCTN_BASE}' || id ELSE '' END AS url FROM r WHERE id <> ''"
+)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
+
 from .text import blank_if_null, utrim
 
 # Recruitment status: (substrings, result); the first rule with any substring wins.
@@ -72,3 +74,13 @@ def normalise_phase(col: Column, rules=PHASE_RULES, combined=PHASE_COMBINED_RULE
             cond = c if cond is None else (cond & c)
         expr = expr.when(cond, F.lit(result))
     return expr.when(r.isin(*PHASE_NOT_APPLICABLE), F.lit("not_applicable")).otherwise(r)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+STATUS_PASSES_SQL = (
+    f"SELECT record_id, status_once, {_sql.normalise_status('status_once')} AS status_twice "
+    f"FROM (SELECT record_id, {_sql.normalise_status('status')} AS status_once FROM trial_records)"
+)
+
+PHASE_VOCABULARY_SQL = f"SELECT record_id, {_sql.normalise_phase('phase')} AS phase_norm FROM trial_records"

@@ -20,6 +20,7 @@ from ..functions.ids import normalise_id
 from ..functions.lookups import lookup, map_literal, read_pairs
 from ..functions.text import blank_if_null, utrim
 from ..functions.vocab import normalise_phase, normalise_status
+from .. import sql_fragments as _sql
 from ..schemas import ARRAY_COLUMNS, RECORD_COLUMNS
 
 TITLE_PLACEHOLDER = "Title unavailable"
@@ -149,3 +150,37 @@ def stage_counts(df: DataFrame) -> DataFrame:
         )
     )
     return per_source.select("stage", F.col("rows").cast("bigint")).unionByName(totals)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+CLEANED_RECORDS_SQL = _sql.cleaned_records()
+
+RECORDS_WITH_IDS_SQL = f"SELECT record_id, id FROM trial_records WHERE {_sql.utrim('id')} <> ''"
+
+DEFAULTED_TITLES_SQL = (
+    f"SELECT record_id, CASE WHEN t = '' THEN 'Title unavailable' ELSE t END AS title "
+    f"FROM (SELECT record_id, {_sql.utrim(_sql.blank('title'))} AS t FROM trial_records)"
+)
+
+RECORD_PRIORITIES_SQL = (
+    f"SELECT record_id, source, CAST({_sql.priority(_sql.utrim('r.source'))} AS INTEGER) AS priority "
+    f"FROM trial_records r"
+)
+
+DEDUPE_WINNERS_SQL = (
+    f"SELECT dedupe_key, record_id, id, source FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY dedupe_key "
+    f"ORDER BY _prio, ingested_at NULLS LAST, page_no, pos, record_id) AS _r FROM ("
+    f"SELECT r.*, {_sql.normalise_id('r.id')} AS dedupe_key, {_sql.priority(_sql.utrim('r.source'))} AS _prio "
+    f"FROM trial_records r WHERE r.id IS NOT NULL)) WHERE _r = 1"
+)
+
+CURATED_BATCH_SQL = f"SELECT record_id, {_sql.RECORD_COLUMNS_SQL} FROM ({_sql.curated_batch()})"
+
+STAGE_ROW_COUNTS_SQL = (
+    "SELECT 'raw:' || coalesce(source, '') AS stage, count(*) AS rows FROM trial_records GROUP BY source "
+    "UNION ALL SELECT 'raw', count(*) FROM trial_records "
+    f"UNION ALL SELECT 'cleaned', count(*) FROM trial_records WHERE {_sql.utrim(_sql.blank('id'))} <> '' "
+    f"UNION ALL SELECT 'deduplicated', count(*) FROM ({_sql.curated_batch()})"
+)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
 from ..functions.ids import normalise_id
 from ..schemas import ARRAY_COLUMNS, KEY_COLUMNS, STORED_COLUMNS, VALUE_COLUMNS
 from .curate import clean_for_dedupe, first_seen_order, priority_column
@@ -102,3 +103,29 @@ def apply_runs(state: DataFrame, batches: DataFrame) -> DataFrame:
         F.when(in_s, F.col("s__inserted")).otherwise(F.lit(True)).alias("_inserted"),
     ]
     return m.select(*cols)
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+
+def _replayed_value_sql(c: str) -> str:
+    new = f"coalesce(l.{c}, []::VARCHAR[])" if c in ARRAY_COLUMNS else f"l.{c}"
+    return f"CASE WHEN l.id IS NOT NULL THEN {new} ELSE t.{c} END AS {c}"
+
+
+BACKFILLED_TABLE_SQL = (
+    "WITH runs AS (SELECT run_id, coalesce(max(ingested_at), TIMESTAMPTZ '2026-01-01 00:00:00+00') AS run_ts "
+    "FROM trial_records GROUP BY run_id), "
+    f"b AS (SELECT c.*, runs.run_ts FROM ({_sql.curated_batch(partition='run_id')}) c JOIN runs USING (run_id)), "
+    "l AS (SELECT * EXCLUDE (_r) FROM (SELECT *, row_number() OVER (PARTITION BY id, source "
+    "ORDER BY run_ts DESC, run_id DESC) AS _r FROM b) WHERE _r = 1), "
+    "f AS (SELECT id, source, min(run_ts) AS first_ts FROM b GROUP BY id, source), "
+    "t AS (SELECT DISTINCT ON (id, source) * FROM stored_trials) "
+    "SELECT coalesce(l.id, t.id) AS id, coalesce(l.source, t.source) AS source, "
+    + ", ".join(_replayed_value_sql(c) for c in VALUE_COLUMNS)
+    + ", CASE WHEN t.id IS NOT NULL THEN t.created_at ELSE f.first_ts END AS created_at, "
+    "CASE WHEN l.id IS NOT NULL THEN l.run_ts ELSE t.updated_at END AS updated_at, "
+    "CASE WHEN t.id IS NOT NULL THEN t.is_deleted ELSE false END AS is_deleted "
+    "FROM t FULL OUTER JOIN l ON t.id = l.id AND t.source = l.source "
+    "LEFT JOIN f ON f.id = l.id AND f.source = l.source"
+)

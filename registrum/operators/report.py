@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
+
 PREVIEW_ROWS = 25
 
 
@@ -55,3 +57,26 @@ def preview_trials(curated: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
             cut(F.array_join(F.col("conditions"), "; "), 64).alias("conditions"),
         )
     )
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+
+def _cut_sql(x: str, k: int) -> str:
+    return f"CASE WHEN length({x}) > {k} THEN substring({x}, 1, {k - 3}) || '...' ELSE {x} END"
+
+
+_JOINED_CONDITIONS_SQL = "array_to_string(conditions, '; ')"
+
+RUN_SUMMARY_SQL = (
+    f"WITH t AS ({_sql.curated_batch()}) "
+    "SELECT 'source' AS dimension, source AS value, count(*) AS trials FROM t GROUP BY source "
+    "UNION ALL SELECT 'status', status, count(*) FROM t GROUP BY status "
+    "UNION ALL SELECT 'total', '', count(*) FROM t"
+)
+
+PREVIEW_ROWS_SQL = (
+    f"SELECT source, id, status, phase, {_cut_sql('title', 64)} AS title, {_cut_sql('sponsor', 60)} AS sponsor, "
+    f"array_to_string(countries, ', ') AS countries, {_cut_sql(_JOINED_CONDITIONS_SQL, 64)} AS conditions "
+    f"FROM ({_sql.curated_batch()}) ORDER BY source, id LIMIT {PREVIEW_ROWS}"
+)

@@ -16,6 +16,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
 from ..functions.arrays import empty_if_null
 from ..schemas import ARRAY_COLUMNS, KEY_COLUMNS, STORED_COLUMNS, STORED_TRIALS, VALUE_COLUMNS
 
@@ -212,16 +213,21 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return marked[-1] if marked else None
 
 
+def with_empty_lists(df: DataFrame) -> DataFrame:
+    """The 16 stored columns with each NULL list replaced by []."""
+    return df.select(
+        *[empty_if_null(F.col(c)).alias(c) if c in ARRAY_COLUMNS else F.col(c) for c in STORED_COLUMNS]
+    )
+
+
 def write_trials_table(df: DataFrame, path: str) -> None:
     """Write a stored-trials frame laid out for its indexed filters.
 
     Partitioned by source (partition pruning for source filters) and sorted within
     files by status, phase and start date, so Parquet min/max statistics let scans
-    skip row groups for the other indexed filters. NULL arrays are written as [].
+    skip row groups for the other indexed filters. Values are written as given.
     """
-    out = df.select(
-        *[empty_if_null(F.col(c)).alias(c) if c in ARRAY_COLUMNS else F.col(c) for c in STORED_COLUMNS]
-    )
+    out = df.select(*STORED_COLUMNS)
     (
         out.sortWithinPartitions("source", "status", "phase", "start_date", "id")
         .write.mode("errorifexists")
@@ -247,3 +253,51 @@ def publish_snapshot(spark: SparkSession, df: DataFrame, root: str) -> str:
 def read_published(spark: SparkSession, root: str) -> DataFrame | None:
     path = latest_snapshot(spark, root)
     return read_trials_table(spark, path) if path else None
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+_RUN_TS_SQL = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
+_MERGE_JOIN_SQL = (
+    f"FROM (SELECT DISTINCT ON (id, source) * FROM stored_trials) t "
+    f"FULL OUTER JOIN ({_sql.curated_batch()}) b ON t.id = b.id AND t.source = b.source"
+)
+
+
+def _merged_value_sql(c: str) -> str:
+    new = f"coalesce(b.{c}, []::VARCHAR[])" if c in ARRAY_COLUMNS else f"b.{c}"
+    return f"CASE WHEN b.id IS NOT NULL THEN {new} ELSE t.{c} END AS {c}"
+
+
+MERGED_TABLE_SQL = (
+    "SELECT coalesce(b.id, t.id) AS id, coalesce(b.source, t.source) AS source, "
+    + ", ".join(_merged_value_sql(c) for c in VALUE_COLUMNS)
+    + f", CASE WHEN t.id IS NOT NULL THEN t.created_at ELSE {_RUN_TS_SQL} END AS created_at, "
+    f"CASE WHEN b.id IS NOT NULL THEN {_RUN_TS_SQL} ELSE t.updated_at END AS updated_at, "
+    f"CASE WHEN t.id IS NOT NULL THEN t.is_deleted ELSE false END AS is_deleted "
+    + _MERGE_JOIN_SQL
+)
+
+AUDIT_STAMPS_SQL = (
+    "SELECT coalesce(b.id, t.id) AS id, coalesce(b.source, t.source) AS source, "
+    f"CASE WHEN t.id IS NOT NULL THEN t.created_at ELSE {_RUN_TS_SQL} END AS created_at, "
+    f"CASE WHEN b.id IS NOT NULL THEN {_RUN_TS_SQL} ELSE t.updated_at END AS updated_at, "
+    "CASE WHEN t.id IS NOT NULL THEN t.is_deleted ELSE false END AS is_deleted, "
+    "CASE WHEN b.id IS NOT NULL AND t.id IS NOT NULL THEN 'update' WHEN b.id IS NOT NULL THEN 'insert' "
+    "ELSE 'keep' END AS action " + _MERGE_JOIN_SQL
+)
+
+MERGE_OUTCOMES_SQL = (
+    "SELECT o.outcome, count(m.outcome) AS keys FROM (VALUES ('insert'), ('update'), ('update_deleted'), ('keep')) "
+    "o(outcome) LEFT JOIN (SELECT CASE WHEN b.id IS NOT NULL AND t.id IS NOT NULL AND t.is_deleted "
+    "THEN 'update_deleted' WHEN b.id IS NOT NULL AND t.id IS NOT NULL THEN 'update' "
+    "WHEN b.id IS NOT NULL THEN 'insert' ELSE 'keep' END AS outcome "
+    + _MERGE_JOIN_SQL
+    + ") m ON m.outcome = o.outcome GROUP BY o.outcome"
+)
+
+WRITTEN_TABLE_SQL = (
+    "SELECT "
+    + ", ".join(f"coalesce({c}, []::VARCHAR[]) AS {c}" if c in ARRAY_COLUMNS else c for c in STORED_COLUMNS)
+    + " FROM (SELECT DISTINCT ON (id, source) * FROM stored_trials)"
+)

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import sql_fragments as _sql
 from ..functions.ids import normalise_id
 from ..functions.text import utrim
 from ..schemas import RECORD_COLUMNS
@@ -141,3 +142,48 @@ def cross_source_duplicates(stored: DataFrame) -> DataFrame:
         F.count(F.col("source")).alias("_n_sources"),
     )
     return per_key.where(F.col("_n_sources") >= 2).select("dedupe_key", "sources", "rows")
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+LIVE_ROWS_SQL = "SELECT id, source, title, status, updated_at, is_deleted FROM stored_trials WHERE is_deleted = false"
+
+LIVE_ROWS_FOR_KEYS_SQL = (
+    f"SELECT {_sql.RECORD_COLUMNS_SQL} FROM stored_trials WHERE is_deleted = false AND ends_with(id, '7')"
+)
+
+FILTERED_LIVE_ROWS_SQL = (
+    "SELECT id, source, status, phase, start_date FROM stored_trials WHERE is_deleted = false "
+    "AND status IN ('recruiting', 'completed') AND start_date BETWEEN DATE '2015-01-01' AND DATE '2020-12-31'"
+)
+
+CONDITION_MATCHES_SQL = (
+    "SELECT id, source, conditions AS matched_list FROM stored_trials WHERE is_deleted = false "
+    "AND len(conditions) > 0 AND (list_contains(conditions, 'Asthma') OR list_contains(conditions, 'Lung cancer'))"
+)
+
+LIVE_ROW_COUNT_SQL = "SELECT count(*) FILTER (WHERE is_deleted = false) AS trials FROM stored_trials"
+
+LIVE_ROWS_PER_SOURCE_SQL = (
+    "SELECT source, count(*) AS trials FROM stored_trials WHERE is_deleted = false GROUP BY source"
+)
+
+TRIALS_PER_COUNTRY_SQL = (
+    "SELECT country, count(*) AS trials, count(DISTINCT source) AS sources FROM ("
+    f"SELECT DISTINCT id, source, {_sql.utrim('c')} AS country FROM ("
+    "SELECT id, source, unnest(countries) AS c FROM stored_trials WHERE is_deleted = false)) "
+    "WHERE country <> '' GROUP BY country"
+)
+
+TRIALS_PER_CONDITION_SQL = (
+    "SELECT condition, count(*) AS trials FROM ("
+    f"SELECT DISTINCT id, source, lower({_sql.utrim('c')}) AS condition FROM ("
+    "SELECT id, source, unnest(conditions) AS c FROM stored_trials WHERE is_deleted = false)) "
+    "WHERE condition <> '' GROUP BY condition"
+)
+
+CROSS_SOURCE_KEYS_SQL = (
+    "SELECT dedupe_key, list_sort(list(DISTINCT source)) AS sources, count(*) AS rows FROM ("
+    f"SELECT {_sql.normalise_id(_sql.utrim('id'))} AS dedupe_key, source FROM stored_trials WHERE is_deleted = false) "
+    "GROUP BY dedupe_key HAVING count(DISTINCT source) >= 2"
+)

@@ -298,7 +298,8 @@ def upsert_outcomes(spark, folder):
 def write_trials_table(spark, folder):
     """Write stored_trials as a marked snapshot and read the newest marked one back."""
     root = store.new_folder(spark, "trials_table")
-    store.publish_snapshot(spark, store.one_row_per_key(T.stored_trials(spark, folder)), root)
+    table = store.with_empty_lists(store.one_row_per_key(T.stored_trials(spark, folder)))
+    store.publish_snapshot(spark, table, root)
     return store.read_published(spark, root)
 
 

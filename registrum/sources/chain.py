@@ -23,7 +23,9 @@ def _labelled(pages: DataFrame) -> DataFrame:
     return pages.withColumn("label", triage_label(F.col("source"), F.col("http_status"), F.col("body")))
 
 
-_HTML_OK = F.col("source").isin("EUCTR", "WHO_ICTRP") & (F.col("label") == "ok")
+def _html_ok() -> Column:
+    """Pages whose HTML is parsed: ok EUCTR and WHO_ICTRP pages."""
+    return F.col("source").isin("EUCTR", "WHO_ICTRP") & (F.col("label") == "ok")
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     """
     labelled = _labelled(pages)
     parsed = parse_result_pages(
-        labelled.where(_HTML_OK).withColumn("_who_next", who_has_next(F.col("body"), F.col("page_no"))),
+        labelled.where(_html_ok()).withColumn("_who_next", who_has_next(F.col("body"), F.col("page_no"))),
         carry=("page_id", *FETCH_KEY, "http_status", "label", "_who_next"),
     )
     return page_facts_from_parsed(parsed, pages)
@@ -52,7 +54,7 @@ def page_facts_from_parsed(parsed: DataFrame, pages: DataFrame) -> DataFrame:
         F.when(F.col("source") == "EUCTR", euctr_has_next(F.col("links"))).otherwise(F.col("_who_next")).alias("has_next"),
         F.when(F.col("source") == "EUCTR", euctr_rows).otherwise(who_rows).alias("n_trials"),
     )
-    other_facts = _labelled(pages).where(~_HTML_OK).select(
+    other_facts = _labelled(pages).where(~_html_ok()).select(
         "page_id",
         *FETCH_KEY,
         "http_status",

@@ -130,3 +130,13 @@ def euctr_has_next(links: Column) -> Column:
         ),
         F.lit(False),
     )
+
+
+# ---------------------------------------------------------------- expected results as DuckDB SQL
+
+SELECTED_PAGES_SQL = "SELECT * FROM landed_pages WHERE source IS NOT NULL AND query IS NOT NULL"
+
+FIRST_LANDINGS_SQL = (
+    "SELECT * EXCLUDE (_r) FROM (SELECT *, row_number() OVER (PARTITION BY run_id, source, query, page_no "
+    "ORDER BY page_id) AS _r FROM landed_pages) WHERE _r = 1"
+)
