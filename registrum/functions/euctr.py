@@ -80,7 +80,11 @@ def raw_protocol_code(text: Column) -> Column:
 
 
 def majority_vote(statuses: Column) -> Column:
-    """Most frequent trimmed vote; ties go to the smallest string. NULL if no votes."""
+    """Most frequent trimmed vote; ties go to the smallest string. NULL if no votes.
+
+    ``statuses`` is read once per distinct vote, so pass a column, not a costly
+    expression.
+    """
     votes = F.transform(statuses, lambda s: utrim(s))
     ranked = F.array_sort(
         F.transform(

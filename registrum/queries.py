@@ -172,7 +172,9 @@ def protocol_countries(spark, folder):
 def majority_status(spark, folder):
     blocks = euctr_src.euctr_record_blocks(T.landed_pages(spark, folder))
     _, statuses = euctr.protocol_pairs(euctr.protocol_segment(F.col("text")))
-    return blocks.select("page_id", "pos", euctr.majority_status(statuses).alias("status"))
+    # The vote reads its list several times, so the list is its own column first.
+    votes = blocks.select("page_id", "pos", statuses.alias("statuses"))
+    return votes.select("page_id", "pos", euctr.majority_status(F.col("statuses")).alias("status"))
 
 
 def eligibility_tags(spark, folder):

@@ -135,6 +135,20 @@ def parse_batches(batches, carried=CARRIED):
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
+def spread_pages(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread pages by page_id when the scan yields too few partitions.
+
+    Parsing HTML in Python costs far more per byte than moving the bytes, so a
+    landing whose files hold few large row groups would leave most task slots
+    idle. When the scan already has at least one partition per slot (any large
+    landing does), the pages are left where they are and nothing is shuffled.
+    """
+    want = min_partitions or pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= want:
+        return pages
+    return pages.repartition(want, "page_id")
+
+
 def parse_result_pages(pages: DataFrame, carry=CARRIED) -> DataFrame:
     """The ``carry`` columns plus blocks, links and grid of each HTML result page.
 
@@ -154,4 +168,4 @@ def parse_result_pages(pages: DataFrame, carry=CARRIED) -> DataFrame:
         return parse_batches(batches, carry)
 
     inputs = list(carry) + [c for c in ("source", "body") if c not in carry]
-    return pages.select(*inputs).mapInArrow(run, schema)
+    return spread_pages(pages.select(*inputs)).mapInArrow(run, schema)
