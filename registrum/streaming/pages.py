@@ -45,7 +45,9 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def stream_triage_pages(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def stream_triage_pages(
+    spark: SparkSession, landing: str, root: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Label pages as they land; rejects go to the quarantine sink. Returns all labels."""
     log = BatchCommitLog(spark, root)
 
@@ -62,11 +64,13 @@ def stream_triage_pages(spark: SparkSession, landing: str, root: str) -> DataFra
         log.commit(batch_id, {"labels": labels_path, "quarantine": quarantine_path})
         batch.unpersist()
 
-    _run(landed_stream(spark, landing), handle, f"{root.rstrip('/')}/_checkpoint")
+    _run(landed_stream(spark, landing, files_per_trigger), handle, f"{root.rstrip('/')}/_checkpoint")
     return log.read("labels", LABELS)
 
 
-def stream_landed_pages(spark: SparkSession, landing: str, country_codes: DataFrame, root: str) -> DataFrame:
+def stream_landed_pages(
+    spark: SparkSession, landing: str, country_codes: DataFrame, root: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Extract trials from pages as they land; one page per fetch; rejects quarantined."""
     log = BatchCommitLog(spark, root)
 
@@ -92,7 +96,7 @@ def stream_landed_pages(spark: SparkSession, landing: str, country_codes: DataFr
         log.commit(batch_id, {"quarantine": quarantine_path, "winners": winners_path, "rows": rows_path})
         batch.unpersist()
 
-    _run(landed_stream(spark, landing), handle, f"{root.rstrip('/')}/_checkpoint")
+    _run(landed_stream(spark, landing, files_per_trigger), handle, f"{root.rstrip('/')}/_checkpoint")
     return extracted_view(log)
 
 

@@ -17,13 +17,27 @@ from ..schemas import STORED_COLUMNS, TRIAL_RECORDS
 from .commits import BatchCommitLog
 
 
-def records_stream(spark: SparkSession, path: str) -> DataFrame:
-    return spark.readStream.schema(TRIAL_RECORDS).parquet(path)
+def records_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(TRIAL_RECORDS)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def stream_upsert_trials(
-    spark: SparkSession, landing: str, stored: DataFrame, priorities: DataFrame, root: str, default_ts=DEFAULT_TS
+    spark: SparkSession,
+    landing: str,
+    stored: DataFrame,
+    priorities: DataFrame,
+    root: str,
+    default_ts=DEFAULT_TS,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Merge runs as their files land; returns the stored table after the last batch.
+
+    Each landed file must hold whole runs. Calling again with the same ``root``
+    resumes from the checkpoint and skips committed batches.
+    """
     log = BatchCommitLog(spark, root)
 
     def state_now() -> DataFrame:
@@ -43,7 +57,7 @@ def stream_upsert_trials(
         batch.unpersist()
 
     query = (
-        records_stream(spark, landing)
+        records_stream(spark, landing, files_per_trigger)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
         .trigger(availableNow=True)
