@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, spark_rows
-from pagekit import WHO_GRID, pages_frame
+from pagekit import WHO_GRID, codes_frame, pages_frame
 from registrum import tables
 from registrum.functions.ids import normalise_id
 from registrum.functions.text import utrim
@@ -140,7 +140,7 @@ def test_custom_source_registers_a_registry(spark):
         "<td> </td>", "<td>NCT0001</td>")
     pages = pages_frame(spark, [{"page_id": 1, "source": "WHO_ICTRP", "body": body}])
     sources = registry.default_sources().register("CTRI", registry.portal_prefix_registry("CTRI", "CTRI/"), 3)
-    extracted = sources.extract_all(pages, None)
+    extracted = sources.extract_all(pages, codes_frame(spark))
     got = sorted((r["id"], r["source"]) for r in extracted.collect())
     assert got == [("CTRI/2020/01", "CTRI"), ("CTRI/2020/01", "WHO_ICTRP"), ("NCT0001", "WHO_ICTRP")]
     prio = sources.with_priorities(spark.createDataFrame([("EUCTR", 1)], "source string, priority int"))
