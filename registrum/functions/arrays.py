@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 
 from .. import sql_fragments as _sql
 
+from .staging import let
 from .text import blank_if_null, quote_regex, strip_markup, utrim
 
 
 def _dedupe_ignoring_case(items: Column) -> Column:
-    """Drop blanks and later case-repeats, keeping the first spelling and order."""
-    lowered = F.transform(items, lambda x: F.lower(x))
-    return F.filter(
+    """Drop blanks and later case-repeats, keeping the first spelling and order.
+
+    The cleaned list and its lower-cased copy are each computed once, not once
+    per element that is tested against them.
+    """
+    return let(
         items,
-        lambda x, i: (x != "") & (F.array_position(lowered, F.lower(x)) == i + 1),
+        lambda kept: let(
+            F.transform(kept, lambda x: F.lower(x)),
+            lambda lowered: F.filter(
+                kept, lambda x, i: (x != "") & (F.array_position(lowered, F.lower(x)) == i + 1)
+            ),
+        ),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import sql_fragments as _sql
 
+from .staging import let
 from .text import blank_if_null, collapse_ws, quote_regex, utrim
 from .vocab import normalise_status
 
@@ -85,22 +86,26 @@ def majority_vote(statuses: Column) -> Column:
     ``statuses`` is read once per distinct vote, so pass a column, not a costly
     expression.
     """
-    votes = F.transform(statuses, lambda s: utrim(s))
-    ranked = F.array_sort(
-        F.transform(
-            F.array_distinct(votes),
-            lambda v: F.struct(
-                (-F.size(F.filter(votes, lambda x: x == v))).alias("neg_votes"), v.alias("vote")
-            ),
+    def winner(votes: Column) -> Column:
+        ranked = F.array_sort(
+            F.transform(
+                F.array_distinct(votes),
+                lambda v: F.struct(
+                    (-F.size(F.filter(votes, lambda x: x == v))).alias("neg_votes"), v.alias("vote")
+                ),
+            )
         )
-    )
-    return F.when(F.size(votes) > 0, F.element_at(ranked, 1).getField("vote"))
+        return F.when(F.size(votes) > 0, F.element_at(ranked, 1).getField("vote"))
+
+    return let(F.transform(statuses, lambda s: utrim(s)), winner)
 
 
 def majority_status(statuses: Column) -> Column:
     """Normalised majority vote, or 'unknown' when there are no votes."""
-    winner = majority_vote(statuses)
-    return F.when(winner.isNull(), F.lit("unknown")).otherwise(normalise_status(winner))
+    return let(
+        majority_vote(statuses),
+        lambda winner: F.when(winner.isNull(), F.lit("unknown")).otherwise(normalise_status(winner)),
+    )
 
 
 def phase_from_title(title: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import sql_fragments as _sql
 
+from .staging import let
 from .text import blank_if_null, utrim
 
 # Recruitment status: (substrings, result); the first rule with any substring wins.
@@ -47,7 +48,10 @@ def _lowered(col: Column) -> Column:
 
 def normalise_status(col: Column, rules=STATUS_RULES) -> Column:
     """Map raw status text to the status vocabulary, one pass."""
-    r = _lowered(col)
+    return let(_lowered(col), lambda r: _status_rules(r, rules))
+
+
+def _status_rules(r: Column, rules) -> Column:
     expr = None
     for needles, result in rules:
         cond = None
@@ -60,7 +64,10 @@ def normalise_status(col: Column, rules=STATUS_RULES) -> Column:
 
 def normalise_phase(col: Column, rules=PHASE_RULES, combined=PHASE_COMBINED_RULES) -> Column:
     """Map raw phase text to the phase vocabulary; applying it twice equals once."""
-    r = _lowered(col)
+    return let(_lowered(col), lambda r: _phase_rules(r, rules, combined))
+
+
+def _phase_rules(r: Column, rules, combined) -> Column:
     expr = None
     for needles, exact, result in rules:
         cond = r.isin(*exact)

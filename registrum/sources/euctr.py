@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import euctr as rules
 from ..functions.dates import parse_dates
 from ..functions.ids import extract_registry_id
+from ..functions.staging import with_columns_once
 from ..functions.lookups import lookup, lookup_or_keep, map_literal, read_pairs
 from ..functions.text import utrim
 from ..functions.urls import euctr_url
@@ -89,21 +90,17 @@ def block_trials(blocks: DataFrame, country_codes: DataFrame) -> DataFrame:
     """One trial record per block row (page_id, pos, id, text, fetched_at)."""
     code_to_name = map_literal(read_pairs(country_codes, "code", "name"))
     name_to_code = map_literal(read_pairs(country_codes, "name", "code"))
-    staged = blocks.select(
-        "page_id",
-        "pos",
-        "id",
-        "text",
-        "fetched_at",
-        *[c.alias(n) for n, c in labelled_fields(F.col("text")).items()],
-        rules.protocol_segment(F.col("text")).alias("_segment"),
-    )
+    # Each regex over the block text runs once; later steps read the stored values.
+    fields = dict(labelled_fields(F.col("text")))
+    fields["_segment"] = rules.protocol_segment(F.col("text"))
+    fields["_raw_code"] = rules.raw_protocol_code(F.col("text"))
+    staged = with_columns_once(blocks.select("page_id", "pos", "id", "fetched_at", "text"), fields)
     codes, statuses = rules.protocol_pairs(F.col("_segment"))
-    staged = staged.withColumns({"_codes": codes, "_statuses": statuses})
+    staged = with_columns_once(staged, {"_codes": codes, "_statuses": statuses})
     countries = F.transform(F.col("_codes"), lambda c: lookup_or_keep(code_to_name, c))
     staged = staged.withColumn("countries", countries)
     first = F.when(F.size("countries") > 0, F.element_at("countries", 1))
-    code = F.coalesce(lookup(name_to_code, first), rules.raw_protocol_code(F.col("text")))
+    code = F.coalesce(lookup(name_to_code, first), F.col("_raw_code"))
     phase_raw = F.when(F.col("phase_text") != "", F.col("phase_text")).otherwise(
         rules.phase_from_title(F.col("full_title"))
     )
