@@ -12,7 +12,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.store import path_exists, read_text_file, write_text_file
+from ..operators.store import _fs, path_exists, read_text_file, write_text_file
 
 
 class BatchCommitLog:
@@ -37,19 +37,12 @@ class BatchCommitLog:
         write_text_file(self.spark, self._commit_path(batch_id), json.dumps(outputs))
 
     def batches(self) -> list[dict]:
-        """Commit records in batch order."""
-        out = []
-        batch_id = 0
-        misses = 0
-        # Batch ids are consecutive; a restart may leave none missing, so stop at a gap.
-        while misses < 1:
-            rec = self.committed(batch_id)
-            if rec is None:
-                misses += 1
-            else:
-                out.append(rec)
-            batch_id += 1
-        return out
+        """Commit records in batch order, from one listing of the commit folder."""
+        fs, p, jvm = _fs(self.spark, f"{self.root}/_commits")
+        if not fs.exists(p):
+            return []
+        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
+        return [json.loads(read_text_file(self.spark, f"{self.root}/_commits/{n}")) for n in names]
 
     def paths(self, name: str) -> list[str]:
         return [rec[name] for rec in self.batches() if rec.get(name)]

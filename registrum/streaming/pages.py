@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..schemas import EXTRACTED_TRIALS, LANDED_PAGES
 from ..sources.pages import FETCH_KEY, page_triage
 from ..sources.registry import union_sources
+from ..operators.store import path_exists, write_text_file
 from .commits import BatchCommitLog
 
 LABELS = StructType(
@@ -26,6 +27,11 @@ WINNERS = StructType(
     [StructField(c, f.dataType) for c in FETCH_KEY for f in LANDED_PAGES.fields if f.name == c]
     + [StructField("page_id", LongType())]
 )
+# The winners table as written: partitioned by run_id and by the batch attempt.
+WINNERS_TABLE = StructType(
+    [f for f in WINNERS.fields if f.name != "run_id"]
+    + [StructField("run_id", LongType()), StructField("attempt", StringType())]
+)
 
 
 def landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -71,8 +77,15 @@ def stream_triage_pages(
 def stream_landed_pages(
     spark: SparkSession, landing: str, country_codes: DataFrame, root: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Extract trials from pages as they land; one page per fetch; rejects quarantined."""
+    """Extract trials from pages as they land; one page per fetch; rejects quarantined.
+
+    Fetch winners (the lowest page_id per fetch key) are kept in one table
+    partitioned by run_id and by commit attempt. A micro-batch reads only the
+    partitions of the runs it holds, so its work grows with the batch, not with
+    the history of the stream.
+    """
     log = BatchCommitLog(spark, root)
+    winners_root = f"{log.root}/winners"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
@@ -80,28 +93,45 @@ def stream_landed_pages(
         batch.persist()
         quarantine_path = log.attempt_folder("quarantine", batch_id)
         page_triage(batch).where(F.col("label") != "ok").select("page_id", "label").write.parquet(quarantine_path)
-        # Fetch winners: the batch's lowest page_id per fetch, unless an earlier
-        # batch already holds a lower one for the same fetch.
-        current = log.read("winners", WINNERS).groupBy(*FETCH_KEY).agg(F.min("page_id").alias("held"))
         mine = batch.groupBy(*FETCH_KEY).agg(F.min("page_id").alias("page_id"))
-        fresh = mine.join(current, FETCH_KEY, "left").where(
+        # The runs a micro-batch holds: a handful of ids, bounded by the batch size.
+        runs = [r["run_id"] for r in mine.select("run_id").distinct().collect()]
+        held = committed_winners(log, winners_root, runs).groupBy(*FETCH_KEY).agg(F.min("page_id").alias("held"))
+        fresh = mine.join(held, FETCH_KEY, "left").where(
             F.col("held").isNull() | (F.col("page_id") < F.col("held"))
         ).select(*FETCH_KEY, "page_id")
-        winners_path = log.attempt_folder("winners", batch_id)
-        fresh.write.parquet(winners_path)
-        won = spark.read.schema(WINNERS).parquet(winners_path).select("page_id")
-        pages = batch.join(won, "page_id", "left_semi")
+        # Claim a fresh attempt label; an attempt that never commits is never read.
+        claim = log.attempt_folder("winner_attempts", batch_id)
+        write_text_file(spark, claim, "")
+        attempt = claim.rsplit("/", 1)[-1].replace("batch=", "")
+        fresh.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("run_id", "attempt").parquet(
+            winners_root
+        )
+        won = spark.read.schema(WINNERS_TABLE).parquet(winners_root).where(F.col("attempt") == attempt)
+        pages = batch.join(won.select("page_id"), "page_id", "left_semi")
         rows_path = log.attempt_folder("rows", batch_id)
         union_sources(pages, country_codes).write.parquet(rows_path)
-        log.commit(batch_id, {"quarantine": quarantine_path, "winners": winners_path, "rows": rows_path})
+        log.commit(batch_id, {"quarantine": quarantine_path, "winners": attempt, "rows": rows_path})
         batch.unpersist()
 
-    _run(landed_stream(spark, landing, files_per_trigger), handle, f"{root.rstrip('/')}/_checkpoint")
-    return extracted_view(log)
+    _run(landed_stream(spark, landing, files_per_trigger), handle, f"{log.root}/_checkpoint")
+    return extracted_view(log, winners_root)
+
+
+def committed_winners(log: BatchCommitLog, winners_root: str, runs: list | None = None) -> DataFrame:
+    """Winner rows of committed batches, optionally only for some runs (partition pruned)."""
+    attempts = [rec["winners"] for rec in log.batches() if rec.get("winners")]
+    if not attempts or not path_exists(log.spark, winners_root):
+        return log.spark.createDataFrame([], WINNERS)
+    table = log.spark.read.schema(WINNERS_TABLE).parquet(winners_root)
+    cond = F.col("attempt").isin(attempts)
+    if runs is not None:
+        cond = cond & F.col("run_id").isin(runs)
+    return table.where(cond).select(*[f.name for f in WINNERS.fields])
 
 
-def extracted_view(log: BatchCommitLog) -> DataFrame:
+def extracted_view(log: BatchCommitLog, winners_root: str) -> DataFrame:
     """Rows of pages that still win their fetch."""
-    winners = log.read("winners", WINNERS).groupBy(*FETCH_KEY).agg(F.min("page_id").alias("page_id"))
+    winners = committed_winners(log, winners_root).groupBy(*FETCH_KEY).agg(F.min("page_id").alias("page_id"))
     rows = log.read("rows", EXTRACTED_TRIALS)
     return rows.join(winners.select("page_id"), "page_id", "left_semi")

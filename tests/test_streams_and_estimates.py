@@ -48,8 +48,13 @@ def test_stream_extraction_equals_batch_extraction(spark, small_dir):
     codes = tables.country_codes(spark, small_dir)
     got = stream_pages.stream_landed_pages(spark, glob, codes, root, files_per_trigger=1)
     pages = page_ops.dedupe_relanded_pages(tables.landed_pages(spark, small_dir))
-    want = registry.union_sources(pages, codes)
-    assert_same_rows(spark_rows(got), spark_rows(want))
+    want = spark_rows(registry.union_sources(pages, codes))
+    assert_same_rows(spark_rows(got), want)
+    restarted = stream_pages.stream_landed_pages(spark, glob, codes, root, files_per_trigger=1)
+    assert_same_rows(spark_rows(restarted), want)
+    quarantined = spark.read.parquet(os.path.join(root.replace("file:", ""), "quarantine", "*"))
+    rejected = page_ops.quarantine(page_ops.page_triage(tables.landed_pages(spark, small_dir)))
+    assert_same_rows(spark_rows(quarantined), spark_rows(rejected))
 
 
 def _records_from_keys(spark, n, sources=("EUCTR", "ISRCTN", "WHO_ICTRP")):
