@@ -41,6 +41,33 @@ PHASE_COMBINED_RULES: list[tuple[tuple[str, ...], str]] = [
 ]
 PHASE_NOT_APPLICABLE = ("", "n/a", "not applicable")
 
+# Opt-in corrected status rules: negations are tested before "recruit", and the
+# normalised spellings match themselves, so applying the rules twice equals once.
+CORRECTED_STATUS_RULES: list[tuple[tuple[str, ...], str]] = [
+    (("not yet", "not_yet", "planned"), "not_yet_recruiting"),
+    (("not recruiting", "not_recruiting", "no longer recruiting"), "not_recruiting"),
+    (("recruit",), "recruiting"),
+    (("complet",), "completed"),
+    (("terminat", "stopped"), "terminated"),
+    (("suspend",), "suspended"),
+    (("withdraw",), "withdrawn"),
+]
+
+# Opt-in corrected phase rules: whole tokens, combined phases first, so "Phase III"
+# is phase 3 and "Phase 1/2" is phase 1/2. (pattern on the trimmed, lower-cased
+# text, result); the first matching pattern wins, otherwise the text is kept.
+_PHASE_WORD = r"(?:phase[ _]*)?"
+_JOIN = r"[ ]*[/&,+-][ ]*"
+CORRECTED_PHASE_RULES: list[tuple[str, str]] = [
+    (rf"^{_PHASE_WORD}(?:1|i){_JOIN}{_PHASE_WORD}(?:2|ii)$|^phase_1_2$", "phase_1_2"),
+    (rf"^{_PHASE_WORD}(?:2|ii){_JOIN}{_PHASE_WORD}(?:3|iii)$|^phase_2_3$", "phase_2_3"),
+    (rf"^{_PHASE_WORD}(?:1|i)[abc]?$", "phase_1"),
+    (rf"^{_PHASE_WORD}(?:2|ii)[abc]?$", "phase_2"),
+    (rf"^{_PHASE_WORD}(?:3|iii)[abc]?$", "phase_3"),
+    (rf"^{_PHASE_WORD}(?:4|iv)[abc]?$", "phase_4"),
+    (r"^(?:|n/a|na|not applicable|not_applicable)$", "not_applicable"),
+]
+
 
 def _lowered(col: Column) -> Column:
     return F.lower(utrim(blank_if_null(col)))
@@ -83,6 +110,24 @@ def _phase_rules(r: Column, rules, combined) -> Column:
     return expr.when(r.isin(*PHASE_NOT_APPLICABLE), F.lit("not_applicable")).otherwise(r)
 
 
+
+def normalise_status_corrected(col: Column) -> Column:
+    """Status with the corrected rules: negations first; idempotent."""
+    return normalise_status(col, CORRECTED_STATUS_RULES)
+
+
+def normalise_phase_corrected(col: Column, rules=CORRECTED_PHASE_RULES) -> Column:
+    """Phase with whole-token rules, combined phases first; idempotent."""
+
+    def chain(r: Column) -> Column:
+        expr = None
+        for pattern, result in rules:
+            cond = r.rlike(pattern)
+            expr = F.when(cond, F.lit(result)) if expr is None else expr.when(cond, F.lit(result))
+        return expr.otherwise(r)
+
+    return let(_lowered(col), chain)
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 STATUS_PASSES_SQL = (

@@ -27,14 +27,17 @@ TITLE_PLACEHOLDER = "Title unavailable"
 TRIMMED_COLUMNS = ["id", "title", "sponsor", "source", "source_url"]
 
 
-def clean_trials(df: DataFrame) -> DataFrame:
+def clean_trials(df: DataFrame, status_rule=normalise_status, phase_rule=normalise_phase) -> DataFrame:
     """Trim text fields, normalise status and phase once, clean the keyword lists.
 
-    One row per input row; other columns are unchanged.
+    One row per input row; other columns are unchanged. ``status_rule`` and
+    ``phase_rule`` map a raw column to the vocabulary; pass
+    ``vocab.normalise_status_corrected`` and ``vocab.normalise_phase_corrected``
+    for the corrected rules.
     """
     changes = {c: utrim(blank_if_null(F.col(c))) for c in TRIMMED_COLUMNS}
-    changes["status"] = normalise_status(F.col("status"))
-    changes["phase"] = normalise_phase(F.col("phase"))
+    changes["status"] = status_rule(F.col("status"))
+    changes["phase"] = phase_rule(F.col("phase"))
     for c in ARRAY_COLUMNS:
         changes[c] = clean_array(F.col(c))
     return df.withColumns(changes)
@@ -92,9 +95,9 @@ def priority_dedupe(df: DataFrame, priorities: DataFrame, order_columns=None) ->
     return best.select("dedupe_key", "record_id", "id", "source")
 
 
-def clean_for_dedupe(df: DataFrame) -> DataFrame:
+def clean_for_dedupe(df: DataFrame, **rules) -> DataFrame:
     """clean_trials, drop rows whose cleaned id is '', default the title."""
-    cleaned = clean_trials(df)
+    cleaned = clean_trials(df, **rules)
     kept = cleaned.where(F.col("id") != "")
     return kept.withColumn(
         "title", F.when(F.col("title") == "", F.lit(TITLE_PLACEHOLDER)).otherwise(F.col("title"))
@@ -106,14 +109,16 @@ def transform_trials(
     priorities: DataFrame,
     order_columns: Sequence[str] = ("ingested_at", "page_no", "pos", "record_id"),
     keep: Sequence[str] = ("record_id",),
+    **rules,
 ) -> DataFrame:
     """Clean, drop blank ids, default titles, keep one whole record per normalised id.
 
     The winner has the best source priority, then is first seen by
     ``order_columns``; it keeps its own id spelling and takes nothing from the rows
-    it beat. Returns ``keep`` columns plus the 13 trial columns.
+    it beat. Returns ``keep`` columns plus the 13 trial columns. ``rules`` passes
+    ``status_rule`` and ``phase_rule`` on to :func:`clean_trials`.
     """
-    prepared = clean_for_dedupe(df).withColumn(
+    prepared = clean_for_dedupe(df, **rules).withColumn(
         "_priority", priority_column(priorities, F.col("source"))
     )
     best = keep_best(

@@ -165,3 +165,20 @@ def test_urls(spark):
         "https://www.isrctn.com/ISRCTN1",
         "",
     ]
+
+
+def test_corrected_status_rules_read_negations_first(spark):
+    raw = ["Not yet recruiting", "Not Recruiting", "Recruiting", "Planned", "Completed", "", "Ongoing"]
+    want = ["not_yet_recruiting", "not_recruiting", "recruiting", "not_yet_recruiting", "completed", "unknown",
+            "ongoing"]
+    assert one_column(spark, raw, vocab.normalise_status_corrected) == want
+    assert one_column(spark, want, vocab.normalise_status_corrected) == want
+
+
+def test_corrected_phase_rules_match_whole_tokens(spark):
+    raw = ["Phase III", "Phase II", "Phase IV", "Phase 1/2", "I/II", "phase ii/iii", "2b", "Phase 3a", "N/A",
+           None, "Phase 1 acute", "IIb"]
+    want = ["phase_3", "phase_2", "phase_4", "phase_1_2", "phase_1_2", "phase_2_3", "phase_2", "phase_3",
+            "not_applicable", "not_applicable", "phase 1 acute", "phase_2"]
+    assert one_column(spark, raw, vocab.normalise_phase_corrected) == want
+    assert one_column(spark, want, vocab.normalise_phase_corrected) == want
