@@ -35,7 +35,7 @@ from ..operators.store import (
 from ..schemas import EXTRACTED_COLUMNS
 from ..sources.chain import FACT_COLUMNS, chain_cuts, failed_chains
 from ..sources.euctr import _with_ids, block_trials, first_per_id
-from ..sources.isrctn import xml_trials
+from ..sources.isrctn import elements_from_parsed, parsed_exports, trials_from_elements
 from ..sources.pages import FETCH_KEY, triage_label, who_has_next
 from ..sources.parse import parse_result_pages
 from ..sources.who import who_trials_from_grid
@@ -58,10 +58,31 @@ def parse_once(pages: DataFrame, folder: str) -> DataFrame:
     return pages.sparkSession.read.parquet(folder)
 
 
-def facts_from(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+def parse_exports_once(pages: DataFrame, folder: str) -> DataFrame:
+    """Label and parse every ISRCTN export once; written to ``folder``."""
+    carry = ("page_id", *FETCH_KEY, "http_status", "fetched_at")
+    parsed_exports(pages, carry=carry).write.mode("errorifexists").parquet(folder)
+    return pages.sparkSession.read.parquet(folder)
+
+
+def facts_from(parsed: DataFrame, exports: DataFrame, pages: DataFrame) -> DataFrame:
+    """One slim row per page: parsed HTML pages, parsed exports, and the rest.
+
+    The rest (rejected EUCTR and WHO pages) is labelled from the landed table
+    without any parse.
+    """
     from ..sources.chain import page_facts_from_parsed
 
-    return page_facts_from_parsed(parsed, pages)
+    export_facts = exports.select(
+        "page_id",
+        *FETCH_KEY,
+        "http_status",
+        "label",
+        F.lit(False).alias("has_next"),
+        F.coalesce(F.size(F.col("trials")), F.lit(0)).alias("n_trials"),
+    )
+    html = pages.where(F.col("source") != "ISRCTN")
+    return page_facts_from_parsed(parsed, html).unionByName(export_facts)
 
 
 def registry_run(
@@ -94,7 +115,8 @@ def registry_run(
     work = f"{work}-{n}"
 
     parsed = parse_once(pages, f"{work}/parsed")
-    facts = facts_from(parsed, pages)
+    exports = parse_exports_once(pages, f"{work}/exports")
+    facts = facts_from(parsed, exports, pages)
     facts.write.mode("errorifexists").parquet(f"{work}/facts")
     facts = spark.read.parquet(f"{work}/facts")
 
@@ -108,7 +130,7 @@ def registry_run(
     extracted = (
         block_trials(euctr_blocks, country_codes)
         .unionByName(who_trials_from_grid(parsed.where(F.col("source") == "WHO_ICTRP")))
-        .unionByName(xml_trials(pages))
+        .unionByName(trials_from_elements(elements_from_parsed(exports)))
     )
     batch_in = extracted.join(kept, "page_id").select(*EXTRACTED_COLUMNS, "page_no")
     batch_in.write.mode("errorifexists").parquet(f"{work}/extracted")

@@ -17,16 +17,33 @@ from ..functions.urls import isrctn_url
 from ..functions.vocab import normalise_phase, normalise_status
 from ..schemas import EXTRACTED_COLUMNS
 from .pages import parse_xml_export, triage_label
+from .parse import spread_pages
+
+
+def parsed_exports(pages: DataFrame, carry=("page_id", "fetched_at")) -> DataFrame:
+    """``carry`` columns, the triage label and the parsed trial list of ISRCTN pages.
+
+    Each export is parsed once; the same parse decides the label (malformed XML,
+    wrong root) and yields the trials. The parse is CPU-heavy, so pages are spread
+    over task slots first when the scan yields too few partitions.
+    """
+    isrctn = spread_pages(pages.where(F.col("source") == "ISRCTN"))
+    body = blank_if_null(F.col("body"))
+    parsed = F.when(F.col("http_status") == 200, parse_xml_export(body))
+    staged = isrctn.select(*carry, "source", "http_status", body.alias("_body"), parsed.alias("_x"))
+    label = triage_label(F.col("source"), F.col("http_status"), F.col("_body"), F.col("_x"))
+    return staged.select(*carry, label.alias("label"), F.col("_x").getField("trial").alias("trials"))
+
+
+def elements_from_parsed(parsed: DataFrame) -> DataFrame:
+    """page_id, fetched_at, pos and the <trial> struct of each ok export."""
+    ok = parsed.where(F.col("label") == "ok")
+    return ok.select("page_id", "fetched_at", F.posexplode(F.col("trials")).alias("pos", "t"))
 
 
 def xml_elements(pages: DataFrame) -> DataFrame:
     """page_id, fetched_at, pos and the <trial> struct of ok ISRCTN pages."""
-    candidates = pages.where((F.col("source") == "ISRCTN") & (F.col("http_status") == 200)).select(
-        "page_id", "source", "http_status", "fetched_at", parse_xml_export(blank_if_null(F.col("body"))).alias("_x"),
-        blank_if_null(F.col("body")).alias("_body"),
-    )
-    ok = candidates.where(triage_label(F.col("source"), F.col("http_status"), F.col("_body"), F.col("_x")) == "ok")
-    return ok.select("page_id", "fetched_at", F.posexplode(F.col("_x").getField("trial")).alias("pos", "t"))
+    return elements_from_parsed(parsed_exports(pages.where(F.col("http_status") == 200)))
 
 
 def _main(name: str) -> Column:
@@ -69,9 +86,14 @@ def freetext_parts(pages: DataFrame, sep: str = ";") -> DataFrame:
 
 
 def xml_trials(pages: DataFrame) -> DataFrame:
+    return trials_from_elements(xml_elements(pages))
+
+
+def trials_from_elements(elements: DataFrame) -> DataFrame:
+    """One trial record per <trial> element with a non-empty id."""
     cols = fallback_columns()
     t = F.col("t")
-    staged = xml_elements(pages).select("page_id", "pos", "fetched_at", "t", *[c.alias(n) for n, c in cols.items()])
+    staged = elements.select("page_id", "pos", "fetched_at", "t", *[c.alias(n) for n, c in cols.items()])
     return (
         staged.where(F.col("id") != "")
         .select(
