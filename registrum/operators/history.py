@@ -49,8 +49,10 @@ def run_batches(records: DataFrame, priorities: DataFrame, run_ts: DataFrame) ->
     return best.join(run_ts, "run_id").select(*STORED_COLUMNS[:13], "run_id", "run_ts")
 
 
-def state_from_stored(stored: DataFrame) -> DataFrame:
-    return one_row_per_key(stored).select(
+def state_from_stored(stored: DataFrame, stored_unique: bool = False) -> DataFrame:
+    """The fold's starting state; ``stored_unique`` skips dropping copies of a key."""
+    base = stored if stored_unique else one_row_per_key(stored)
+    return base.select(
         *STORED_COLUMNS,
         F.lit(None).cast("timestamp").alias("_run_ts"),
         F.lit(None).cast("bigint").alias("_run_id"),
@@ -58,11 +60,13 @@ def state_from_stored(stored: DataFrame) -> DataFrame:
     )
 
 
-def apply_runs(state: DataFrame, batches: DataFrame) -> DataFrame:
+def apply_runs(state: DataFrame, batches: DataFrame, broadcast_batch: bool = False) -> DataFrame:
     """Fold ``batches`` (rows of many runs, with run_id and run_ts) into ``state``.
 
     Per key, the batch side is reduced first (latest run's values, earliest run_ts)
-    with a map-side partial aggregate, then one full outer join merges it.
+    with a map-side partial aggregate. It is then merged by one full outer join,
+    or, when ``broadcast_batch`` says the runs are small, by matching every state
+    row against the broadcast batch in its own task, so the state is not shuffled.
     """
     order = F.struct(F.col("run_ts"), F.col("run_id"))
     values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
@@ -75,7 +79,21 @@ def apply_runs(state: DataFrame, batches: DataFrame) -> DataFrame:
     b = reduced.select(
         F.col("id").alias("b_id"), F.col("source").alias("b_source"), "_v", "_last", "_first_ts", F.lit(True).alias("_in_b")
     )
-    m = s.join(b, (F.col("s_id") == F.col("b_id")) & (F.col("s_source") == F.col("b_source")), "full_outer")
+    on = (F.col("s_id") == F.col("b_id")) & (F.col("s_source") == F.col("b_source"))
+    if not broadcast_batch:
+        m = s.join(b, on, "full_outer")
+    else:
+        keys = b.select("b_id", "b_source")
+        matched = state.select(F.col("id").alias("m_id"), F.col("source").alias("m_source")).join(
+            F.broadcast(keys), (F.col("m_id") == F.col("b_id")) & (F.col("m_source") == F.col("b_source")), "left_semi"
+        )
+        inserts = b.join(
+            F.broadcast(matched), (F.col("b_id") == F.col("m_id")) & (F.col("b_source") == F.col("m_source")), "left_anti"
+        )
+        empty_state = [F.lit(None).cast(f.dataType).alias(f.name) for f in s.schema.fields if f.name != "_in_s"]
+        m = s.join(F.broadcast(b), on, "left").unionByName(
+            inserts.select(*empty_state, F.lit(None).cast("boolean").alias("_in_s"), *b.columns)
+        )
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
     in_b = F.coalesce(F.col("_in_b"), F.lit(False))
     s_order = F.struct(F.col("s__run_ts").alias("run_ts"), F.col("s__run_id").alias("run_id"))

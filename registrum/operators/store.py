@@ -42,14 +42,35 @@ def one_row_per_key(stored: DataFrame) -> DataFrame:
     return stored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def _merge_frame(target: DataFrame, batch: DataFrame) -> DataFrame:
-    t = one_row_per_key(target).select(
-        *[F.col(c).alias("t_" + c) for c in STORED_COLUMNS], F.lit(True).alias("_in_target")
-    )
+def _merge_frame(
+    target: DataFrame, batch: DataFrame, broadcast_batch: bool = False, target_unique: bool = False
+) -> DataFrame:
+    """Target and batch rows side by side on the exact key (id, source).
+
+    With ``broadcast_batch`` the batch must be small (see :func:`fits_broadcast`):
+    every target row is matched against the broadcast batch inside its own task,
+    and batch keys the target lacks are found by an anti-join of two small sides,
+    so the target is scanned but never shuffled. Otherwise one full outer join
+    shuffles both sides on the key. ``target_unique`` skips dropping copies of a
+    target key, for targets known to hold one row per key (published snapshots).
+    """
+    base = target if target_unique else one_row_per_key(target)
+    t = base.select(*[F.col(c).alias("t_" + c) for c in STORED_COLUMNS], F.lit(True).alias("_in_target"))
     b = batch.select(*[F.col(c).alias("b_" + c) for c in KEY_COLUMNS + VALUE_COLUMNS], F.lit(True).alias("_in_batch"))
-    joined = t.join(
-        b, (F.col("t_id") == F.col("b_id")) & (F.col("t_source") == F.col("b_source")), "full_outer"
-    )
+    on = (F.col("t_id") == F.col("b_id")) & (F.col("t_source") == F.col("b_source"))
+    if not broadcast_batch:
+        joined = t.join(b, on, "full_outer")
+    else:
+        kept = t.join(F.broadcast(b), on, "left")
+        keys = b.select("b_id", "b_source")
+        matched = base.select(F.col("id").alias("m_id"), F.col("source").alias("m_source")).join(
+            F.broadcast(keys), (F.col("m_id") == F.col("b_id")) & (F.col("m_source") == F.col("b_source")), "left_semi"
+        )
+        inserts = b.join(
+            F.broadcast(matched), (F.col("b_id") == F.col("m_id")) & (F.col("b_source") == F.col("m_source")), "left_anti"
+        )
+        empty_target = [F.lit(None).cast(f.dataType).alias("t_" + f.name) for f in STORED_TRIALS.fields]
+        joined = kept.unionByName(inserts.select(*empty_target, F.lit(None).cast("boolean").alias("_in_target"), *b.columns))
     return joined.withColumns(
         {
             "_in_target": F.coalesce(F.col("_in_target"), F.lit(False)),
@@ -58,13 +79,42 @@ def _merge_frame(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def audit_columns(target: DataFrame, batch: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def written_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of the files under ``path``."""
+    fs, p, _ = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
+def fits_broadcast(spark: SparkSession, path: str, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether a written batch is small enough to broadcast: its files, measured on
+    storage, are within ``max_bytes`` (compressed Parquet; a few times that in memory)."""
+    return written_bytes(spark, path) <= max_bytes
+
+
+def staged_batch(
+    spark: SparkSession, batch: DataFrame, folder: str, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> tuple[DataFrame, bool]:
+    """Write a curated batch to ``folder``, read it back, and say whether it may be broadcast.
+
+    Writing cuts the lineage, so a lost executor never recomputes the curation,
+    and gives the batch a measured size: the bound the broadcast decision rests on.
+    """
+    batch.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder), fits_broadcast(spark, folder, max_bytes)
+
+
+def audit_columns(
+    target: DataFrame, batch: DataFrame, run_ts=DEFAULT_RUN_TS, broadcast_batch: bool = False, target_unique: bool = False
+) -> DataFrame:
     """Audit stamps and the action per (id, source) of target or batch.
 
     insert: run_ts, run_ts, false. update: stored created_at, run_ts, stored
     is_deleted (whether or not a value changed). keep: the stored three values.
     """
-    m = _merge_frame(target, batch)
+    m = _merge_frame(target, batch, broadcast_batch, target_unique)
     ts = ts_literal(run_ts)
     inb, intg = F.col("_in_batch"), F.col("_in_target")
     return m.select(
@@ -82,16 +132,17 @@ def audit_columns(target: DataFrame, batch: DataFrame, run_ts=DEFAULT_RUN_TS) ->
     )
 
 
-def upsert_trials(target: DataFrame, batch: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def upsert_trials(
+    target: DataFrame, batch: DataFrame, run_ts=DEFAULT_RUN_TS, broadcast_batch: bool = False, target_unique: bool = False
+) -> DataFrame:
     """Merge ``batch`` into ``target`` by exact (id, source).
 
     Batch-only keys are inserted with created_at = updated_at = run_ts. Matched keys
     take all 11 record columns from the batch, even NULL or '', keep created_at and
     is_deleted, and get updated_at = run_ts. Target-only rows are unchanged. Batch
-    NULL arrays are written as []. One full outer join, planned as a sort-merge
-    join on the key.
+    NULL arrays are written as []. See :func:`_merge_frame` for the two join plans.
     """
-    m = _merge_frame(target, batch)
+    m = _merge_frame(target, batch, broadcast_batch, target_unique)
     ts = ts_literal(run_ts)
     inb, intg = F.col("_in_batch"), F.col("_in_target")
     cols = [
@@ -150,11 +201,15 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def unique_path(prefix: str) -> str:
+    """``prefix`` plus a stamp no earlier attempt has used."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{prefix}-{stamp}-{os.getpid()}"
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the work folder."""
-    base = work_dir(spark).rstrip("/")
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{base}/{name}-{stamp}-{os.getpid()}"
+    return unique_path(f"{work_dir(spark).rstrip('/')}/{name}")
 
 
 def _fs(spark: SparkSession, path: str):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.history import STATE_EXTRA, apply_runs, run_batches, run_timestamps, state_from_stored
-from ..operators.store import latest_snapshot, list_snapshots, read_text_file, write_text_file
+from ..operators.store import latest_snapshot, list_snapshots, read_text_file, staged_batch, unique_path, write_text_file
 from ..schemas import STORED_COLUMNS
 
 DEFAULT_TS = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -42,12 +42,16 @@ def backfill_runs(
     root: str,
     default_ts=DEFAULT_TS,
     runs_per_step: int | None = None,
+    stored_unique: bool = True,
 ) -> DataFrame:
     """Apply every run of ``records`` to ``stored``; return the final 16-column table.
 
     ``root`` is the folder for this backfill's snapshots and progress log; calling
     again with the same root resumes. ``runs_per_step`` bounds how many runs one
-    published step holds (None: all pending runs in one step).
+    published step holds (None: all pending runs in one step). Each step's curated
+    runs are written first; when their files are small they are broadcast and the
+    state is merged without a shuffle. ``stored_unique`` says ``stored`` holds one
+    row per (id, source).
     """
     run_ts = run_timestamps(records, default_ts)
     # One row per run: the run list is metadata, small next to the records.
@@ -58,14 +62,16 @@ def backfill_runs(
     if progress["snapshot"]:
         state = spark.read.parquet(progress["snapshot"]).select(*STORED_COLUMNS, *STATE_EXTRA)
     else:
-        state = state_from_stored(stored)
+        state = state_from_stored(stored, stored_unique)
     step = runs_per_step or max(len(pending), 1)
     for i in range(0, len(pending), step):
         chunk = pending[i : i + step]
-        batches = run_batches(records.where(F.col("run_id").isin(chunk)), priorities, run_ts)
         existing = list_snapshots(spark, root)
         n = (existing[-1][0] + 1) if existing else 1
-        path = _write_state(apply_runs(state, batches), root, n)
+        batches, small = staged_batch(
+            spark, run_batches(records.where(F.col("run_id").isin(chunk)), priorities, run_ts), unique_path(f"{root.rstrip('/')}/runs-{n:08d}")
+        )
+        path = _write_state(apply_runs(state, batches, broadcast_batch=small), root, n)
         progress = {"applied": progress["applied"] + chunk, "snapshot": path}
         write_text_file(spark, f"{root.rstrip('/')}/{PROGRESS_FILE}", json.dumps(progress))
         state = spark.read.parquet(path).select(*STORED_COLUMNS, *STATE_EXTRA)

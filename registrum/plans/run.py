@@ -23,7 +23,9 @@ from ..functions.text import utrim
 from ..operators.curate import stage_counts, transform_trials
 from ..operators.report import run_summary
 from ..operators.store import (
+    DEFAULT_BROADCAST_BYTES,
     DEFAULT_RUN_TS,
+    staged_batch,
     latest_snapshot,
     path_exists,
     publish_snapshot,
@@ -94,9 +96,16 @@ def registry_run(
     root: str,
     run_ts=DEFAULT_RUN_TS,
     max_pages=1,
+    stored_unique: bool = True,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Run the whole batch and return the published stored table (16 columns).
 
+    ``stored_unique`` says the stored table holds one row per (id, source), as
+    every published snapshot does; pass False to drop copies of a key first. A
+    curated batch whose files are within ``broadcast_bytes`` is broadcast, so the
+    stored table is merged without a shuffle.
+
     Writes under ``root``: ``trials/`` snapshots, ``quarantine/``, ``summary/``,
     ``stage_counts/`` and a manifest per run_ts. If the manifest for ``run_ts``
     exists, the run already published and its table is returned as it is.
@@ -136,10 +145,11 @@ def registry_run(
     batch_in.write.mode("errorifexists").parquet(f"{work}/extracted")
     batch_in = spark.read.parquet(f"{work}/extracted")
 
-    batch = transform_trials(
+    curated = transform_trials(
         batch_in, priorities, order_columns=("ingested_at", "page_no", "pos", "page_id"), keep=()
     )
-    merged = upsert_trials(stored, batch, run_ts)
+    batch, small = staged_batch(spark, curated, f"{work}/batch", broadcast_bytes)
+    merged = upsert_trials(stored, batch, run_ts, broadcast_batch=small, target_unique=stored_unique)
     snapshot = publish_snapshot(spark, merged, f"{root}/trials")
 
     facts.where(F.col("label") != "ok").select("page_id", "label").write.mode("errorifexists").parquet(

@@ -281,9 +281,17 @@ def _batch(spark, folder):
 
 
 def upsert_trials(spark, folder):
-    """Merge of the curated batch at the default run_ts, published as a snapshot."""
-    merged = store.upsert_trials(T.stored_trials(spark, folder), _batch(spark, folder), store.DEFAULT_RUN_TS)
+    """Merge of the curated batch at the default run_ts, published as a snapshot.
+
+    The batch is written first; when its files are small it is broadcast and the
+    stored table is merged without being shuffled. The stored table holds one row
+    per (id, source), so copies of a key need not be dropped.
+    """
     root = store.new_folder(spark, "upsert_trials")
+    batch, small = store.staged_batch(spark, _batch(spark, folder), f"{root}/batch")
+    merged = store.upsert_trials(
+        T.stored_trials(spark, folder), batch, store.DEFAULT_RUN_TS, broadcast_batch=small, target_unique=True
+    )
     return store.read_trials_table(spark, store.publish_snapshot(spark, merged, root))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.history import STATE_EXTRA, apply_runs, run_batches, run_timestamps, state_from_stored
+from ..operators.store import staged_batch
 from ..plans.backfill import DEFAULT_TS
 from ..schemas import STORED_COLUMNS, TRIAL_RECORDS
 from .commits import BatchCommitLog
@@ -32,6 +33,7 @@ def stream_upsert_trials(
     root: str,
     default_ts=DEFAULT_TS,
     files_per_trigger: int | None = None,
+    stored_unique: bool = True,
 ) -> DataFrame:
     """Merge runs as their files land; returns the stored table after the last batch.
 
@@ -44,15 +46,17 @@ def stream_upsert_trials(
         states = log.paths("state")
         if states:
             return spark.read.parquet(states[-1]).select(*STORED_COLUMNS, *STATE_EXTRA)
-        return state_from_stored(stored)
+        return state_from_stored(stored, stored_unique)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
         batch.persist()
-        batches = run_batches(batch, priorities, run_timestamps(batch, default_ts))
+        runs_path = log.attempt_folder("runs", batch_id)
+        runs, small = staged_batch(spark, run_batches(batch, priorities, run_timestamps(batch, default_ts)), runs_path)
         path = log.attempt_folder("state", batch_id)
-        apply_runs(state_now(), batches).sortWithinPartitions("source", "id").write.partitionBy("source").parquet(path)
+        merged = apply_runs(state_now(), runs, broadcast_batch=small)
+        merged.sortWithinPartitions("source", "id").write.partitionBy("source").parquet(path)
         log.commit(batch_id, {"state": path})
         batch.unpersist()
 
