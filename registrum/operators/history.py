@@ -123,6 +123,31 @@ def apply_runs(state: DataFrame, batches: DataFrame, broadcast_batch: bool = Fal
     return m.select(*cols)
 
 
+
+def run_history(records: DataFrame, stored: DataFrame, priorities: DataFrame, default_ts) -> DataFrame:
+    """One row per run in replay order: run_id, run_ts, trials, inserted, updated.
+
+    ``trials`` counts the run's curated batch; ``inserted`` the batch keys that
+    neither the stored table nor an earlier run held; ``updated`` the rest. The
+    first run of each (id, source) is found with one window on the key, and stored
+    keys are matched by a left semi-join on the key, never by a per-run loop.
+    """
+    batches = run_batches(records, priorities, run_timestamps(records, default_ts))
+    first = Window.partitionBy(*KEY_COLUMNS).orderBy(F.col("run_ts"), F.col("run_id"))
+    ordered = batches.select("run_id", "run_ts", *KEY_COLUMNS, (F.row_number().over(first) == 1).alias("_first"))
+    # Both sides are partitioned on the key already (the window, the distinct), so
+    # the join adds no exchange.
+    stored_keys = stored.select(*KEY_COLUMNS).distinct().withColumn("_stored", F.lit(True))
+    flagged = ordered.join(stored_keys, KEY_COLUMNS, "left").withColumn(
+        "_stored", F.coalesce(F.col("_stored"), F.lit(False))
+    )
+    inserted = F.col("_first") & ~F.col("_stored")
+    return flagged.groupBy("run_id", "run_ts").agg(
+        F.count(F.lit(1)).alias("trials"),
+        F.count_if(inserted).alias("inserted"),
+        F.count_if(~inserted).alias("updated"),
+    )
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
@@ -147,3 +172,14 @@ BACKFILLED_TABLE_SQL = (
     "FROM t FULL OUTER JOIN l ON t.id = l.id AND t.source = l.source "
     "LEFT JOIN f ON f.id = l.id AND f.source = l.source"
 )
+
+RUN_HISTORY_SQL = (
+    "WITH runs AS (SELECT run_id, coalesce(max(ingested_at), TIMESTAMPTZ '2026-01-01 00:00:00+00') AS run_ts "
+    "FROM trial_records GROUP BY run_id), "
+    f"b AS (SELECT c.*, runs.run_ts FROM ({_sql.curated_batch(partition='run_id')}) c JOIN runs USING (run_id)), "
+    "s AS (SELECT DISTINCT id, source FROM stored_trials), "
+    "r AS (SELECT b.run_id, b.run_ts, row_number() OVER (PARTITION BY b.id, b.source ORDER BY b.run_ts, b.run_id) = 1 "
+    "AND s.id IS NULL AS inserted FROM b LEFT JOIN s ON s.id = b.id AND s.source = b.source) "
+    "SELECT run_id, run_ts, count(*) AS trials, count(*) FILTER (WHERE inserted) AS inserted, "
+    "count(*) FILTER (WHERE NOT inserted) AS updated FROM r GROUP BY run_id, run_ts"
+)

@@ -160,6 +160,27 @@ def upsert_trials(
     return m.select(*cols)
 
 
+def merge_changes(target: DataFrame, batch: DataFrame, target_unique: bool = False) -> DataFrame:
+    """For each stored key the batch updates: which record columns the merge changes.
+
+    ``changed`` lists, in stored column order, the record columns whose merged value
+    (the batch value, NULL lists as []) differs from the stored one, NULLs compared
+    as values. An empty list marks an update that rewrites the row unchanged. Only
+    keys present on both sides matter, so this is an inner join on (id, source).
+    """
+    base = target if target_unique else one_row_per_key(target)
+    t = base.select(*[F.col(c).alias("t_" + c) for c in KEY_COLUMNS + VALUE_COLUMNS])
+    b = batch.select(*[F.col(c).alias("b_" + c) for c in KEY_COLUMNS + VALUE_COLUMNS])
+    m = t.join(b, (F.col("t_id") == F.col("b_id")) & (F.col("t_source") == F.col("b_source")), "inner")
+
+    def differs(c: str) -> Column:
+        new = empty_if_null(F.col("b_" + c)) if c in ARRAY_COLUMNS else F.col("b_" + c)
+        return F.when(~new.eqNullSafe(F.col("t_" + c)), F.lit(c))
+
+    changed = F.array_compact(F.array(*[differs(c) for c in VALUE_COLUMNS]))
+    return m.select(F.col("t_id").alias("id"), F.col("t_source").alias("source"), changed.alias("changed"))
+
+
 def upsert_outcomes(audit: DataFrame) -> DataFrame:
     """Keys per outcome; every outcome appears, with 0 when it has no keys."""
     counts = audit.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
@@ -356,3 +377,17 @@ WRITTEN_TABLE_SQL = (
     + ", ".join(f"coalesce({c}, []::VARCHAR[]) AS {c}" if c in ARRAY_COLUMNS else c for c in STORED_COLUMNS)
     + " FROM (SELECT DISTINCT ON (id, source) * FROM stored_trials)"
 )
+
+
+def _changed_sql(c: str) -> str:
+    new = f"coalesce(b.{c}, []::VARCHAR[])" if c in ARRAY_COLUMNS else f"b.{c}"
+    return f"CASE WHEN {new} IS DISTINCT FROM t.{c} THEN '{c}' END"
+
+
+MERGE_CHANGES_SQL = (
+    "SELECT t.id, t.source, list_filter(["
+    + ", ".join(_changed_sql(c) for c in VALUE_COLUMNS)
+    + "], lambda x: x IS NOT NULL) AS changed "
+    f"FROM (SELECT DISTINCT ON (id, source) * FROM stored_trials) t JOIN ({_sql.curated_batch()}) b "
+    "ON t.id = b.id AND t.source = b.source"
+)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from . import tables as T
 from .functions import arrays, dates, euctr, ids, lookups, text, urls, vocab
-from .operators import curate, links, report, sketches, store, stored
+from .operators import curate, history, links, report, sketches, store, stored
 from .plans import backfill, run
 from .streaming import pages as streaming_pages
 from .streaming import trials as streaming_trials
@@ -305,6 +305,19 @@ def upsert_outcomes(spark, folder):
     return store.upsert_outcomes(audit)
 
 
+def merge_changes(spark, folder):
+    """Which record columns the default merge changes, per stored key it updates."""
+    return store.merge_changes(T.stored_trials(spark, folder), _batch(spark, folder), target_unique=True)
+
+
+def run_history(spark, folder):
+    """Per extracted run, in replay order: curated rows, keys inserted and keys updated."""
+    return history.run_history(
+        T.trial_records(spark, folder), T.stored_trials(spark, folder), T.source_priorities(spark, folder),
+        backfill.DEFAULT_TS,
+    )
+
+
 def write_trials_table(spark, folder):
     """Write stored_trials as a marked snapshot and read the newest marked one back."""
     root = store.new_folder(spark, "trials_table")

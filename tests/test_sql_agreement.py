@@ -49,6 +49,8 @@ CASES = {
     "upsert_trials": (Q.upsert_trials, store.MERGED_TABLE_SQL),
     "audit_columns": (Q.audit_columns, store.AUDIT_STAMPS_SQL),
     "upsert_outcomes": (Q.upsert_outcomes, store.MERGE_OUTCOMES_SQL),
+    "merge_changes": (Q.merge_changes, store.MERGE_CHANGES_SQL),
+    "run_history": (Q.run_history, history.RUN_HISTORY_SQL),
     "write_trials_table": (Q.write_trials_table, store.WRITTEN_TABLE_SQL),
     "backfill_runs": (Q.backfill_runs, history.BACKFILLED_TABLE_SQL),
 }
