@@ -95,7 +95,14 @@ def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
     linked to a next page and was not empty (an empty WHO page 1 does not stop the
     chain). ISRCTN chains stop after page 1.
     """
-    f = first_landing_facts(facts)
+    # Pages past their source's cap are never kept, so only pages within it reach the
+    # chain window: a search with millions of pages still puts at most the cap's
+    # number of rows in one window partition.
+    landed = first_landing_facts(facts).withColumn("_cap", _max_pages_col(max_pages))
+    beyond = landed.where(F.col("page_no") > F.col("_cap")).select(
+        "page_id", *CHAIN_KEY, "page_no", F.lit(False).alias("kept")
+    )
+    f = landed.where(F.col("page_no") <= F.col("_cap"))
     ok = F.col("label").isin("ok", "no_records")
     empty = F.col("n_trials") == 0
     continues = (
@@ -112,13 +119,8 @@ def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
             "_seq": F.row_number().over(chain),
         }
     ).withColumn("_prev_ok", F.coalesce(F.bool_and("_continues").over(before), F.lit(True)))
-    kept = (
-        (F.col("page_no") <= _max_pages_col(max_pages))
-        & (F.col("_seq") == F.col("page_no"))
-        & ok
-        & F.col("_prev_ok")
-    )
-    return staged.select("page_id", *CHAIN_KEY, "page_no", kept.alias("kept"))
+    kept = (F.col("_seq") == F.col("page_no")) & ok & F.col("_prev_ok")
+    return staged.select("page_id", *CHAIN_KEY, "page_no", kept.alias("kept")).unionByName(beyond)
 
 
 def page_chain(pages: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
