@@ -36,7 +36,7 @@ from ..operators.store import (
 )
 from ..schemas import EXTRACTED_COLUMNS
 from ..sources.chain import FACT_COLUMNS, chain_cuts, failed_chains
-from ..sources.euctr import _with_ids, block_trials, first_per_id
+from ..sources.euctr import with_block_ids, block_trials, first_per_id
 from ..sources.isrctn import elements_from_parsed, parsed_exports, trials_from_elements
 from ..sources.pages import FETCH_KEY, triage_label, who_has_next
 from ..sources.parse import parse_result_pages
@@ -134,7 +134,7 @@ def registry_run(
     kept = cuts.join(failed, ["run_id", "source", "query"], "left_anti").select("page_id", "page_no")
 
     euctr_blocks = parsed.where(F.col("source") == "EUCTR").select(
-        "page_id", "fetched_at", F.inline(first_per_id(_with_ids(F.col("blocks"))))
+        "page_id", "fetched_at", F.inline(first_per_id(with_block_ids(F.col("blocks"))))
     )
     extracted = (
         block_trials(euctr_blocks, country_codes)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import utrim
-from .euctr import _with_ids, first_per_id
+from .euctr import with_block_ids, first_per_id
 from .pages import CHAIN_KEY, FETCH_KEY, euctr_has_next, triage_label, who_has_next
 from .parse import parse_result_pages
 
@@ -44,7 +44,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
 
 def page_facts_from_parsed(parsed: DataFrame, pages: DataFrame) -> DataFrame:
     """Page facts from an existing parse of the ok HTML pages plus the other pages."""
-    euctr_rows = F.size(first_per_id(_with_ids(F.col("blocks"))))
+    euctr_rows = F.size(first_per_id(with_block_ids(F.col("blocks"))))
     who_rows = F.size(F.filter(F.col("grid"), lambda r: utrim(F.get(r.getField("cells"), 2)) != ""))
     parsed_facts = parsed.select(
         "page_id",

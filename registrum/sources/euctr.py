@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ..functions import euctr as rules
 from ..functions.dates import parse_dates
 from ..functions.ids import extract_registry_id
-from ..functions.staging import with_columns_once
 from ..functions.lookups import lookup, lookup_or_keep, map_literal, read_pairs
+from ..functions.staging import with_columns_once
 from ..functions.text import utrim
 from ..functions.urls import euctr_url
 from ..functions.vocab import normalise_phase
@@ -41,7 +41,9 @@ def ok_euctr_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _with_ids(blocks: Column) -> Column:
+def with_block_ids(blocks: Column) -> Column:
+    """Each parsed block with its EudraCT id (from the link for tier 3, else the
+    text; NULL when there is none) and its text trimmed."""
     return F.transform(
         blocks,
         lambda b: F.struct(
@@ -64,7 +66,7 @@ def first_per_id(blocks: Column) -> Column:
 def parsed_euctr(pages: DataFrame) -> DataFrame:
     """page_id, fetched_at, page_no, blocks (with ids) and links of ok EUCTR pages."""
     return parse_result_pages(ok_euctr_pages(pages)).select(
-        "page_id", "fetched_at", "page_no", _with_ids(F.col("blocks")).alias("blocks"), "links"
+        "page_id", "fetched_at", "page_no", with_block_ids(F.col("blocks")).alias("blocks"), "links"
     )
 
 
