@@ -129,7 +129,16 @@ def dedupe_relanded_pages(spark, folder):
 
 
 def page_triage(spark, folder):
-    return pages.page_triage(T.landed_pages(spark, folder))
+    """Labels of every landed page; rejected pages are written to a quarantine table.
+
+    The labels are written once and both the quarantine and the result read them,
+    so no page is parsed twice.
+    """
+    root = store.new_folder(spark, "page_triage")
+    pages.page_triage(T.landed_pages(spark, folder)).write.parquet(f"{root}/labels")
+    labels = spark.read.schema("page_id bigint, source string, label string").parquet(f"{root}/labels")
+    pages.quarantine(labels).write.parquet(f"{root}/quarantine")
+    return labels
 
 
 def strip_markup(spark, folder):
@@ -327,9 +336,15 @@ def write_trials_table(spark, folder):
 
 
 def backfill_runs(spark, folder):
+    """Replay every run, publishing and recording each run as its own step.
+
+    A restart resumes after the last published run. Bulk replays of many runs can
+    pass a larger ``runs_per_step`` to fold several runs into one merge.
+    """
     root = store.new_folder(spark, "backfill_runs")
     return backfill.backfill_runs(
-        spark, T.trial_records(spark, folder), T.stored_trials(spark, folder), T.source_priorities(spark, folder), root
+        spark, T.trial_records(spark, folder), T.stored_trials(spark, folder), T.source_priorities(spark, folder), root,
+        runs_per_step=1,
     )
 
 
