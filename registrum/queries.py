@@ -26,39 +26,60 @@ from .sources import chain, isrctn, pages, registry, who
 
 
 def clean_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trial record with text trimmed of Unicode white space, status and phase mapped to the
+    vocabularies once, and the three keyword lists cleaned; nothing is dropped.
+    """
     return curate.clean_trials(T.trial_records(spark, folder))
 
 
 def drop_blank_ids(spark, folder):
+    """record_id and id of the records whose id is not blank after trimming; blank ids cannot be
+    deduplicated or stored.
+    """
     return curate.drop_blank_ids(T.trial_records(spark, folder)).select("record_id", "id")
 
 
 def default_title(spark, folder):
+    """record_id and the trimmed title, with a fixed placeholder for blank or missing titles, so no
+    trial is dropped for lacking one.
+    """
     return curate.default_title(T.trial_records(spark, folder)).select("record_id", "title")
 
 
 def source_priority(spark, folder):
+    """record_id, source and the dedupe priority of the source; sources the priority table does not
+    list rank last.
+    """
     recs = T.trial_records(spark, folder)
     return curate.source_priority(recs, T.source_priorities(spark, folder)).select("record_id", "source", "priority")
 
 
 def priority_dedupe(spark, folder):
+    """The winning record per normalised id (dashes removed, lower case): best source priority, then
+    first seen.
+    """
     return curate.priority_dedupe(T.trial_records(spark, folder), T.source_priorities(spark, folder))
 
 
 def transform_trials(spark, folder):
+    """The curated batch: cleaned records, blank ids dropped, titles defaulted, one whole record per
+    normalised id.
+    """
     return curate.transform_trials(T.trial_records(spark, folder), T.source_priorities(spark, folder))
 
 
 def stage_counts(spark, folder):
+    """Row counts per source and for the raw, cleaned and deduplicated stages of the curated batch."""
     return curate.stage_counts(T.trial_records(spark, folder))
 
 
 def run_summary(spark, folder):
+    """Curated trials per source, per status and in total, from one grouping-sets aggregate."""
     return report.run_summary(transform_trials(spark, folder))
 
 
 def preview_trials(spark, folder):
+    """The first 25 curated trials by source and id as short display rows."""
     return report.preview_trials(transform_trials(spark, folder))
 
 
@@ -66,6 +87,9 @@ def preview_trials(spark, folder):
 
 
 def normalise_status(spark, folder):
+    """Each record's status mapped once and twice, showing how a second pass moves 'planned' to
+    'recruiting'.
+    """
     once = vocab.normalise_status(F.col("status"))
     return (
         T.trial_records(spark, folder)
@@ -75,15 +99,20 @@ def normalise_status(spark, folder):
 
 
 def normalise_phase(spark, folder):
+    """Each record's phase mapped to the phase vocabulary."""
     return T.trial_records(spark, folder).select("record_id", vocab.normalise_phase(F.col("phase")).alias("phase_norm"))
 
 
 def normalise_id(spark, folder):
+    """The dedupe key of every non-NULL id: dashes removed, lower-cased, spaces kept."""
     recs = T.trial_records(spark, folder).where(F.col("id").isNotNull())
     return recs.select("record_id", ids.normalise_id(F.col("id")).alias("dedupe_key"))
 
 
 def clean_array(spark, folder):
+    """Each record's condition list cleaned plainly and with markup stripped: blanks and case repeats
+    dropped, first spelling and order kept.
+    """
     return T.trial_records(spark, folder).select(
         "record_id",
         arrays.clean_array(F.col("conditions")).alias("conditions_plain"),
@@ -92,12 +121,14 @@ def clean_array(spark, folder):
 
 
 def phase_from_title(spark, folder):
+    """The phase token written in each record's title, or '' when there is none."""
     return T.trial_records(spark, folder).select(
         "record_id", euctr.phase_from_title(F.col("title")).alias("phase_token")
     )
 
 
 def country_lookup(spark, folder):
+    """Each record's countries mapped name to code and back, unknown values passed through."""
     codes_tbl = T.country_codes(spark, folder)
     name_to_code = lookups.map_literal(lookups.read_pairs(codes_tbl, "name", "code"))
     code_to_name = lookups.map_literal(lookups.read_pairs(codes_tbl, "code", "name"))
@@ -108,6 +139,7 @@ def country_lookup(spark, folder):
 
 
 def build_source_urls(spark, folder):
+    """The detail-page address of each record with an id, built per registry from its id and first country."""
     name_to_code = lookups.map_literal(lookups.read_pairs(T.country_codes(spark, folder), "name", "code"))
     recs = T.trial_records(spark, folder).withColumn("_id", text.utrim(F.col("id"))).where(F.col("_id") != "")
     first = F.when(F.size("countries") > 0, F.element_at("countries", 1))
@@ -121,10 +153,14 @@ def build_source_urls(spark, folder):
 
 
 def scan_landed_pages(spark, folder):
+    """The landed pages of the chosen sources and search terms (all by default), read with the fixed
+    schema.
+    """
     return pages.scan_landed_pages(T.landed_pages(spark, folder))
 
 
 def dedupe_relanded_pages(spark, folder):
+    """One landing per fetch (run, source, search term, page): the one with the lowest page_id."""
     return pages.dedupe_relanded_pages(T.landed_pages(spark, folder))
 
 
@@ -142,43 +178,54 @@ def page_triage(spark, folder):
 
 
 def strip_markup(spark, folder):
+    """Each page body with tags replaced by spaces and white space collapsed."""
     return T.landed_pages(spark, folder).select("page_id", text.strip_markup(F.col("body")).alias("text"))
 
 
 def context_snippet(spark, folder):
+    """Up to 40 characters on each side of the first 'Trial protocol:' in each page body."""
     return T.landed_pages(spark, folder).select(
         "page_id", text.context_snippet(F.col("body"), "Trial protocol:", 40).alias("snippet")
     )
 
 
 def extract_class_field(spark, folder):
+    """The first non-blank text after an 'outcome' class attribute in each page body."""
     return T.landed_pages(spark, folder).select("page_id", text.extract_class_field(F.col("body"), "outcome").alias("value"))
 
 
 def extract_registry_id(spark, folder):
+    """The first EudraCT number in each page body, or NULL."""
     return T.landed_pages(spark, folder).select("page_id", ids.extract_registry_id(F.col("body")).alias("first_id"))
 
 
 def euctr_record_blocks(spark, folder):
+    """The result blocks of ok EUCTR pages, from the first layout tier that yields a trial."""
     return euctr_src.euctr_record_blocks(T.landed_pages(spark, folder))
 
 
 def first_per_page(spark, folder):
+    """The first block of each trial id within each EUCTR page."""
     return euctr_src.first_per_page(T.landed_pages(spark, folder))
 
 
 def extract_labelled_fields(spark, folder):
+    """The labelled values (title, sponsor, start date, condition, age, gender, phase) of every EUCTR
+    block.
+    """
     blocks = euctr_src.euctr_record_blocks(T.landed_pages(spark, folder))
     return blocks.select("page_id", "pos", *[c.alias(n) for n, c in euctr_src.labelled_fields(F.col("text")).items()])
 
 
 def protocol_countries(spark, folder):
+    """The country codes and the status votes of each EUCTR block's protocol line."""
     blocks = euctr_src.euctr_record_blocks(T.landed_pages(spark, folder))
     codes, statuses = euctr.protocol_pairs(euctr.protocol_segment(F.col("text")))
     return blocks.select("page_id", "pos", codes.alias("codes"), statuses.alias("statuses"))
 
 
 def majority_status(spark, folder):
+    """The normalised majority status vote of each EUCTR block."""
     blocks = euctr_src.euctr_record_blocks(T.landed_pages(spark, folder))
     _, statuses = euctr.protocol_pairs(euctr.protocol_segment(F.col("text")))
     # The vote reads its list several times, so the list is its own column first.
@@ -187,6 +234,7 @@ def majority_status(spark, folder):
 
 
 def eligibility_tags(spark, folder):
+    """The population and gender tags of each EUCTR block."""
     blocks = euctr_src.euctr_record_blocks(T.landed_pages(spark, folder))
     pop = euctr.extract_label(F.col("text"), "Population Age")
     gender = euctr.extract_label(F.col("text"), "Gender")
@@ -194,14 +242,17 @@ def eligibility_tags(spark, folder):
 
 
 def euctr_trials(spark, folder):
+    """One trial record per kept EUCTR result block of the ok search pages."""
     return euctr_src.euctr_trials(T.landed_pages(spark, folder), T.country_codes(spark, folder))
 
 
 def who_grid_trials(spark, folder):
+    """One trial record per seven-cell row of the WHO result grid of the ok portal pages."""
     return who.who_grid_trials(T.landed_pages(spark, folder))
 
 
 def parse_dates(spark, folder):
+    """The date text of each WHO grid row parsed by all eight formats and by the grid's four."""
     rows = who.grid_rows(T.landed_pages(spark, folder)).where(F.col("id") != "")
     return rows.select(
         "page_id",
@@ -213,30 +264,37 @@ def parse_dates(spark, folder):
 
 
 def xml_trials(spark, folder):
+    """One trial record per trial element of the well-formed ISRCTN exports."""
     return isrctn.xml_trials(T.landed_pages(spark, folder))
 
 
 def field_fallbacks(spark, folder):
+    """The fallback-resolved title, address, conditions and date text of each ISRCTN trial element."""
     return isrctn.field_fallbacks(T.landed_pages(spark, folder))
 
 
 def split_clean(spark, folder):
+    """Each ISRCTN trial's free-text conditions split on ';' and cleaned, repeats kept."""
     return isrctn.freetext_parts(T.landed_pages(spark, folder), ";")
 
 
 def union_sources(spark, folder):
+    """Every extracted trial row of all three registries, duplicates kept."""
     return registry.union_sources(T.landed_pages(spark, folder), T.country_codes(spark, folder))
 
 
 def next_page_flag(spark, folder):
+    """Whether each page fetched with status 200 links to the next page of its search."""
     return chain.next_page_flags(T.landed_pages(spark, folder))
 
 
 def page_chain(spark, folder):
+    """Whether each first landing is kept by its search chain (cap of one page per search)."""
     return chain.page_chain(T.landed_pages(spark, folder))
 
 
 def drop_failed_sources(spark, folder):
+    """The search runs whose source failed, with the reason, so their rows are left out."""
     return chain.drop_failed_sources(T.landed_pages(spark, folder))
 
 
@@ -244,41 +302,56 @@ def drop_failed_sources(spark, folder):
 
 
 def active_trials(spark, folder):
+    """The live (not soft-deleted) rows of the stored table."""
     return stored.active_trials(T.stored_trials(spark, folder)).select(
         "id", "source", "title", "status", "updated_at", "is_deleted"
     )
 
 
 def get_trial(spark, folder):
+    """The record columns of live stored trials for a list of keys (by default every key whose id ends
+    in '7').
+    """
     st = T.stored_trials(spark, folder)
     return stored.get_trials(st, stored.default_get_keys(st))
 
 
 def filter_trials(spark, folder):
+    """Live stored trials by status and start-date range (recruiting or completed, 2015 to 2020 by
+    default).
+    """
     return stored.filter_trials(T.stored_trials(spark, folder))
 
 
 def array_search(spark, folder):
+    """Live stored trials whose conditions hold 'Asthma' or 'Lung cancer'."""
     return stored.array_search(T.stored_trials(spark, folder))
 
 
 def count_trials(spark, folder):
+    """The number of live stored rows."""
     return stored.count_trials(T.stored_trials(spark, folder))
 
 
 def count_by_source(spark, folder):
+    """The number of live stored rows per source."""
     return stored.count_by_source(T.stored_trials(spark, folder))
 
 
 def trials_by_country(spark, folder):
+    """Live stored trials per listed country, each trial counted once per country, with the number of
+    sources.
+    """
     return stored.trials_by_country(T.stored_trials(spark, folder))
 
 
 def trials_by_condition(spark, folder):
+    """Live stored trials per lower-cased condition keyword."""
     return stored.trials_by_condition(T.stored_trials(spark, folder))
 
 
 def cross_source_duplicates(spark, folder):
+    """Normalised ids stored live under more than one source, which per-run dedupe cannot prevent."""
     return stored.cross_source_duplicates(T.stored_trials(spark, folder))
 
 
@@ -305,11 +378,15 @@ def upsert_trials(spark, folder):
 
 
 def audit_columns(spark, folder):
+    """The created, updated and deleted stamps and the action of every key the default merge touches or
+    keeps.
+    """
     audit = store.audit_columns(T.stored_trials(spark, folder), _batch(spark, folder), store.DEFAULT_RUN_TS)
     return audit.select("id", "source", "created_at", "updated_at", "is_deleted", "action")
 
 
 def upsert_outcomes(spark, folder):
+    """How many stored keys the default merge inserts, updates, updates while soft-deleted, and keeps."""
     audit = store.audit_columns(T.stored_trials(spark, folder), _batch(spark, folder), store.DEFAULT_RUN_TS)
     return store.upsert_outcomes(audit)
 
@@ -349,6 +426,9 @@ def backfill_runs(spark, folder):
 
 
 def registry_run(spark, folder):
+    """A whole batch run from landed pages to a newly published stored table, with quarantine,
+    summaries and safe restart.
+    """
     root = store.new_folder(spark, "registry_run")
     return run.registry_run(
         spark,
@@ -364,18 +444,24 @@ def registry_run(spark, folder):
 
 
 def approx_distinct_trials(spark, folder):
+    """Estimated distinct normalised ids per source and overall, from mergeable sketches."""
     return sketches.distinct_trial_keys(T.trial_records(spark, folder))
 
 
 def approx_top_conditions(spark, folder):
+    """The 20 most frequent condition keywords, found from per-task summaries and counted exactly."""
     return sketches.top_conditions(T.trial_records(spark, folder), k=20)
 
 
 def secondary_id_links(spark, folder):
+    """Portal ids that embed a EudraCT number, linked to that number, with their record counts."""
     return links.secondary_id_links(T.trial_records(spark, folder))
 
 
 def fuzzy_title_links(spark, folder):
+    """Records of different ids and sources whose titles share a content-word signature, each linked to
+    its group's anchor key.
+    """
     return links.fuzzy_title_links(T.trial_records(spark, folder))
 
 
@@ -388,16 +474,19 @@ def _landing(folder: str, name: str) -> str:
 
 
 def stream_triage_pages(spark, folder):
+    """Page labels computed as pages land, with rejects appended to a quarantine sink."""
     root = store.new_folder(spark, "stream_triage_pages")
     return streaming_pages.stream_triage_pages(spark, _landing(folder, "landed_pages"), root)
 
 
 def stream_landed_pages(spark, folder):
+    """Trial rows extracted as pages land, one landing per fetch, with rejects quarantined."""
     root = store.new_folder(spark, "stream_landed_pages")
     return streaming_pages.stream_landed_pages(spark, _landing(folder, "landed_pages"), T.country_codes(spark, folder), root)
 
 
 def stream_upsert_trials(spark, folder):
+    """The stored table after merging extracted runs as they land, in run order whatever the arrival order."""
     root = store.new_folder(spark, "stream_upsert_trials")
     return streaming_trials.stream_upsert_trials(
         spark, _landing(folder, "trial_records"), T.stored_trials(spark, folder), T.source_priorities(spark, folder), root
