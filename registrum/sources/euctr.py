@@ -16,7 +16,6 @@ from ..functions.dates import parse_dates
 from ..functions.ids import extract_registry_id
 from ..functions.lookups import lookup, lookup_or_keep, map_literal, read_pairs
 from ..functions.staging import with_columns_once
-from ..functions.text import utrim
 from ..functions.urls import euctr_url
 from ..functions.vocab import normalise_phase
 from ..schemas import EXTRACTED_COLUMNS
@@ -43,7 +42,8 @@ def ok_euctr_pages(pages: DataFrame) -> DataFrame:
 
 def with_block_ids(blocks: Column) -> Column:
     """Each parsed block with its EudraCT id (from the link for tier 3, else the
-    text; NULL when there is none) and its text trimmed."""
+    text; NULL when there is none). The text stays as parsed: text nodes joined
+    with no separator."""
     return F.transform(
         blocks,
         lambda b: F.struct(
@@ -52,7 +52,7 @@ def with_block_ids(blocks: Column) -> Column:
             extract_registry_id(
                 F.when(b.getField("tier") == 3, b.getField("href")).otherwise(b.getField("text"))
             ).alias("id"),
-            utrim(b.getField("text")).alias("text"),
+            b.getField("text").alias("text"),
         ),
     )
 

@@ -108,8 +108,8 @@ def trials_from_elements(elements: DataFrame) -> DataFrame:
             parse_dates(F.col("date_text")).alias("start_date"),
             F.lit(None).cast("date").alias("end_date"),
             "conditions",
-            clean_array(t.getField("intervention_keyword").getField("i_keyword"), markup=True).alias("interventions"),
-            clean_array(t.getField("countries").getField("country2"), markup=True).alias("countries"),
+            clean_array(t.getField("intervention_keyword").getField("i_keyword")).alias("interventions"),
+            clean_array(t.getField("countries").getField("country2")).alias("countries"),
             "source_url",
             F.col("fetched_at").alias("ingested_at"),
         )
