@@ -163,3 +163,16 @@ def test_extraction_round_trip_through_rendered_pages(spark):
     have = {(r["page_id"], r["pos"], r["id"], r["title"], r["sponsor"], r["status"], r["countries"][0])
             for r in got.collect()}
     assert have == want
+
+
+def test_euctr_address_for_unknown_and_missing_countries(spark):
+    unknown_first = EUCTR_ROW.replace("DE (Completed) AT (Completed) XX (Ongoing)", "XX (Ongoing) DE (Completed)")
+    # No pair closes its bracket, so the block has no countries but a raw code.
+    raw_only = EUCTR_ROW.replace("DE (Completed) AT (Completed) XX (Ongoing)", "FR (Ongoing")
+    pages = pages_frame(spark, [{"page_id": 1, "source": "EUCTR", "body": unknown_first},
+                                {"page_id": 2, "source": "EUCTR", "body": raw_only}])
+    rows = {r["page_id"]: r for r in euctr_src.euctr_trials(pages, codes_frame(spark)).collect()}
+    assert rows[1]["countries"] == ["XX", "Germany"]
+    assert rows[1]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/search?query=2011-000123-45"
+    assert rows[2]["countries"] == []
+    assert rows[2]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/trial/2011-000123-45/FR"
