@@ -21,7 +21,7 @@ DATE_FORMATS: list[tuple[str, str]] = [
     (r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}$", "dd-MMM-yyyy"),
     (r"^[0-9]{4}-[0-9]{2}$", "yyyy-MM"),
 ]
-# The search-grid loader only knows the 1st, 2nd, 5th and 6th formats.
+# Dates in the WHO search grid are read with the 1st, 2nd, 5th and 6th formats only.
 GRID_DATE_FORMATS = [DATE_FORMATS[i] for i in (0, 1, 4, 5)]
 
 

@@ -1,9 +1,11 @@
 """Status and phase vocabularies as ordered rule lists.
 
-Each rule list is plain data, so a team can ship a corrected list without touching
-the builder. The default lists reproduce the registry loader's behaviour, quirks
-included: "Not yet recruiting" contains "recruit" and so becomes "recruiting", and
-"Phase III" contains "phase i" and so becomes "phase_1".
+Each rule list is plain data, so a team can swap in another list without touching
+the builder. The default lists keep the long-standing mapping of stored trials,
+quirks included: "Not yet recruiting" contains "recruit" and so becomes
+"recruiting", and "Phase III" contains "phase i" and so becomes "phase_1". The
+corrected lists read negations first and match whole phase tokens; they are opt-in
+so that existing stored values do not change meaning.
 """
 
 from __future__ import annotations
