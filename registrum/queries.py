@@ -413,15 +413,17 @@ def write_trials_table(spark, folder):
 
 
 def backfill_runs(spark, folder):
-    """Replay every run, publishing and recording each run as its own step.
+    """Replay every run in (run_ts, run_id) order into the stored table.
 
-    A restart resumes after the last published run. Bulk replays of many runs can
-    pass a larger ``runs_per_step`` to fold several runs into one merge.
+    All pending runs are folded into one merge, which gives the same table as
+    merging them one by one but rewrites the stored table once. The progress log
+    lists every run it applied, so a restart applies only the runs not listed;
+    ``backfill.backfill_runs(..., runs_per_step=n)`` publishes every n runs
+    instead, for finer restart points at the price of more rewrites.
     """
     root = store.new_folder(spark, "backfill_runs")
     return backfill.backfill_runs(
-        spark, T.trial_records(spark, folder), T.stored_trials(spark, folder), T.source_priorities(spark, folder), root,
-        runs_per_step=1,
+        spark, T.trial_records(spark, folder), T.stored_trials(spark, folder), T.source_priorities(spark, folder), root
     )
 
 
