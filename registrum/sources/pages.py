@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ..functions.text import blank_if_null, utrim
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ..schemas import XML_EXPORT
+from ..schemas import LANDED_PAGES, XML_EXPORT
 
 FETCH_KEY = ["run_id", "source", "query", "page_no"]
+LANDED_PAGE_COLUMNS = [f.name for f in LANDED_PAGES.fields]
 CHAIN_KEY = ["run_id", "source", "query"]
 _XML_WITH_CORRUPT = StructType(XML_EXPORT.fields + [StructField("_corrupt", StringType())])
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
@@ -132,6 +133,40 @@ def euctr_has_next(links: Column) -> Column:
     )
 
 
+
+RAW_PAGE_NAME = r"page-([0-9]+)\.[A-Za-z]+$"
+
+
+def read_raw_pages(spark, root: str) -> DataFrame:
+    """Landed pages from raw response files, in the landed-page schema.
+
+    Files lie under ``root`` as ``source=<S>/run_id=<R>/query=<Q>/page-<n>.<ext>``
+    (``.html`` or ``.xml``), one HTTP response body per file. Partition discovery
+    turns the folder names into columns, and filters on them prune folders before
+    any file is read. Each file is one row (``wholetext``); page_id is a 64-bit
+    hash of the file path, http_status is 200 (only successful responses are
+    kept as files), and fetched_at and landed_at are the file's modification
+    time.
+    """
+    raw = (
+        spark.read.option("basePath", root).text(
+            f"{root.rstrip('/')}/source=*/run_id=*/query=*/page-*", wholetext=True
+        )
+    )
+    path = F.col("_metadata.file_path")
+    modified = F.col("_metadata.file_modification_time")
+    return raw.select(
+        F.xxhash64(path).alias("page_id"),
+        F.col("run_id").cast("bigint").alias("run_id"),
+        F.col("source").cast("string").alias("source"),
+        F.col("query").cast("string").alias("query"),
+        F.regexp_extract(F.col("_metadata.file_name"), RAW_PAGE_NAME, 1).cast("int").alias("page_no"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+        modified.alias("fetched_at"),
+        modified.alias("landed_at"),
+    )
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 SELECTED_PAGES_SQL = "SELECT * FROM landed_pages WHERE source IS NOT NULL AND query IS NOT NULL"

@@ -116,3 +116,35 @@ def test_relanded_pages_keep_the_lowest_page_id(spark):
             {"page_id": 4, "source": "EUCTR", "page_no": 2, "body": "c"}]
     got = sorted((r["page_id"], r["body"]) for r in page_ops.dedupe_relanded_pages(pages_frame(spark, rows)).collect())
     assert got == [(3, "a"), (4, "c")]
+
+
+def test_raw_page_files_read_as_landed_pages(spark, tmp_path):
+    import os
+
+    from registrum.sources import euctr as euctr_src
+
+    files = {
+        "source=EUCTR/run_id=7/query=asthma/page-1.html": EUCTR_NEXT,
+        "source=EUCTR/run_id=7/query=asthma/page-2.html": EUCTR_ROW,
+        "source=ISRCTN/run_id=7/query=asthma/page-1.xml": ISRCTN_XML,
+    }
+    for rel, body in files.items():
+        path = tmp_path / rel
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_text(body, encoding="utf-8")
+    pages = page_ops.read_raw_pages(spark, str(tmp_path))
+    rows = sorted((r["source"], r["run_id"], r["query"], r["page_no"], r["http_status"], r["body"])
+                  for r in pages.collect())
+    assert rows == [("EUCTR", 7, "asthma", 1, 200, EUCTR_NEXT), ("EUCTR", 7, "asthma", 2, 200, EUCTR_ROW),
+                    ("ISRCTN", 7, "asthma", 1, 200, ISRCTN_XML)]
+    assert pages.select("page_id").distinct().count() == 3
+    assert pages.schema.fieldNames() == page_ops.LANDED_PAGE_COLUMNS
+    only = pages.where("source = 'EUCTR'")
+    assert "PartitionFilters: [isnotnull(source" in only._jdf.queryExecution().executedPlan().toString()
+    assert euctr_src.euctr_trials(pages, _codes(spark)).count() == 2
+
+
+def _codes(spark):
+    from pagekit import codes_frame
+
+    return codes_frame(spark)
