@@ -181,6 +181,21 @@ def merge_changes(target: DataFrame, batch: DataFrame, target_unique: bool = Fal
     return m.select(F.col("t_id").alias("id"), F.col("t_source").alias("source"), changed.alias("changed"))
 
 
+def status_transitions(target: DataFrame, batch: DataFrame, target_unique: bool = False) -> DataFrame:
+    """Stored keys whose status a merge changes, counted by (from_status, to_status).
+
+    An inner join on (id, source) followed by a map-side partial count, so a status
+    pair shared by most keys is reduced on every task before the shuffle. NULLs
+    compare as values; unchanged statuses are not counted.
+    """
+    base = target if target_unique else one_row_per_key(target)
+    t = base.select(F.col("id").alias("t_id"), F.col("source").alias("t_source"), F.col("status").alias("from_status"))
+    b = batch.select(F.col("id").alias("b_id"), F.col("source").alias("b_source"), F.col("status").alias("to_status"))
+    m = t.join(b, (F.col("t_id") == F.col("b_id")) & (F.col("t_source") == F.col("b_source")), "inner")
+    changed = m.where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changed.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("keys"))
+
+
 def upsert_outcomes(audit: DataFrame) -> DataFrame:
     """Keys per outcome; every outcome appears, with 0 when it has no keys."""
     counts = audit.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
@@ -391,3 +406,9 @@ MERGE_CHANGES_SQL = (
     f"FROM (SELECT DISTINCT ON (id, source) * FROM stored_trials) t JOIN ({_sql.curated_batch()}) b "
     "ON t.id = b.id AND t.source = b.source"
 )
+
+STATUS_TRANSITIONS_SQL = (
+    "SELECT t.status AS from_status, b.status AS to_status, count(*) AS keys "
+    f"FROM (SELECT DISTINCT ON (id, source) * FROM stored_trials) t JOIN ({_sql.curated_batch()}) b "
+    "ON t.id = b.id AND t.source = b.source WHERE t.status IS DISTINCT FROM b.status GROUP BY t.status, b.status"
+)

@@ -396,6 +396,11 @@ def merge_changes(spark, folder):
     return store.merge_changes(T.stored_trials(spark, folder), _batch(spark, folder), target_unique=True)
 
 
+def status_transitions(spark, folder):
+    """Stored keys whose status the default merge changes, counted by old and new status."""
+    return store.status_transitions(T.stored_trials(spark, folder), _batch(spark, folder), target_unique=True)
+
+
 def run_history(spark, folder):
     """Per extracted run, in replay order: curated rows, keys inserted and keys updated."""
     return history.run_history(
