@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .. import sql_fragments as _sql
 
 from .staging import let
 from .text import blank_if_null, collapse_ws, quote_regex, utrim

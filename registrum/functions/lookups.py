@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .. import sql_fragments as _sql
 
 MAX_LOOKUP_ROWS = 10_000
 

@@ -35,7 +35,7 @@ from ..operators.store import (
     write_text_file,
 )
 from ..schemas import EXTRACTED_COLUMNS
-from ..sources.chain import FACT_COLUMNS, chain_cuts, failed_chains
+from ..sources.chain import chain_cuts, failed_chains
 from ..sources.euctr import with_block_ids, block_trials, first_per_id
 from ..sources.isrctn import elements_from_parsed, parsed_exports, trials_from_elements
 from ..sources.pages import FETCH_KEY, triage_label, who_has_next
