@@ -60,3 +60,19 @@ def test_curation_shuffles_once_with_a_partial_limit(spark, small_dir):
     plan = _plan(batch)
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_reads_of_a_published_snapshot_prune_source_partitions(spark, small_dir):
+    from registrum.operators import store, stored
+
+    root = store.new_folder(spark, "pruning-test")
+    store.publish_snapshot(spark, tables.stored_trials(spark, small_dir), root)
+    table = store.read_published(spark, root)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(stored.filter_trials(table, sources=["EUCTR"]))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    partition_filters = re.search(r"PartitionFilters: \[(.*?)\]", plan).group(1)
+    assert "source" in partition_filters and "EUCTR" in partition_filters
+    assert "In(status" in re.search(r"PushedFilters: \[(.*?)\], ReadSchema", plan).group(1)
