@@ -30,6 +30,27 @@ def read_pairs(df: DataFrame, key: str, value: str, max_rows: int = MAX_LOOKUP_R
     return {r[key]: r[value] for r in rows}
 
 
+def read_two_way(df: DataFrame, a: str, b: str, max_rows: int = MAX_LOOKUP_ROWS) -> tuple[dict, dict]:
+    """Both directions of a small two-column table from one bounded read:
+    (a -> b, b -> a). Duplicate keys keep the smallest value, as in :func:`read_pairs`."""
+    rows = (
+        df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+        .select(a, b)
+        .distinct()
+        .limit(max_rows + 1)
+        .collect()
+    )
+    if len(rows) > max_rows:
+        raise ValueError(f"lookup table on {a!r}, {b!r} has more than {max_rows} rows")
+    forward: dict = {}
+    backward: dict = {}
+    for r in rows:
+        x, y = r[a], r[b]
+        forward[x] = min(forward.get(x, y), y)
+        backward[y] = min(backward.get(y, x), x)
+    return forward, backward
+
+
 def map_literal(pairs: dict, key_type: str = "string", value_type: str = "string") -> Column:
     if not pairs:
         return F.create_map().cast(f"map<{key_type},{value_type}>")

@@ -129,9 +129,8 @@ def phase_from_title(spark, folder):
 
 def country_lookup(spark, folder):
     """Each record's countries mapped name to code and back, unknown values passed through."""
-    codes_tbl = T.country_codes(spark, folder)
-    name_to_code = lookups.map_literal(lookups.read_pairs(codes_tbl, "name", "code"))
-    code_to_name = lookups.map_literal(lookups.read_pairs(codes_tbl, "code", "name"))
+    by_name, by_code = lookups.read_two_way(T.country_codes(spark, folder), "name", "code")
+    name_to_code, code_to_name = lookups.map_literal(by_name), lookups.map_literal(by_code)
     recs = T.trial_records(spark, folder).select(
         "record_id", F.transform("countries", lambda c: lookups.lookup_or_keep(name_to_code, c)).alias("codes")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import euctr as rules
 from ..functions.dates import parse_dates
 from ..functions.ids import extract_registry_id
-from ..functions.lookups import lookup, lookup_or_keep, map_literal, read_pairs
+from ..functions.lookups import lookup, lookup_or_keep, map_literal, read_two_way
 from ..functions.staging import with_columns_once
 from ..functions.urls import euctr_url
 from ..functions.vocab import normalise_phase
@@ -90,8 +90,8 @@ def labelled_fields(text: Column) -> dict[str, Column]:
 
 def block_trials(blocks: DataFrame, country_codes: DataFrame) -> DataFrame:
     """One trial record per block row (page_id, pos, id, text, fetched_at)."""
-    code_to_name = map_literal(read_pairs(country_codes, "code", "name"))
-    name_to_code = map_literal(read_pairs(country_codes, "name", "code"))
+    by_code, by_name = read_two_way(country_codes, "code", "name")
+    code_to_name, name_to_code = map_literal(by_code), map_literal(by_name)
     # Each regex over the block text runs once; later steps read the stored values.
     fields = dict(labelled_fields(F.col("text")))
     fields["_segment"] = rules.protocol_segment(F.col("text"))
