@@ -21,12 +21,12 @@ from registrum.sources import registry
 from registrum.streaming import pages as stream_pages
 
 
-def _land_in_order(spark, folder, parts=4):
-    """Write the landed pages as ``parts`` files in landed_at order; returns a glob."""
+def _land_in_order(spark, folder, parts=4, newest_first=False):
+    """Write the landed pages as ``parts`` files in landed_at order (or newest first);
+    returns a glob."""
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    pages = tables.landed_pages(spark, folder).withColumn(
-        "_part", F.ntile(parts).over(Window.orderBy("landed_at", "page_id"))
-    )
+    order = [F.col("landed_at").desc(), F.col("page_id").desc()] if newest_first else ["landed_at", "page_id"]
+    pages = tables.landed_pages(spark, folder).withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
     for p in range(1, parts + 1):
         pages.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(os.path.join(landing, f"land-{p}"))
     return os.path.join(landing, "land-*")
@@ -42,18 +42,19 @@ def test_stream_triage_equals_batch_triage(spark, small_dir):
     assert_same_rows(spark_rows(again), spark_rows(want))
 
 
-def test_stream_extraction_equals_batch_extraction(spark, small_dir):
-    glob = _land_in_order(spark, small_dir)
+def test_stream_extraction_equals_batch_extraction(spark, odd_dir):
+    # The odd tables hold fetches landed more than once.
+    glob = _land_in_order(spark, odd_dir)
     root = store.new_folder(spark, "landed-stream")
-    codes = tables.country_codes(spark, small_dir)
+    codes = tables.country_codes(spark, odd_dir)
     got = stream_pages.stream_landed_pages(spark, glob, codes, root, files_per_trigger=1)
-    pages = page_ops.dedupe_relanded_pages(tables.landed_pages(spark, small_dir))
+    pages = page_ops.dedupe_relanded_pages(tables.landed_pages(spark, odd_dir))
     want = spark_rows(registry.union_sources(pages, codes))
     assert_same_rows(spark_rows(got), want)
     restarted = stream_pages.stream_landed_pages(spark, glob, codes, root, files_per_trigger=1)
     assert_same_rows(spark_rows(restarted), want)
     quarantined = spark.read.parquet(os.path.join(root.replace("file:", ""), "quarantine", "*"))
-    rejected = page_ops.quarantine(page_ops.page_triage(tables.landed_pages(spark, small_dir)))
+    rejected = page_ops.quarantine(page_ops.page_triage(tables.landed_pages(spark, odd_dir)))
     assert_same_rows(spark_rows(quarantined), spark_rows(rejected))
 
 
@@ -150,3 +151,14 @@ def test_custom_source_registers_a_registry(spark):
     assert got == [("CTRI/2020/01", "CTRI"), ("CTRI/2020/01", "WHO_ICTRP"), ("NCT0001", "WHO_ICTRP")]
     prio = sources.with_priorities(spark.createDataFrame([("EUCTR", 1)], "source string, priority int"))
     assert {r["source"]: r["priority"] for r in prio.collect()} == {"EUCTR": 1, "ISRCTN": 2, "WHO_ICTRP": 3, "CTRI": 3}
+
+
+def test_stream_extraction_keeps_the_lowest_page_id_whatever_lands_first(spark, odd_dir):
+    relanded = tables.landed_pages(spark, odd_dir).groupBy("run_id", "source", "query", "page_no").count()
+    assert relanded.where("count > 1").count() > 0
+    glob = _land_in_order(spark, odd_dir, newest_first=True)
+    root = store.new_folder(spark, "landed-stream-reversed")
+    codes = tables.country_codes(spark, odd_dir)
+    got = stream_pages.stream_landed_pages(spark, glob, codes, root, files_per_trigger=1)
+    pages = page_ops.dedupe_relanded_pages(tables.landed_pages(spark, odd_dir))
+    assert_same_rows(spark_rows(got), spark_rows(registry.union_sources(pages, codes)))
