@@ -17,6 +17,7 @@ from ..schemas import EXTRACTED_TRIALS, LANDED_PAGES
 from ..sources.pages import FETCH_KEY, page_triage
 from ..sources.registry import union_sources
 from ..operators.store import path_exists, write_text_file
+from . import DEFAULT_FILES_PER_TRIGGER
 from .commits import BatchCommitLog
 
 LABELS = StructType(
@@ -34,7 +35,7 @@ WINNERS_TABLE = StructType(
 )
 
 
-def landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+def landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     reader = spark.readStream.schema(LANDED_PAGES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -52,7 +53,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def stream_triage_pages(
-    spark: SparkSession, landing: str, root: str, files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, root: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Label pages as they land; rejects go to the quarantine sink. Returns all labels."""
     log = BatchCommitLog(spark, root)
@@ -75,7 +76,7 @@ def stream_triage_pages(
 
 
 def stream_landed_pages(
-    spark: SparkSession, landing: str, country_codes: DataFrame, root: str, files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, country_codes: DataFrame, root: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Extract trials from pages as they land; one page per fetch; rejects quarantined.
 

@@ -37,8 +37,10 @@ def stream_upsert_trials(
 ) -> DataFrame:
     """Merge runs as their files land; returns the stored table after the last batch.
 
-    Each landed file must hold whole runs. Calling again with the same ``root``
-    resumes from the checkpoint and skips committed batches.
+    Each landed file must hold whole runs. By default a micro-batch takes every file
+    present, so the files of a run that land together stay in one batch; set
+    ``files_per_trigger`` only when every file holds whole runs. Calling again with
+    the same ``root`` resumes from the checkpoint and skips committed batches.
     """
     log = BatchCommitLog(spark, root)
 
