@@ -97,7 +97,9 @@ def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
     """
     # Pages past their source's cap are never kept, so only pages within it reach the
     # chain window: a search with millions of pages still puts at most the cap's
-    # number of rows in one window partition.
+    # number of rows in one window partition. The first-landing window is keyed by
+    # the whole fetch key on purpose: sharing the chain key's partitioning would save
+    # one shuffle of these slim rows but put every page of a hot search in one task.
     landed = first_landing_facts(facts).withColumn("_cap", _max_pages_col(max_pages))
     beyond = landed.where(F.col("page_no") > F.col("_cap")).select(
         "page_id", *CHAIN_KEY, "page_no", F.lit(False).alias("kept")

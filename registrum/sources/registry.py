@@ -49,6 +49,7 @@ class SourceSet:
         return out
 
     def priorities(self, spark) -> DataFrame:
+        """The registered priorities alone, as a (source, priority) table."""
         rows = [(r.name, r.priority) for r in self.registries.values()]
         return spark.createDataFrame(rows, "source string, priority int")
 
