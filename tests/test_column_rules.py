@@ -182,3 +182,16 @@ def test_corrected_phase_rules_match_whole_tokens(spark):
             "not_applicable", "not_applicable", "phase 1 acute", "phase_2"]
     assert one_column(spark, raw, vocab.normalise_phase_corrected) == want
     assert one_column(spark, want, vocab.normalise_phase_corrected) == want
+
+
+def test_lookup_tables_are_read_behind_a_row_bound(spark):
+    from registrum.functions import lookups
+
+    table = spark.range(50).select(F.col("id").cast("string").alias("k"), (F.col("id") % 7).cast("string").alias("v"))
+    forward, backward = lookups.read_two_way(table, "k", "v", max_rows=50)
+    assert len(forward) == 50 and backward["0"] == "0"
+    assert lookups.read_pairs(table, "k", "v", max_rows=50)["49"] == "0"
+    with pytest.raises(ValueError):
+        lookups.read_two_way(table, "k", "v", max_rows=49)
+    with pytest.raises(ValueError):
+        lookups.read_pairs(table, "k", "v", max_rows=10)
