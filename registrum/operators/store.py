@@ -26,10 +26,17 @@ SNAPSHOT_PREFIX = "snapshot="
 
 
 def ts_literal(ts: dt.datetime | str) -> Column:
-    """A UTC timestamp literal; the session runs in UTC."""
-    if isinstance(ts, dt.datetime):
-        ts = ts.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.to_timestamp(F.lit(ts))
+    """A timestamp literal for a UTC instant, whatever the session time zone.
+
+    Naive datetimes (and ISO strings without an offset) are read as UTC; the
+    literal is built from microseconds since the epoch, so no time zone applies.
+    """
+    if isinstance(ts, str):
+        ts = dt.datetime.fromisoformat(ts)
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    micros = (ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def one_row_per_key(stored: DataFrame) -> DataFrame:
