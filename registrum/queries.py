@@ -134,7 +134,8 @@ def country_lookup(spark, folder):
     recs = T.trial_records(spark, folder).select(
         "record_id", F.transform("countries", lambda c: lookups.lookup_or_keep(name_to_code, c)).alias("codes")
     )
-    return recs.select("record_id", "codes", F.transform("codes", lambda c: lookups.lookup_or_keep(code_to_name, c)).alias("names"))
+    names = F.transform("codes", lambda c: lookups.lookup_or_keep(code_to_name, c))
+    return recs.select("record_id", "codes", names.alias("names"))
 
 
 def build_source_urls(spark, folder):
@@ -190,7 +191,8 @@ def context_snippet(spark, folder):
 
 def extract_class_field(spark, folder):
     """The first non-blank text after an 'outcome' class attribute in each page body."""
-    return T.landed_pages(spark, folder).select("page_id", text.extract_class_field(F.col("body"), "outcome").alias("value"))
+    value = text.extract_class_field(F.col("body"), "outcome")
+    return T.landed_pages(spark, folder).select("page_id", value.alias("value"))
 
 
 def extract_registry_id(spark, folder):
@@ -488,14 +490,19 @@ def stream_triage_pages(spark, folder):
 def stream_landed_pages(spark, folder):
     """Trial rows extracted as pages land, one landing per fetch, with rejects quarantined."""
     root = store.new_folder(spark, "stream_landed_pages")
-    return streaming_pages.stream_landed_pages(spark, _landing(folder, "landed_pages"), T.country_codes(spark, folder), root)
+    codes = T.country_codes(spark, folder)
+    return streaming_pages.stream_landed_pages(spark, _landing(folder, "landed_pages"), codes, root)
 
 
 def stream_upsert_trials(spark, folder):
     """The stored table after merging extracted runs as they land, in run order whatever the arrival order."""
     root = store.new_folder(spark, "stream_upsert_trials")
     return streaming_trials.stream_upsert_trials(
-        spark, _landing(folder, "trial_records"), T.stored_trials(spark, folder), T.source_priorities(spark, folder), root
+        spark,
+        _landing(folder, "trial_records"),
+        T.stored_trials(spark, folder),
+        T.source_priorities(spark, folder),
+        root,
     )
 
 
