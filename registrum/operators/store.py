@@ -144,6 +144,8 @@ def upsert_trials(
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` by exact (id, source).
 
+    ``batch`` holds one row per (id, source), as :func:`transform_trials` returns.
+
     Batch-only keys are inserted with created_at = updated_at = run_ts. Matched keys
     take all 11 record columns from the batch, even NULL or '', keep created_at and
     is_deleted, and get updated_at = run_ts. Target-only rows are unchanged. Batch
