@@ -2,9 +2,14 @@
 
 Pages are read from a landing folder (or glob) with the fixed landing schema.
 Triage labels depend on one page alone, so each micro-batch is labelled on its
-own. Extraction keeps one page per fetch (the lowest page_id): a slim log of
-fetch winners is appended per batch, and a later, lower page_id for a fetch
-supersedes the earlier winner when the result is read.
+own. Extraction keeps one page per fetch (the lowest page_id): each batch appends
+its fetch winners to a table partitioned by run, and a later, lower page_id for a
+fetch supersedes the earlier winner when the result is read.
+
+Each call runs with an ``availableNow`` trigger: it works off every file that
+landed since the checkpoint, in bounded micro-batches, and returns. A scheduler
+calls it as often as pages land; the checkpoint and the commit log make each
+call pick up exactly where the last one stopped.
 """
 
 from __future__ import annotations
