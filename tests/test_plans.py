@@ -76,3 +76,13 @@ def test_reads_of_a_published_snapshot_prune_source_partitions(spark, small_dir)
     partition_filters = re.search(r"PartitionFilters: \[(.*?)\]", plan).group(1)
     assert "source" in partition_filters and "EUCTR" in partition_filters
     assert "In(status" in re.search(r"PushedFilters: \[(.*?)\], ReadSchema", plan).group(1)
+
+
+def test_command_line_writes_a_job_result(spark, small_dir, tmp_path):
+    from registrum import cli
+
+    assert "registry_run" in cli.jobs() and "count_trials" in cli.jobs()
+    out = str(tmp_path / "count")
+    cli.main(["count_trials", small_dir, out], spark=spark)
+    written = spark.read.parquet(out).first()["trials"]
+    assert written == Q.count_trials(spark, small_dir).first()["trials"]
