@@ -9,8 +9,10 @@ documents that agree in a whole band are candidates, and full sets decide.
 Within a band's bucket every member is first compared with one leader only. Members
 that end up in one component need no further comparison. For the others the distance
 (1 - similarity) obeys the triangle inequality, so members whose distances to the
-leader differ by more than the allowed one can't be linked; all remaining pairs are
-compared. Thus a bucket of any number of copies costs one comparison a member.
+leader differ by more than the allowed one can't be linked; nor can those whose
+sketches, longer signatures of one bit a value, agree too rarely. All remaining
+pairs are compared, each once. Thus a bucket of any number of copies costs one
+comparison a member.
 Documents with equal sets count as one from the start.
 """
 
@@ -29,7 +31,9 @@ SHINGLE_WORDS = 5
 BANDS = 30
 #: Signature values of a band. A pair at 85 % similarity is missed by all bands once in 40 million times.
 BAND_VALUES = 5
-_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, BANDS * BAND_VALUES // 2), dtype=np.uint64)
+#: Signature values of a sketch, of which one bit each is kept.
+SKETCH_VALUES = 1024
+_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, SKETCH_VALUES // 2), dtype=np.uint64)
 
 
 def shingle_sets(texts: Texts) -> list[np.ndarray]:
@@ -43,28 +47,41 @@ def shingle_sets(texts: Texts) -> list[np.ndarray]:
     return out
 
 
-def min_max_signature(shingles: np.ndarray) -> np.ndarray:
-    """Smallest and largest value of the set under each permutation."""
-    factor, shift = _SEEDS[0][:, None] | np.uint64(1), _SEEDS[1][:, None]
+def min_max_signature(shingles: np.ndarray, values: int) -> np.ndarray:
+    """Smallest and largest value of the set under each of ``values`` / 2 permutations."""
+    factor, shift = (_SEEDS[k][: values // 2, None] for k in (0, 1))
+    factor = factor | np.uint64(1)
     low, high = None, None
     for first in range(0, len(shingles), 4096):
-        values = shingles[None, first : first + 4096] * factor + shift
-        a, b = values.min(axis=1), values.max(axis=1)
+        permuted = shingles[None, first : first + 4096] * factor + shift
+        a, b = permuted.min(axis=1), permuted.max(axis=1)
         low = a if low is None else np.minimum(low, a)
         high = b if high is None else np.maximum(high, b)
     return np.concatenate([low, high])
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
-    bands = np.concatenate([signature.reshape(-1, BANDS), np.arange(BANDS, dtype=np.uint64)[None]])
-    return window_hashes_by_column(bands)
+    """One hash for each band of the signature."""
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for row in signature.reshape(-1, BANDS):
+        keys = mix(keys ^ row)
+    return keys
 
 
-def window_hashes_by_column(values: np.ndarray) -> np.ndarray:
-    total = np.zeros(values.shape[1], np.uint64)
-    for row in values:
-        total = mix(total ^ row)
-    return total
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each value of a long signature, 64 to a number."""
+    values = mix(min_max_signature(shingles, SKETCH_VALUES))
+    return np.packbits((values & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
+def sketches_agree(one: str, other: str, percent: int) -> str:
+    """SQL that is true for all but one in 30 million of the pairs at ``percent`` similarity.
+
+    The bits of two equal values are equal, those of two others half the time.
+    """
+    expected = (1 - percent / 100) / 2
+    most = SKETCH_VALUES * expected + 5.5 * (SKETCH_VALUES * expected * (1 - expected)) ** 0.5
+    return " + ".join(f"bit_count({one}[{k}] ^ {other}[{k}])" for k in range(SKETCH_VALUES // 64)) + f" <= {most:.0f}"
 
 
 def signatures(documents: DataFrame) -> DataFrame:
@@ -79,7 +96,7 @@ def signatures(documents: DataFrame) -> DataFrame:
             sets = shingle_sets(texts)
             keys = [mix(s ^ np.uint64(k)).sum(dtype=np.uint64).tobytes() for s in sets for k in (1, 2)]
             keys = [a + b if len(s) else None for s, a, b in zip(sets, keys[::2], keys[1::2])]
-            bands = [band_keys(min_max_signature(s)).view(np.int64) for s in sets if len(s)]
+            bands = [band_keys(min_max_signature(s, BANDS * BAND_VALUES)).view(np.int64) for s in sets if len(s)]
             filled = np.cumsum([0, *(BANDS * bool(len(s)) for s in sets)]).astype(np.int32)
             flat = np.concatenate(bands) if bands else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -96,16 +113,17 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 
 def full_sets(documents: DataFrame) -> DataFrame:
-    """doc_id and shingles, the hashes of its whole set, of every document."""
+    """doc_id, shingles (the hashes of its whole set) and sketch of every document; each must have a word."""
 
     def run(batches):
         for batch, texts in text_slices(batches):
             sets = shingle_sets(texts)
             bounds = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "shingles"])
+            sketches = pa.array([sketch(x) for x in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, sketches], names=["doc_id", "shingles", "sketch"])
 
-    return map_batches(documents.select("doc_id", "text"), run, "doc_id long, shingles array<long>")
+    return map_batches(documents.select("doc_id", "text"), run, "doc_id long, shingles array<long>, sketch array<long>")
 
 
 def with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -151,9 +169,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     )
     of_leader = owner.select(F.col("id").alias("leader"), F.col("owner").alias("leader_owner"))
     apart = placed.join(of_leader, "leader", "left").where(F.col("owner") != F.coalesce("leader_owner", "leader"))
-    one, other = apart.alias("x"), placed.where("rep != leader").alias("y")
+    detail = classes.join(sets.select(F.col("doc_id").alias("rep"), "sketch"), "rep").select("rep", "bands", "sketch")
+    others = placed.where("rep != leader").join(apart.select("band").distinct(), "band", "left_semi")
     rest = (
-        one.join(other, F.expr(f"x.band = y.band AND x.owner != y.owner AND abs(x.distance - y.distance) <= {far} + 1e-9"))
+        apart.join(detail, "rep").alias("x")
+        .join(
+            others.join(detail, "rep").alias("y"),
+            F.expr(
+                f"x.band = y.band AND x.owner != y.owner AND abs(x.distance - y.distance) <= {far} + 1e-9"
+                f" AND {sketches_agree('x.sketch', 'y.sketch', percent)} AND array_intersect(x.bands, y.bands)[0] = x.band"
+            ),
+        )
         .select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b"))
         .distinct()
     )
