@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registrum.tables import table_path
 
-from . import bpe, language, near_duplicates, packing, quality
+from . import bpe, class_model, embeddings, html, language, licences, near_duplicates, packing, quality, urls
 from .scratch import map_batches, written
 
 
@@ -24,6 +24,36 @@ def id_bucket(doc_id: str, buckets: int):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % buckets
 
 
+#: Hosts and paths that are blocked or allowed by default.
+URL_RULES = """
+SELECT * FROM VALUES
+  ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+AS rules(host, path, verdict)
+"""
+
+
+def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licences that every document, or one of its lines, consists of."""
+    return licences.find_licences(table(spark, folder, "documents"), licences.known_licences(spark))
+
+
+def filter_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, and by which rule."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return urls.filter_urls(pages, spark.sql(URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article's text of every page and its length."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return html.extract_text(pages, html.fit(pages)).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of links and group of every embedding: links join equal labels at a cosine of 0.93 or more."""
+    return embeddings.near_duplicate_vectors(table(spark, folder, "embeddings"), cosine=0.93)
+
+
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document under the base rules and its host's record."""
     documents = table(spark, folder, "documents").select("doc_id", "source", "text")
@@ -54,6 +84,16 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(written(slim, "token-pieces"), order=["doc_id", "piece", "ids_crc32"], size=1024)
 
 
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a class-based model; one fold of seven is held out of the training."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = id_bucket("doc_id", 7) == 2
+    model = class_model.fit(documents.where(~held_out))
+    return class_model.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count, digest of the token ids and digest of the decoded text of every document."""
     ids = bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"))

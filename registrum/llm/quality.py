@@ -135,8 +135,10 @@ def host_records(measured: DataFrame, host: str = "source", measures: str = "mea
     )
 
 
-def judge(measured: DataFrame, hosts: DataFrame, host: str = "source", measures: str = "measures") -> DataFrame:
-    """``measured`` plus the booleans ``base_failed`` and ``kept``.
+def judge(
+    measured: DataFrame, hosts: DataFrame, host: str = "source", measures: str = "measures", failed: str = "base_failed", verdict: str = "kept"
+) -> DataFrame:
+    """``measured`` plus the booleans ``base_failed`` and ``kept``, or as ``failed`` and ``verdict`` name them.
 
     A document goes if it fails a base rule, or if its host is poor and it fails a
     stricter one. Columns of these names are replaced.
@@ -144,6 +146,5 @@ def judge(measured: DataFrame, hosts: DataFrame, host: str = "source", measures:
     m = F.col(measures)
     poor = hosts.where("poor_host").select(F.col("host").alias("_host"))
     marked = measured.join(poor, measured[host] == poor["_host"], "left")
-    failed = base_failure(m)
-    kept = ~failed & (F.col("_host").isNull() | ~strict_failure(m))
-    return marked.withColumns({"base_failed": failed, "kept": kept}).drop("_host")
+    kept = ~base_failure(m) & (F.col("_host").isNull() | ~strict_failure(m))
+    return marked.withColumns({failed: base_failure(m), verdict: kept}).drop("_host")
