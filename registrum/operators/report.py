@@ -29,7 +29,10 @@ def run_summary(curated: DataFrame) -> DataFrame:
         .when(F.col("_gid") == 2, F.col("status"))
         .otherwise(F.lit(""))
     )
-    return grouped.select(dimension.alias("dimension"), value.alias("value"), F.col("trials").cast("bigint"))
+    counted = grouped.select(dimension.alias("dimension"), value.alias("value"), F.col("trials").cast("bigint"))
+    # An empty batch has no groups at all, but still a total of 0.
+    none = curated.sparkSession.range(1).select(F.lit("total").alias("dimension"), F.lit("").alias("value"), F.lit(0).cast("bigint").alias("trials"))
+    return counted.unionByName(none).groupBy("dimension", "value").agg(F.sum("trials").alias("trials"))
 
 
 def cut(col: Column, k: int) -> Column:

@@ -5,15 +5,12 @@ sketches are merged per source and then across sources, so no key is shuffled.
 A theta sketch holds every hash while it has fewer than its nominal entries, so
 small counts are exact; above that its relative error is about 1/sqrt(entries).
 
-Frequent conditions use per-task top-m summaries (exact counts within the task,
-truncated to the m largest), which underestimate any item by at most N/(m+1) in
-total. The resulting candidates, a bounded list, are then counted exactly with a
-broadcast semi-join, so every reported count is exact for the items it lists.
+Frequent conditions come from Spark's frequent-items sketch, which is merged across
+tasks and has a stated error bound.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +19,8 @@ from ..functions.text import blank_if_null, utrim
 
 # 2^12 = 4096 nominal entries: exact below 4096 distinct keys, ~1.6% error above.
 THETA_LG_ENTRIES = 12
-# Counters kept per task for frequent items; bounds the error to N/(m+1).
-SUMMARY_SIZE = 1000
+# Items a sketch follows; its error is below 3.5 / TRACKED_ITEMS of all occurrences.
+TRACKED_ITEMS = 10_000
 
 
 def distinct_trial_keys(records: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
@@ -40,23 +37,6 @@ def distinct_trial_keys(records: DataFrame, lg_entries: int = THETA_LG_ENTRIES)
     )
 
 
-def _top_counts(batches, m: int = SUMMARY_SIZE):
-    """Per task: exact counts of the items it saw, truncated to the m largest."""
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    counts: dict[str, int] = {}
-    for batch in batches:
-        vc = pc.value_counts(batch.column(0))
-        for item, n in zip(vc.field(0).to_pylist(), vc.field(1).to_pylist()):
-            counts[item] = counts.get(item, 0) + n
-    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:m]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([k for k, _ in top], pa.string()), pa.array([v for _, v in top], pa.int64())],
-        names=["condition", "n"],
-    )
-
-
 def condition_occurrences(records: DataFrame) -> DataFrame:
     """Every condition element, trimmed and lower-cased; empty and NULL skipped."""
     return records.select(
@@ -64,28 +44,11 @@ def condition_occurrences(records: DataFrame) -> DataFrame:
     ).where(F.col("condition").isNotNull() & (F.col("condition") != ""))
 
 
-def top_conditions(records: DataFrame, k: int = 20, m: int = SUMMARY_SIZE) -> DataFrame:
-    """Up to ``k`` most frequent conditions with their counts.
+def top_conditions(records: DataFrame, k: int = 20, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """The ``k`` most frequent conditions with their estimated counts.
 
-    Candidates are the m best by summed per-task summaries; only they are counted
-    exactly. Any condition above 1/(m+1) of all occurrences plus the cut-off is
-    among the candidates, so the top k of the candidates is the true top k for
-    every condition that carries a meaningful share.
+    A count is off by less than 3.5 / ``tracked`` of all occurrences, and exact while
+    there are fewer distinct conditions than about ``tracked``.
     """
-    from . import sketches as this_module
-
-    cloudpickle.register_pickle_by_value(this_module)
-    occ = condition_occurrences(records)
-
-    def summarise(batches):
-        return _top_counts(batches, m)
-
-    summaries = occ.mapInArrow(summarise, "condition string, n bigint")
-    candidates = summaries.groupBy("condition").agg(F.sum("n").alias("est")).orderBy(
-        F.col("est").desc(), F.col("condition")
-    ).limit(m)
-    # The candidate list is capped at m rows, so broadcasting it is bounded.
-    exact = occ.join(F.broadcast(candidates.select("condition")), "condition", "left_semi").groupBy(
-        "condition"
-    ).agg(F.count(F.lit(1)).cast("bigint").alias("est_count"))
-    return exact.orderBy(F.col("est_count").desc(), F.col("condition")).limit(k)
+    top = condition_occurrences(records).agg(F.expr(f"approx_top_k(condition, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("condition"), F.col("count").alias("est_count"))

@@ -4,8 +4,8 @@
                  -> extract (HTML parse once, XML natively) -> union
                  -> transform_trials -> upsert at run_ts -> publish snapshot
 
-Bodies are read once and parsed once; the parse output is written to the run's
-folder, which cuts the lineage so a lost executor never re-parses pages, and both
+Pages past the page cap are labelled for the quarantine but never parsed; the others
+are parsed once. The parse output is written to the run's folder, which cuts the lineage so a lost executor never re-parses pages, and both
 the page facts and the extraction read it. Page-level decisions use slim rows.
 The merged table is published as a new snapshot whose ``_SUCCESS`` marker is
 written last; a manifest per run_ts makes a restart return the same table.
@@ -35,7 +35,7 @@ from ..operators.store import (
     write_text_file,
 )
 from ..schemas import EXTRACTED_COLUMNS
-from ..sources.chain import chain_cuts, failed_chains
+from ..sources.chain import chain_cuts, failed_chains, within_cap
 from ..sources.euctr import with_block_ids, block_trials, first_per_id
 from ..sources.isrctn import elements_from_parsed, parsed_exports, trials_from_elements
 from ..sources.pages import FETCH_KEY, triage_label, who_has_next
@@ -44,12 +44,16 @@ from ..sources.who import who_trials_from_grid
 
 
 def _stamp(ts) -> str:
-    return ts.strftime("%Y%m%dT%H%M%S") if isinstance(ts, dt.datetime) else str(ts).replace(" ", "T")
+    """A name for the run time: its UTC microseconds, or the text as given."""
+    if not isinstance(ts, dt.datetime):
+        return str(ts).replace(" ", "T")
+    utc = ts.astimezone(dt.timezone.utc) if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
+    return str((utc - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1))
 
 
-def parse_once(pages: DataFrame, folder: str) -> DataFrame:
-    """Label every page and parse ok HTML pages once; written to ``folder``."""
-    labelled = pages.withColumn("label", triage_label(F.col("source"), F.col("http_status"), F.col("body")))
+def parse_once(pages: DataFrame, folder: str, max_pages=1) -> DataFrame:
+    """Label the pages within the cap and parse the ok HTML ones once; written to ``folder``."""
+    labelled = pages.where(within_cap(max_pages)).withColumn("label", triage_label(F.col("source"), F.col("http_status"), F.col("body")))
     html_ok = F.col("source").isin("EUCTR", "WHO_ICTRP") & (F.col("label") == "ok")
     carry = ("page_id", *FETCH_KEY, "http_status", "fetched_at", "label", "_who_next")
     parsed = parse_result_pages(
@@ -123,7 +127,7 @@ def registry_run(
         n += 1
     work = f"{work}-{n}"
 
-    parsed = parse_once(pages, f"{work}/parsed")
+    parsed = parse_once(pages, f"{work}/parsed", max_pages)
     exports = parse_exports_once(pages, f"{work}/exports")
     facts = facts_from(parsed, exports, pages)
     facts.write.mode("errorifexists").parquet(f"{work}/facts")

@@ -457,7 +457,7 @@ def approx_distinct_trials(spark, folder):
 
 
 def approx_top_conditions(spark, folder):
-    """The 20 most frequent condition keywords, found from per-task summaries and counted exactly."""
+    """The 20 most frequent condition keywords, estimated by a frequent-items sketch."""
     return sketches.top_conditions(T.trial_records(spark, folder), k=20)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import utrim
 from .euctr import with_block_ids, first_per_id
-from .pages import CHAIN_KEY, FETCH_KEY, euctr_has_next, triage_label, who_has_next
+from .pages import CHAIN_KEY, FETCH_KEY, euctr_has_next, first_landings, triage_label, who_has_next
 from .parse import parse_result_pages
 
 DEFAULT_MAX_PAGES = 1
@@ -87,24 +87,25 @@ def _max_pages_col(max_pages) -> Column:
     return F.lit(int(max_pages))
 
 
+def within_cap(max_pages=DEFAULT_MAX_PAGES) -> Column:
+    """Whether a page's number is within its source's cap."""
+    return F.col("page_no") <= _max_pages_col(max_pages)
+
+
 def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
-    """page_id and kept for the first landing of every fetch.
+    """page_id and kept for the first landing of every fetch within the cap.
 
     Page p is kept when p is within the source's cap, pages 1..p all exist, p is
     ok (a WHO 'no_records' page is ok and empty), and every earlier page was ok,
     linked to a next page and was not empty (an empty WHO page 1 does not stop the
     chain). ISRCTN chains stop after page 1.
     """
-    # Pages past their source's cap are never kept, so only pages within it reach the
-    # chain window: a search with millions of pages still puts at most the cap's
-    # number of rows in one window partition. The first-landing window is keyed by
-    # the whole fetch key on purpose: sharing the chain key's partitioning would save
-    # one shuffle of these slim rows but put every page of a hot search in one task.
-    landed = first_landing_facts(facts).withColumn("_cap", _max_pages_col(max_pages))
-    beyond = landed.where(F.col("page_no") > F.col("_cap")).select(
-        "page_id", *CHAIN_KEY, "page_no", F.lit(False).alias("kept")
-    )
-    f = landed.where(F.col("page_no") <= F.col("_cap"))
+    # Only pages within their source's cap reach the chain window: a search with
+    # millions of pages still puts at most the cap's number of rows in one window
+    # partition. The first-landing window is keyed by the whole fetch key on purpose:
+    # sharing the chain key's partitioning would save one shuffle of these slim rows
+    # but put every page of a hot search in one task.
+    f = first_landing_facts(facts.where(within_cap(max_pages)))
     ok = F.col("label").isin("ok", "no_records")
     empty = F.col("n_trials") == 0
     continues = (
@@ -122,11 +123,17 @@ def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
         }
     ).withColumn("_prev_ok", F.coalesce(F.bool_and("_continues").over(before), F.lit(True)))
     kept = (F.col("_seq") == F.col("page_no")) & ok & F.col("_prev_ok")
-    return staged.select("page_id", *CHAIN_KEY, "page_no", kept.alias("kept")).unionByName(beyond)
+    return staged.select("page_id", *CHAIN_KEY, "page_no", kept.alias("kept"))
 
 
 def page_chain(pages: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
-    return chain_cuts(page_facts(pages), max_pages).select("page_id", "kept")
+    """page_id and kept for the first landing of every fetch.
+
+    Pages past the cap are never kept, so their bodies are neither read nor parsed.
+    """
+    within = within_cap(max_pages)
+    beyond = first_landings(pages.where(~within)).select("page_id", F.lit(False).alias("kept"))
+    return chain_cuts(page_facts(pages.where(within)), max_pages).select("page_id", "kept").unionByName(beyond)
 
 
 def failed_chains(facts: DataFrame) -> DataFrame:

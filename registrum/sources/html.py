@@ -71,7 +71,13 @@ class _TreeBuilder(HTMLParser):
         self._add(tag, attrs, False)
 
     def handle_endtag(self, tag):
-        boundary = ("table",) if tag in ("td", "th", "tr", "tbody", "thead", "tfoot") else ()
+        # A stray end tag inside a cell ends neither the cell nor its table.
+        if tag == "table":
+            boundary = ()
+        elif tag in ("td", "th", "tr", "tbody", "thead", "tfoot", "caption"):
+            boundary = ("table",)
+        else:
+            boundary = ("td", "th", "caption", "table")
         self._close_to((tag,), boundary)
 
     def handle_data(self, data):

@@ -56,10 +56,12 @@ def first_landings(pages: DataFrame) -> DataFrame:
 
 
 def xml_root_ok(body: Column) -> Column:
-    """The document's root element is <trials> and nothing but blanks or comments follows it."""
-    head = r"(?s)^[\s\x{FEFF}]*(<\?xml.*?\?>)?\s*(<!--.*?-->\s*)*<trials(\s[^>]*)?/?>"
-    tail = r"(?s)(</trials\s*>|<trials(\s[^>]*)?/>)\s*(<!--.*?-->\s*)*$"
-    return body.rlike(head) & body.rlike(tail)
+    """The document is one <trials> element; around it stand only blanks, comments and instructions."""
+    misc = r"\s*((<!--.*?-->|<\?.*?\?>)\s*)*"
+    head = rf"(?s)^\x{{FEFF}}?{misc}<trials(\s[^>]*)?"
+    empty = body.rlike(rf"{head}/>{misc}$")
+    after = F.get(F.split(body, r"</trials\s*>", 2), F.lit(1))  # what follows the first end of a root
+    return empty | (body.rlike(f"{head}>") & F.coalesce(after.rlike(f"(?s)^{misc}$"), F.lit(False)))
 
 
 def parse_xml_export(body: Column) -> Column:

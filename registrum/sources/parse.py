@@ -66,8 +66,8 @@ def euctr_blocks(root):
 
 
 def grid_rows(els):
-    """Rows of the first GridView1 element with no th and exactly seven td descendants."""
-    grid = next((e for e in els if e.attrs.get("id") == GRID_ID), None)
+    """Rows of the first GridView1 table with no th and exactly seven td descendants."""
+    grid = next((e for e in els if e.tag == "table" and e.attrs.get("id") == GRID_ID), None)
     if grid is None:
         return []
     out = []

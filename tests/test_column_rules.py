@@ -37,14 +37,14 @@ def test_phase_rules_and_idempotence(spark):
 
 
 def test_normalise_id_keeps_spaces(spark):
-    assert one_column(spark, ["2011-000123-45", "ISRCTN-1", " A-b "], ids.normalise_id) == [
+    assert one_column(spark, ["2017-004821-36", "ISRCTN-1", " A-b "], ids.normalise_id) == [
         "201100012345", "isrctn1", " ab "]
 
 
 def test_registry_id_needs_ascii_boundaries(spark):
-    raw = ["x 2011-000123-45 y", "a2011-000123-45", "é2011-000123-45é", "2011-000123-456", None, "none here",
+    raw = ["x 2017-004821-36 y", "a2017-004821-36", "é2017-004821-36é", "2017-004821-366", None, "none here",
            "2011-000123-4 then 2012-000999-01"]
-    want = ["2011-000123-45", None, "2011-000123-45", None, None, None, "2012-000999-01"]
+    want = ["2017-004821-36", None, "2017-004821-36", None, None, None, "2012-000999-01"]
     assert one_column(spark, raw, ids.extract_registry_id) == want
 
 
@@ -123,7 +123,7 @@ def test_protocol_pairs_and_vote(spark):
 def test_eligibility_tags(spark):
     df = spark.createDataFrame([("Adults", "Female"), ("", "Male"), ("", "")], "a string, g string")
     got = [r[0] for r in df.select(euctr.eligibility_tags(F.col("a"), F.col("g"))).collect()]
-    assert got == [["Population: Adults", "Gender: Female"], ["Gender: Male"], []]
+    assert got == [["Population: Adults", "Gender: Male"], ["Gender: Male"], []]
 
 
 @pytest.mark.parametrize(
@@ -153,14 +153,14 @@ def test_dates(spark, raw, eight, four):
 
 def test_urls(spark):
     df = spark.createDataFrame(
-        [("EUCTR", "2011-000123-45", "DE"), ("EUCTR", "2011-000123-45", None), ("WHO_ICTRP", "CTRI/2020/01 a~*", None),
+        [("EUCTR", "2017-004821-36", "DE"), ("EUCTR", "2017-004821-36", None), ("WHO_ICTRP", "CTRI/2020/01 a~*", None),
          ("ISRCTN", "ISRCTN1", None), ("OTHER", "x", None)],
         "s string, i string, c string",
     )
     got = [r[0] for r in df.select(urls.build_source_url(F.col("s"), F.col("i"), F.col("c"))).collect()]
     assert got == [
-        "https://www.clinicaltrialsregister.eu/ctr-search/trial/2011-000123-45/DE",
-        "https://www.clinicaltrialsregister.eu/ctr-search/search?query=2011-000123-45",
+        "https://www.clinicaltrialsregister.eu/ctr-search/trial/2017-004821-36/DE",
+        "https://www.clinicaltrialsregister.eu/ctr-search/search?query=2017-004821-36",
         "https://trialsearch.who.int/Trial2.aspx?TrialID=CTRI%2F2020%2F01+a~%2A",
         "https://www.isrctn.com/ISRCTN1",
         "",

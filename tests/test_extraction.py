@@ -23,20 +23,20 @@ def test_euctr_row_gives_the_expected_trial(spark):
     rows = euctr_src.euctr_trials(_euctr(spark, EUCTR_ROW), codes_frame(spark)).collect()
     assert len(rows) == 1
     r = rows[0].asDict()
-    assert r["id"] == "2011-000123-45" and r["source"] == "EUCTR" and r["pos"] == 0
-    assert r["title"] == "An open phase II study of compound A"
-    assert r["sponsor"] == "Example Labs"
+    assert r["id"] == "2017-004821-36" and r["source"] == "EUCTR" and r["pos"] == 0
+    assert r["title"] == "Phase II comparison of two inhaled doses"
+    assert r["sponsor"] == "Northfield Institute"
     assert (r["status"], r["phase"]) == ("completed", "phase_2")
-    assert (r["start_date"], r["end_date"]) == (dt.date(2012, 3, 15), None)
-    assert r["conditions"] == ["Asthma"]
-    assert r["interventions"] == ["Population: Adults, Elderly", "Gender: Female"]
+    assert (r["start_date"], r["end_date"]) == (dt.date(2018, 11, 2), None)
+    assert r["conditions"] == ["Chronic cough"]
+    assert r["interventions"] == ["Population: Children, Adults", "Gender: Male"]
     assert r["countries"] == ["Germany", "Austria", "XX"]
-    assert r["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/trial/2011-000123-45/DE"
+    assert r["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/trial/2017-004821-36/DE"
     assert r["ingested_at"] == T0 + dt.timedelta(minutes=1)
 
 
 def test_euctr_tiers(spark):
-    tier1 = '<table class="result x"><tr><td>2011-000123-45 Full Title: one</td></tr></table>' \
+    tier1 = '<table class="result x"><tr><td>2017-004821-36 Full Title: one</td></tr></table>' \
             '<table class="result"><tr><td>2012-000123-45 Full Title: two</td></tr></table>'
     tier3 = '<div>Full Title: three <a href="/ctr-search/trial/2013-000123-45/FR">open</a></div>' \
             '<div>no id <a href="/elsewhere/2014-000123-45">x</a></div>'
@@ -53,7 +53,7 @@ def test_euctr_tiers(spark):
     ])
     blocks = {(r["page_id"], r["pos"]): r for r in euctr_src.euctr_record_blocks(pages).collect()}
     assert {k: (v["tier"], v["id"]) for k, v in blocks.items()} == {
-        (1, 0): (1, "2011-000123-45"),
+        (1, 0): (1, "2017-004821-36"),
         (1, 1): (1, "2012-000123-45"),
         (2, 0): (3, "2013-000123-45"),
         (3, 0): (2, "2015-000123-45"),
@@ -78,7 +78,7 @@ def test_euctr_without_protocol_and_with_a_tied_vote(spark):
                                 {"page_id": 2, "source": "EUCTR", "body": tie}])
     rows = {r["page_id"]: r for r in euctr_src.euctr_trials(pages, codes_frame(spark)).collect()}
     assert rows[1]["status"] == "unknown" and rows[1]["countries"] == []
-    assert rows[1]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/search?query=2011-000123-45"
+    assert rows[1]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/search?query=2017-004821-36"
     assert rows[2]["status"] == "completed" and rows[2]["countries"] == ["Germany", "Austria"]
 
 
@@ -173,6 +173,6 @@ def test_euctr_address_for_unknown_and_missing_countries(spark):
                                 {"page_id": 2, "source": "EUCTR", "body": raw_only}])
     rows = {r["page_id"]: r for r in euctr_src.euctr_trials(pages, codes_frame(spark)).collect()}
     assert rows[1]["countries"] == ["XX", "Germany"]
-    assert rows[1]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/search?query=2011-000123-45"
+    assert rows[1]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/search?query=2017-004821-36"
     assert rows[2]["countries"] == []
-    assert rows[2]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/trial/2011-000123-45/FR"
+    assert rows[2]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/trial/2017-004821-36/FR"

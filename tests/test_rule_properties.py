@@ -17,7 +17,7 @@ from registrum.functions import arrays, euctr, ids, text, vocab
 
 PIECES = [" ", "\t", "\n", "\u00a0", "\u3000", "\u2003", "\u0085", "<b>", "</b>", "<", ">", "&amp;", "a", "B", "é",
           "-", "/", "Phase", "phase", " I", "II", "iv", "1", "2", "3", "b", "Not yet", "recruiting", "Completed",
-          "stopped", "n/a", "2011-000123-45", "x2011-000123-45", "EUCTR", "Ünï", ";"]
+          "stopped", "n/a", "2017-004821-36", "x2017-004821-36", "EUCTR", "Ünï", ";"]
 TEXT = st.one_of(st.none(), st.lists(st.sampled_from(PIECES), max_size=8).map("".join))
 TEXTS = st.lists(TEXT, min_size=1, max_size=40)
 
