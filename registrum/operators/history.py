@@ -17,16 +17,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import sql_fragments as _sql
 from ..functions.ids import normalise_id
-from ..schemas import ARRAY_COLUMNS, KEY_COLUMNS, STORED_COLUMNS, VALUE_COLUMNS
+from ..schemas import ARRAY_COLUMNS, KEY_COLUMNS, STORED_COLUMNS, STORED_TRIALS, VALUE_COLUMNS
 from .curate import clean_for_dedupe, first_seen_order, priority_column
 from .store import one_row_per_key
 
 STATE_EXTRA = ["_run_ts", "_run_id", "_inserted"]
 
 
+def read_state(spark, path: str) -> DataFrame:
+    """A written state; stored columns keep their types, so a source such as '007' stays text."""
+    extra = spark.read.parquet(path).select(*STATE_EXTRA).schema
+    return spark.read.schema(StructType([*STORED_TRIALS.fields, *extra.fields])).parquet(path).select(*STORED_COLUMNS, *STATE_EXTRA)
+
+
 def run_timestamps(records: DataFrame, default_ts) -> DataFrame:
     """run_id and run_ts (latest ingested_at of the run, else ``default_ts``)."""
     from .store import ts_literal

@@ -269,12 +269,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    fs, p, _ = _fs(spark, path)
-    out = fs.create(p, True)
+    """Write a small file whole or not at all: readers see the old text or the new one."""
+    temporary = unique_path(f"{path}.writing")
+    fs, source, jvm = _fs(spark, temporary)
+    out = fs.create(source, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(source), fs.makeQualified(target), options)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:

@@ -15,7 +15,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.history import STATE_EXTRA, apply_runs, run_batches, run_timestamps, state_from_stored
+from ..operators.history import apply_runs, read_state, run_batches, run_timestamps, state_from_stored
 from ..operators.store import latest_snapshot, list_snapshots, read_text_file, staged_batch, unique_path, write_text_file
 from ..schemas import STORED_COLUMNS
 
@@ -60,7 +60,7 @@ def backfill_runs(
     applied = set(progress["applied"])
     pending = [run_id for run_id, _ in runs if run_id not in applied]
     if progress["snapshot"]:
-        state = spark.read.parquet(progress["snapshot"]).select(*STORED_COLUMNS, *STATE_EXTRA)
+        state = read_state(spark, progress["snapshot"])
     else:
         state = state_from_stored(stored, stored_unique)
     step = runs_per_step or max(len(pending), 1)
@@ -74,8 +74,8 @@ def backfill_runs(
         path = _write_state(apply_runs(state, batches, broadcast_batch=small), root, n)
         progress = {"applied": progress["applied"] + chunk, "snapshot": path}
         write_text_file(spark, f"{root.rstrip('/')}/{PROGRESS_FILE}", json.dumps(progress))
-        state = spark.read.parquet(path).select(*STORED_COLUMNS, *STATE_EXTRA)
+        state = read_state(spark, path)
     if not pending and not progress["snapshot"]:
         return state.select(*STORED_COLUMNS)
     final = progress["snapshot"] or latest_snapshot(spark, root)
-    return spark.read.parquet(final).select(*STORED_COLUMNS)
+    return read_state(spark, final).select(*STORED_COLUMNS)

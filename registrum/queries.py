@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from . import tables as T
 from .functions import arrays, dates, euctr, ids, lookups, text, urls, vocab
-from .operators import curate, history, links, report, sketches, store, stored
+from .operators import curate, history, links, report, sketches, snapshots, store, stored
 from .plans import backfill, run
 from .streaming import pages as streaming_pages
 from .streaming import trials as streaming_trials
@@ -410,6 +410,22 @@ def run_history(spark, folder):
     )
 
 
+def snapshot_diff(spark, folder):
+    """Rows added, removed or changed between the stored table and the snapshot published after it."""
+    return snapshots.snapshot_diff(T.stored_trials(spark, folder), T.published_trials(spark, folder))
+
+
+def retire_unlisted_trials(spark, folder):
+    """The stored table after soft-deleting trials that their registry no longer lists, published as a snapshot."""
+    kept = snapshots.retire_unlisted_trials(T.stored_trials(spark, folder), T.trial_records(spark, folder), store.DEFAULT_RUN_TS)
+    return store.read_trials_table(spark, store.publish_snapshot(spark, kept, store.new_folder(spark, "retired")))
+
+
+def study_master(spark, folder):
+    """One master record per study over all registries."""
+    return snapshots.study_master(T.stored_trials(spark, folder), T.source_priorities(spark, folder))
+
+
 def write_trials_table(spark, folder):
     """Write stored_trials as a marked snapshot and read the newest marked one back."""
     root = store.new_folder(spark, "trials_table")
@@ -467,9 +483,7 @@ def secondary_id_links(spark, folder):
 
 
 def fuzzy_title_links(spark, folder):
-    """Records of different ids and sources whose titles share a content-word signature, each linked to
-    its group's anchor key.
-    """
+    """Trials of different registries and ids with similar titles."""
     return links.fuzzy_title_links(T.trial_records(spark, folder))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.history import STATE_EXTRA, apply_runs, run_batches, run_timestamps, state_from_stored
+from ..operators.history import apply_runs, read_state, run_batches, run_timestamps, state_from_stored
 from ..operators.store import staged_batch
 from ..plans.backfill import DEFAULT_TS
 from ..schemas import STORED_COLUMNS, TRIAL_RECORDS
@@ -47,7 +47,7 @@ def stream_upsert_trials(
     def state_now() -> DataFrame:
         states = log.paths("state")
         if states:
-            return spark.read.parquet(states[-1]).select(*STORED_COLUMNS, *STATE_EXTRA)
+            return read_state(spark, states[-1])
         return state_from_stored(stored, stored_unique)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -12,6 +12,7 @@ _SCHEMAS = {
     "landed_pages": schemas.LANDED_PAGES,
     "trial_records": schemas.TRIAL_RECORDS,
     "stored_trials": schemas.STORED_TRIALS,
+    "published_trials": schemas.STORED_TRIALS,
     "country_codes": schemas.COUNTRY_CODES,
     "source_priorities": schemas.SOURCE_PRIORITIES,
 }
@@ -38,6 +39,10 @@ def stored_trials(spark, folder):
     return read_table(spark, folder, "stored_trials")
 
 
+def published_trials(spark, folder):
+    return read_table(spark, folder, "published_trials")
+
+
 def country_codes(spark, folder):
     return read_table(spark, folder, "country_codes")
 

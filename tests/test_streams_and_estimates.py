@@ -120,25 +120,21 @@ def test_top_conditions_meet_the_bounds(spark, data_dir):
         assert all(exact[c] >= 0.005 * total for c in got)
 
 
-def test_title_links_against_brute_force(spark, small_dir):
-    records = tables.trial_records(spark, small_dir)
-    got = links.fuzzy_title_links(records)
-    keyed = records.select(
-        normalise_id(utrim(F.coalesce(F.col("id"), F.lit("")))).alias("k"),
-        utrim(F.coalesce(F.col("source"), F.lit(""))).alias("s"),
-        links.title_signature(F.col("title")).alias("t"),
-    ).collect()
-    groups = defaultdict(Counter)
-    for r in keyed:
-        if r["k"] and len(r["t"].split(" ")) >= links.MIN_TITLE_TOKENS:
-            groups[r["t"]][(r["k"], r["s"])] += 1
-    want = []
-    for t, members in groups.items():
-        keys = {k for k, _ in members}
-        sources = {s for _, s in members}
-        if len(keys) > 1 and len(sources) > 1:
-            want += [(t, min(keys), k, s, n) for (k, s), n in members.items()]
-    assert_same_rows(spark_rows(got), want)
+def test_similar_titles_link_across_registries(spark):
+    titles = [
+        ("A1", "EUCTR", "Inhaled budesonide for severe asthma in children"),
+        ("B1", "ISRCTN", "Inhaled budesonide for severe asthma in young children"),
+        ("C1", "ISRCTN", "Budesonide for asthma"),
+        ("D1", "EUCTR", "Budesonide for asthma"),
+        ("E1", "EUCTR", "Budesonide for asthma"),
+        ("F1", "ISRCTN", "Exercise after stroke in older adults"),
+        ("G1", "EUCTR", "Title unavailable"), ("H1", "ISRCTN", "Title unavailable"), ("I1", "EUCTR", None),
+        ("a-1", "ISRCTN", "Inhaled budesonide for severe asthma in children"),
+    ]
+    got = links.fuzzy_title_links(spark.createDataFrame(titles, "id string, source string, title string")).collect()
+    pairs = {frozenset((r["dedupe_key"], r["other_key"])) for r in got}
+    assert pairs == {frozenset(p) for p in (("a1", "b1"), ("c1", "d1"), ("c1", "e1"))}
+    assert all(r["source"] != r["other_source"] and r["similarity"] >= 0.7 for r in got)
 
 
 def test_custom_source_registers_a_registry(spark):
