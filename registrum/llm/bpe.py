@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from .words import WHITE, Texts, hash_ranges, text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Fragments a worker remembers; beyond that it starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 #: Longer fragments are rarely met again.
 LONGEST_REMEMBERED = 64
 
@@ -56,9 +57,6 @@ class Codec:
     """Encodes and decodes texts with one vocabulary file."""
 
     def __init__(self, spec: str):
-        import tiktoken
-        from tokenizers import Tokenizer
-
         parsed = json.loads(spec)
         if parsed["pre_tokenizer"].get("type") != "ByteLevel" or parsed["pre_tokenizer"].get("add_prefix_space"):
             raise ValueError("the vocabulary must be byte-level BPE without a prefix space")
@@ -66,10 +64,7 @@ class Codec:
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         ranks = {bytes(alphabet[c] for c in t): i for t, i in parsed["model"]["vocab"].items() if t not in special}
         self.special = [s.encode() for s in special]
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.merges = tiktoken.Encoding("fragments", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.spec, self.special_ids = spec, set(special.values())
         self.bytes_of = [b""] * (1 + max([*ranks.values(), *special.values()]))
         for token, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
             self.bytes_of[i] = token
@@ -77,6 +72,24 @@ class Codec:
         self.cuts = certain_cuts(self.bytes_of)
         self._forget()
 
+    @cached_property
+    def merges(self):
+        """Encodes fragments; tasks that only decode never load it."""
+        import tiktoken
+
+        ranks = {t: i for i, t in enumerate(self.bytes_of) if t and i not in self.special_ids}
+        return tiktoken.Encoding("fragments", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def tokenizer(self):
+        """Encodes the rare texts that spell out a special token."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.spec)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _forget(self) -> None:
         """Known fragments: sorted hashes, and where in ``ids`` each one's ids stand."""
         self.known = np.zeros(0, np.uint64)
