@@ -102,7 +102,7 @@ def strict_failure(m: Column) -> Column:
         (5 * m["n_repeat_words"] > m["n_words"])
         | (10 * m["n_symbols"] > m["n_words"])
         | (20 * m["n_dup_lines"] > m["n_words"])
-        | ~(m["word_chars"] / m["n_words"]).between(3, 12)
+        | ~m["word_chars"].between(3 * m["n_words"], 12 * m["n_words"])
     )
 
 
@@ -121,8 +121,9 @@ def host_records(measured: DataFrame, host: str = "source", measures: str = "mea
     )
     mean = (F.col("x") + 0.5) / (F.col("n") + 1)
     chance = mean * (1 - mean)
-    between = (F.col("xx") - F.col("x") * F.col("x") / F.col("n") - (F.col("k") - 1) * chance) / (F.col("n") - F.col("nn") / F.col("n"))
-    weight = F.when((F.col("k") > 1) & (between > 0), F.least(F.greatest(chance / between - 1, F.lit(2.0)), F.lit(1000.0))).otherwise(1000.0)
+    spread = F.col("xx") - F.col("x") * F.col("x") / F.col("n") - (F.col("k") - 1) * chance
+    between = F.try_divide(spread, F.col("n") - F.col("nn") / F.col("n"))  # NULL for a single host
+    weight = F.when((F.col("k") > 1) & (between > 0), F.least(F.greatest(F.try_divide(chance, between) - 1, F.lit(2.0)), F.lit(1000.0))).otherwise(1000.0)
     prior = sums.select(mean.alias("prior_mean"), weight.alias("prior_weight"))
 
     total = n + F.col("prior_weight")

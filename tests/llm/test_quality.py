@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
 from texts import documents, odd_texts, random_texts
 
 from registrum.llm import quality
@@ -42,6 +43,14 @@ def test_a_poor_host_is_held_to_stricter_rules(spark):
     assert [kept[1390 + i] for i in range(6)] == [True, False, True, True, False, True]
 
 
+def test_odd_texts_of_one_and_of_several_hosts(spark):
+    several = documents(spark, odd_texts() + random_texts(5))
+    for docs in (several, several.withColumn("source", F.lit("only")), several.withColumn("source", F.lit(None).cast("string"))):
+        df = quality.text_measures(docs)
+        rows = quality.judge(df, quality.host_records(df)).collect()
+        assert len(rows) == several.count() and not any(r.kept for r in rows if r.base_failed)
+
+
 def test_empty_tables(spark):
     df = quality.text_measures(documents(spark, []))
     assert quality.judge(df, quality.host_records(df)).count() == 0
