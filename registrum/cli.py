@@ -4,7 +4,8 @@
 
 The session comes from spark-submit (cluster, shared ``spark.checkpoint.dir``,
 time zone). The job's result is written as Parquet to the output path, which must
-not exist yet; without an output path the first rows are shown instead.
+not exist yet; without an output path the first rows are shown instead. A job that
+keeps its progress resumes when ``--progress`` names the folder of the stopped attempt.
 """
 
 from __future__ import annotations
@@ -32,9 +33,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     parser.add_argument("job", choices=sorted(known), help="job name")
     parser.add_argument("folder", help="folder holding the input Parquet tables")
     parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
+    parser.add_argument("--progress", help="folder where a run, a replay or a stream keeps its progress; name it again to resume")
     args = parser.parse_args(argv)
+    resumable = "root" in inspect.signature(known[args.job]).parameters
+    if args.progress and not resumable:
+        parser.error(f"{args.job} keeps no progress")
     session = spark or SparkSession.builder.appName(f"registrum {args.job}").getOrCreate()
-    result = known[args.job](session, args.folder)
+    result = known[args.job](session, args.folder, **({"root": args.progress} if args.progress else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -23,7 +23,7 @@ from .. import sql_fragments as _sql
 from ..functions.ids import normalise_id
 from ..schemas import ARRAY_COLUMNS, KEY_COLUMNS, STORED_COLUMNS, STORED_TRIALS, VALUE_COLUMNS
 from .curate import clean_for_dedupe, first_seen_order, priority_column
-from .store import one_row_per_key
+from .store import one_row_per_key, read_by_source
 
 STATE_EXTRA = ["_run_ts", "_run_id", "_inserted"]
 
@@ -31,7 +31,7 @@ STATE_EXTRA = ["_run_ts", "_run_id", "_inserted"]
 def read_state(spark, path: str) -> DataFrame:
     """A written state; stored columns keep their types, so a source such as '007' stays text."""
     extra = spark.read.parquet(path).select(*STATE_EXTRA).schema
-    return spark.read.schema(StructType([*STORED_TRIALS.fields, *extra.fields])).parquet(path).select(*STORED_COLUMNS, *STATE_EXTRA)
+    return read_by_source(spark, path, StructType([*STORED_TRIALS.fields, *extra.fields]))
 
 
 def run_timestamps(records: DataFrame, default_ts) -> DataFrame:
@@ -53,7 +53,8 @@ def run_batches(records: DataFrame, priorities: DataFrame, run_ts: DataFrame) ->
         F.col("_priority").asc(), *first_seen_order(("ingested_at", "page_no", "pos", "record_id"))
     )
     best = prepared.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return best.join(run_ts, "run_id").select(*STORED_COLUMNS[:13], "run_id", "run_ts")
+    # One row for each run, so the records, which may all belong to one run, aren't shuffled on it.
+    return best.join(F.broadcast(run_ts), "run_id").select(*STORED_COLUMNS[:13], "run_id", "run_ts")
 
 
 def state_from_stored(stored: DataFrame, stored_unique: bool = False) -> DataFrame:
@@ -67,13 +68,13 @@ def state_from_stored(stored: DataFrame, stored_unique: bool = False) -> DataFra
     )
 
 
-def apply_runs(state: DataFrame, batches: DataFrame, broadcast_batch: bool = False) -> DataFrame:
+def apply_runs(state: DataFrame, batches: DataFrame) -> DataFrame:
     """Fold ``batches`` (rows of many runs, with run_id and run_ts) into ``state``.
 
     Per key, the batch side is reduced first (latest run's values, earliest run_ts)
-    with a map-side partial aggregate. It is then merged by one full outer join,
-    or, when ``broadcast_batch`` says the runs are small, by matching every state
-    row against the broadcast batch in its own task, so the state is not shuffled.
+    with a map-side partial aggregate. It then meets the state on the key: every state
+    row with its reduced row, plus the keys that the state lacks. Spark picks the joins
+    from the sizes it finds.
     """
     order = F.struct(F.col("run_ts"), F.col("run_id"))
     values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
@@ -87,20 +88,8 @@ def apply_runs(state: DataFrame, batches: DataFrame, broadcast_batch: bool = Fal
         F.col("id").alias("b_id"), F.col("source").alias("b_source"), "_v", "_last", "_first_ts", F.lit(True).alias("_in_b")
     )
     on = (F.col("s_id") == F.col("b_id")) & (F.col("s_source") == F.col("b_source"))
-    if not broadcast_batch:
-        m = s.join(b, on, "full_outer")
-    else:
-        keys = b.select("b_id", "b_source")
-        matched = state.select(F.col("id").alias("m_id"), F.col("source").alias("m_source")).join(
-            F.broadcast(keys), (F.col("m_id") == F.col("b_id")) & (F.col("m_source") == F.col("b_source")), "left_semi"
-        )
-        inserts = b.join(
-            F.broadcast(matched), (F.col("b_id") == F.col("m_id")) & (F.col("b_source") == F.col("m_source")), "left_anti"
-        )
-        empty_state = [F.lit(None).cast(f.dataType).alias(f.name) for f in s.schema.fields if f.name != "_in_s"]
-        m = s.join(F.broadcast(b), on, "left").unionByName(
-            inserts.select(*empty_state, F.lit(None).cast("boolean").alias("_in_s"), *b.columns)
-        )
+    inserts = b.join(s.select("s_id", "s_source"), on, "left_anti")
+    m = s.join(b, on, "left").unionByName(inserts, allowMissingColumns=True)
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
     in_b = F.coalesce(F.col("_in_b"), F.lit(False))
     s_order = F.struct(F.col("s__run_ts").alias("run_ts"), F.col("s__run_id").alias("run_id"))
@@ -155,6 +144,26 @@ def run_history(records: DataFrame, stored: DataFrame, priorities: DataFrame, de
         F.count_if(~inserted).alias("updated"),
     )
 
+
+def status_history(records: DataFrame, stored: DataFrame, priorities: DataFrame, default_ts) -> DataFrame:
+    """The status of each (id, source) in every run that holds it, and the status before that run.
+
+    The status before a run is that of the key's last earlier run, else the stored one,
+    else NULL. Returns id, source, run_id, run_ts, status and previous_status.
+    """
+    batches = run_batches(records, priorities, run_timestamps(records, default_ts))
+    runs = Window.partitionBy(*KEY_COLUMNS).orderBy("run_ts", "run_id")
+    steps = batches.select(
+        *KEY_COLUMNS, "run_id", "run_ts", "status",
+        F.lag("status").over(runs).alias("_earlier"), (F.row_number().over(runs) == 1).alias("_first"),
+    )
+    before = one_row_per_key(stored).select(*KEY_COLUMNS, F.col("status").alias("_stored"))
+    return steps.join(before, KEY_COLUMNS, "left").select(
+        *KEY_COLUMNS, "run_id", "run_ts", "status",
+        F.when(F.col("_first"), F.col("_stored")).otherwise(F.col("_earlier")).alias("previous_status"),
+    )
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 
@@ -190,3 +199,13 @@ RUN_HISTORY_SQL = (
     "SELECT run_id, run_ts, count(*) AS trials, count(*) FILTER (WHERE inserted) AS inserted, "
     "count(*) FILTER (WHERE NOT inserted) AS updated FROM r GROUP BY run_id, run_ts"
 )
+
+STATUS_HISTORY_SQL = (
+    "WITH runs AS (SELECT run_id, coalesce(max(ingested_at), TIMESTAMPTZ '2026-01-01 00:00:00+00') AS run_ts "
+    "FROM run_records GROUP BY run_id), "
+    f"b AS (SELECT c.*, runs.run_ts FROM ({_sql.curated_batch(partition='run_id').replace('trial_records', 'run_records')}) c JOIN runs USING (run_id)), "
+    "s AS (SELECT DISTINCT ON (id, source) id, source, status FROM stored_trials) "
+    "SELECT b.id, b.source, b.run_id, b.run_ts, b.status, CASE WHEN row_number() OVER w = 1 THEN s.status "
+    "ELSE lag(b.status) OVER w END AS previous_status FROM b LEFT JOIN s ON s.id = b.id AND s.source = b.source "
+    "WINDOW w AS (PARTITION BY b.id, b.source ORDER BY b.run_ts, b.run_id)"
+)

@@ -15,6 +15,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import sql_fragments as _sql
 from ..functions.arrays import empty_if_null
@@ -23,6 +24,7 @@ from ..schemas import ARRAY_COLUMNS, KEY_COLUMNS, STORED_COLUMNS, STORED_TRIALS,
 DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, 0, 0, 0)
 SUCCESS_MARKER = "_SUCCESS"
 SNAPSHOT_PREFIX = "snapshot="
+SOURCE_FOLDER_PREFIX = "of-"
 
 
 def ts_literal(ts: dt.datetime | str) -> Column:
@@ -49,35 +51,21 @@ def one_row_per_key(stored: DataFrame) -> DataFrame:
     return stored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def _merge_frame(
-    target: DataFrame, batch: DataFrame, broadcast_batch: bool = False, target_unique: bool = False
-) -> DataFrame:
+def _merge_frame(target: DataFrame, batch: DataFrame, target_unique: bool = False) -> DataFrame:
     """Target and batch rows side by side on the exact key (id, source).
 
-    With ``broadcast_batch`` the batch must be small (see :func:`fits_broadcast`):
-    every target row is matched against the broadcast batch inside its own task,
-    and batch keys the target lacks are found by an anti-join of two small sides,
-    so the target is scanned but never shuffled. Otherwise one full outer join
-    shuffles both sides on the key. ``target_unique`` skips dropping copies of a
-    target key, for targets known to hold one row per key (published snapshots).
+    Every target row with its batch row, if any, plus the batch rows whose key the
+    target lacks. Neither join carries a hint: Spark broadcasts a batch that turns out
+    small, so the stored rows stay where they are, and shuffles both sides otherwise.
+    ``target_unique`` skips dropping copies of a target key, for targets known to hold
+    one row per key (published snapshots).
     """
     base = target if target_unique else one_row_per_key(target)
     t = base.select(*[F.col(c).alias("t_" + c) for c in STORED_COLUMNS], F.lit(True).alias("_in_target"))
     b = batch.select(*[F.col(c).alias("b_" + c) for c in KEY_COLUMNS + VALUE_COLUMNS], F.lit(True).alias("_in_batch"))
     on = (F.col("t_id") == F.col("b_id")) & (F.col("t_source") == F.col("b_source"))
-    if not broadcast_batch:
-        joined = t.join(b, on, "full_outer")
-    else:
-        kept = t.join(F.broadcast(b), on, "left")
-        keys = b.select("b_id", "b_source")
-        matched = base.select(F.col("id").alias("m_id"), F.col("source").alias("m_source")).join(
-            F.broadcast(keys), (F.col("m_id") == F.col("b_id")) & (F.col("m_source") == F.col("b_source")), "left_semi"
-        )
-        inserts = b.join(
-            F.broadcast(matched), (F.col("b_id") == F.col("m_id")) & (F.col("b_source") == F.col("m_source")), "left_anti"
-        )
-        empty_target = [F.lit(None).cast(f.dataType).alias("t_" + f.name) for f in STORED_TRIALS.fields]
-        joined = kept.unionByName(inserts.select(*empty_target, F.lit(None).cast("boolean").alias("_in_target"), *b.columns))
+    inserts = b.join(t.select("t_id", "t_source"), on, "left_anti")
+    joined = t.join(b, on, "left").unionByName(inserts, allowMissingColumns=True)
     return joined.withColumns(
         {
             "_in_target": F.coalesce(F.col("_in_target"), F.lit(False)),
@@ -86,42 +74,19 @@ def _merge_frame(
     )
 
 
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def written_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes of the files under ``path``."""
-    fs, p, _ = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
-def fits_broadcast(spark: SparkSession, path: str, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """Whether a written batch is small enough to broadcast: its files, measured on
-    storage, are within ``max_bytes`` (compressed Parquet; a few times that in memory)."""
-    return written_bytes(spark, path) <= max_bytes
-
-
-def staged_batch(
-    spark: SparkSession, batch: DataFrame, folder: str, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> tuple[DataFrame, bool]:
-    """Write a curated batch to ``folder``, read it back, and say whether it may be broadcast.
-
-    Writing cuts the lineage, so a lost executor never recomputes the curation,
-    and gives the batch a measured size: the bound the broadcast decision rests on.
-    """
+def written_batch(spark: SparkSession, batch: DataFrame, folder: str) -> DataFrame:
+    """Write a curated batch to ``folder`` and read it back, so a merge never recomputes it."""
     batch.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder), fits_broadcast(spark, folder, max_bytes)
+    return spark.read.schema(batch.schema).parquet(folder)
 
 
-def audit_columns(
-    target: DataFrame, batch: DataFrame, run_ts=DEFAULT_RUN_TS, broadcast_batch: bool = False, target_unique: bool = False
-) -> DataFrame:
+def audit_columns(target: DataFrame, batch: DataFrame, run_ts=DEFAULT_RUN_TS, target_unique: bool = False) -> DataFrame:
     """Audit stamps and the action per (id, source) of target or batch.
 
     insert: run_ts, run_ts, false. update: stored created_at, run_ts, stored
     is_deleted (whether or not a value changed). keep: the stored three values.
     """
-    m = _merge_frame(target, batch, broadcast_batch, target_unique)
+    m = _merge_frame(target, batch, target_unique)
     ts = ts_literal(run_ts)
     inb, intg = F.col("_in_batch"), F.col("_in_target")
     return m.select(
@@ -139,9 +104,7 @@ def audit_columns(
     )
 
 
-def upsert_trials(
-    target: DataFrame, batch: DataFrame, run_ts=DEFAULT_RUN_TS, broadcast_batch: bool = False, target_unique: bool = False
-) -> DataFrame:
+def upsert_trials(target: DataFrame, batch: DataFrame, run_ts=DEFAULT_RUN_TS, target_unique: bool = False) -> DataFrame:
     """Merge ``batch`` into ``target`` by exact (id, source).
 
     ``batch`` holds one row per (id, source), as :func:`transform_trials` returns.
@@ -149,9 +112,9 @@ def upsert_trials(
     Batch-only keys are inserted with created_at = updated_at = run_ts. Matched keys
     take all 11 record columns from the batch, even NULL or '', keep created_at and
     is_deleted, and get updated_at = run_ts. Target-only rows are unchanged. Batch
-    NULL arrays are written as []. See :func:`_merge_frame` for the two join plans.
+    NULL arrays are written as []. See :func:`_merge_frame` for the joins.
     """
-    m = _merge_frame(target, batch, broadcast_batch, target_unique)
+    m = _merge_frame(target, batch, target_unique)
     ts = ts_literal(run_ts)
     inb, intg = F.col("_in_batch"), F.col("_in_target")
     cols = [
@@ -331,22 +294,33 @@ def with_empty_lists(df: DataFrame) -> DataFrame:
 def write_trials_table(df: DataFrame, path: str) -> None:
     """Write a stored-trials frame laid out for its indexed filters.
 
-    Partitioned by source (partition pruning for source filters) and sorted within
-    files by status, phase and start date, so Parquet min/max statistics let scans
-    skip row groups for the other indexed filters. Values are written as given.
+    One folder for each source, and files sorted by status, phase and start date, so
+    Parquet min/max statistics let scans skip files and row groups for the indexed
+    filters. Values are written as given.
     """
-    out = df.select(*STORED_COLUMNS)
-    (
-        out.sortWithinPartitions("source", "status", "phase", "start_date", "id")
-        .write.mode("errorifexists")
-        .partitionBy("source")
-        .parquet(path)
-    )
+    out = df.select(*STORED_COLUMNS).sortWithinPartitions("source", "status", "phase", "start_date", "id")
+    write_by_source(out, path)
+
+
+def write_by_source(df: DataFrame, path: str) -> None:
+    """Write ``df`` with one folder for each source, named ``source=of-<source>``.
+
+    Without the prefix, '' would read back as NULL. :func:`read_by_source` takes it off.
+    """
+    folders = df.withColumn("source", F.concat(F.lit(SOURCE_FOLDER_PREFIX), F.col("source")))
+    folders.write.mode("errorifexists").partitionBy("source").parquet(path)
+
+
+def read_by_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_by_source` wrote; filters on the source skip whole folders."""
+    table = spark.read.schema(schema).parquet(path)
+    source = F.substring(F.col("source"), len(SOURCE_FOLDER_PREFIX) + 1, 2**31 - 1)
+    return table.withColumn("source", source).select(*schema.names)
 
 
 def read_trials_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a written table back with the fixed 16-column schema."""
-    return spark.read.schema(STORED_TRIALS).parquet(path).select(*STORED_COLUMNS)
+    return read_by_source(spark, path, STORED_TRIALS)
 
 
 def publish_snapshot(spark: SparkSession, df: DataFrame, root: str) -> str:

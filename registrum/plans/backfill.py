@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.history import apply_runs, read_state, run_batches, run_timestamps, state_from_stored
-from ..operators.store import latest_snapshot, list_snapshots, read_text_file, staged_batch, unique_path, write_text_file
+from ..operators.store import latest_snapshot, list_snapshots, read_text_file, unique_path, write_by_source, write_text_file, written_batch
 from ..schemas import STORED_COLUMNS
 
 DEFAULT_TS = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -25,7 +25,7 @@ PROGRESS_FILE = "progress.json"
 
 def _write_state(state: DataFrame, root: str, n: int) -> str:
     path = f"{root.rstrip('/')}/snapshot={n:08d}"
-    state.sortWithinPartitions("source", "id").write.mode("errorifexists").partitionBy("source").parquet(path)
+    write_by_source(state.sortWithinPartitions("source", "id"), path)
     return path
 
 
@@ -43,17 +43,18 @@ def backfill_runs(
     default_ts=DEFAULT_TS,
     runs_per_step: int | None = None,
     stored_unique: bool = True,
+    run_ts: DataFrame | None = None,
 ) -> DataFrame:
     """Apply every run of ``records`` to ``stored``; return the final 16-column table.
 
     ``root`` is the folder for this backfill's snapshots and progress log; calling
     again with the same root resumes. ``runs_per_step`` bounds how many runs one
     published step holds (None: all pending runs in one step). Each step's curated
-    runs are written first; when their files are small they are broadcast and the
-    state is merged without a shuffle. ``stored_unique`` says ``stored`` holds one
-    row per (id, source).
+    runs are written before they are merged. ``stored_unique`` says ``stored`` holds one
+    row per (id, source). ``run_ts`` gives run_id and run_ts of every run, where they
+    aren't to be taken from the records.
     """
-    run_ts = run_timestamps(records, default_ts)
+    run_ts = run_timestamps(records, default_ts) if run_ts is None else run_ts
     # One row per run: the run list is metadata, small next to the records.
     runs = [(r["run_id"], r["run_ts"]) for r in run_ts.orderBy("run_ts", "run_id").collect()]
     progress = read_progress(spark, root)
@@ -68,10 +69,10 @@ def backfill_runs(
         chunk = pending[i : i + step]
         existing = list_snapshots(spark, root)
         n = (existing[-1][0] + 1) if existing else 1
-        batches, small = staged_batch(
+        batches = written_batch(
             spark, run_batches(records.where(F.col("run_id").isin(chunk)), priorities, run_ts), unique_path(f"{root.rstrip('/')}/runs-{n:08d}")
         )
-        path = _write_state(apply_runs(state, batches, broadcast_batch=small), root, n)
+        path = _write_state(apply_runs(state, batches), root, n)
         progress = {"applied": progress["applied"] + chunk, "snapshot": path}
         write_text_file(spark, f"{root.rstrip('/')}/{PROGRESS_FILE}", json.dumps(progress))
         state = read_state(spark, path)

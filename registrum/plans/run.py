@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,7 @@ from ..functions.text import utrim
 from ..operators.curate import stage_counts, transform_trials
 from ..operators.report import run_summary
 from ..operators.store import (
-    DEFAULT_BROADCAST_BYTES,
     DEFAULT_RUN_TS,
-    staged_batch,
     latest_snapshot,
     path_exists,
     publish_snapshot,
@@ -33,13 +32,15 @@ from ..operators.store import (
     read_trials_table,
     upsert_trials,
     write_text_file,
+    written_batch,
 )
 from ..schemas import EXTRACTED_COLUMNS
-from ..sources.chain import chain_cuts, failed_chains, within_cap
+from ..sources.chain import chain_cuts, failed_chains, first_landing_facts, html_ok, labelled, page_facts_from_parsed, within_cap
 from ..sources.euctr import with_block_ids, block_trials, first_per_id
 from ..sources.isrctn import elements_from_parsed, parsed_exports, trials_from_elements
-from ..sources.pages import FETCH_KEY, triage_label, who_has_next
+from ..sources.pages import CHAIN_KEY, FETCH_KEY, who_has_next
 from ..sources.parse import parse_result_pages
+from ..sources.registry import SourceSet, default_sources
 from ..sources.who import who_trials_from_grid
 
 
@@ -51,34 +52,40 @@ def _stamp(ts) -> str:
     return str((utc - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1))
 
 
-def parse_once(pages: DataFrame, folder: str, max_pages=1) -> DataFrame:
-    """Label the pages within the cap and parse the ok HTML ones once; written to ``folder``."""
-    labelled = pages.where(within_cap(max_pages)).withColumn("label", triage_label(F.col("source"), F.col("http_status"), F.col("body")))
-    html_ok = F.col("source").isin("EUCTR", "WHO_ICTRP") & (F.col("label") == "ok")
-    carry = ("page_id", *FETCH_KEY, "http_status", "fetched_at", "label", "_who_next")
-    parsed = parse_result_pages(
-        labelled.where(html_ok).withColumn("_who_next", who_has_next(F.col("body"), F.col("page_no"))),
-        carry=carry,
-    )
-    parsed.write.mode("errorifexists").parquet(folder)
-    return pages.sparkSession.read.parquet(folder)
-
+@dataclass(frozen=True)
+class ExtractedPages:
+    """What a run found in its pages: slim facts of each page, the parsed HTML pages, and the trials."""
 
-def parse_exports_once(pages: DataFrame, folder: str) -> DataFrame:
-    """Label and parse every ISRCTN export once; written to ``folder``."""
-    carry = ("page_id", *FETCH_KEY, "http_status", "fetched_at")
-    parsed_exports(pages, carry=carry).write.mode("errorifexists").parquet(folder)
-    return pages.sparkSession.read.parquet(folder)
+    facts: DataFrame
+    parsed: DataFrame
+    trials: DataFrame
 
 
-def facts_from(parsed: DataFrame, exports: DataFrame, pages: DataFrame) -> DataFrame:
-    """One slim row per page: parsed HTML pages, parsed exports, and the rest.
+def extract_pages(
+    pages: DataFrame, country_codes: DataFrame, sources: SourceSet, folder: str, max_pages=1
+) -> ExtractedPages:
+    """Label all pages, parse those within the cap once, and extract their trials.
 
-    The rest (rejected EUCTR and WHO pages) is labelled from the landed table
-    without any parse.
+    The parsed pages, the parsed exports and the facts are written under ``folder``, so a
+    lost executor never parses a page again.
     """
-    from ..sources.chain import page_facts_from_parsed
+    spark, rules = pages.sparkSession, sources.page_rules()
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
+    ok_html = labelled(pages.where(within_cap(max_pages)), rules).where(html_ok(rules))
+    carry = ("page_id", *FETCH_KEY, "http_status", "fetched_at")
+    parsed = stored(
+        parse_result_pages(
+            ok_html.withColumn("_who_next", who_has_next(F.col("body"), F.col("page_no"))),
+            carry=(*carry, "label", "_who_next"),
+            rules=rules,
+        ),
+        "parsed",
+    )
+    exports = stored(parsed_exports(pages, carry=carry, rules=rules), "exports")
     export_facts = exports.select(
         "page_id",
         *FETCH_KEY,
@@ -87,8 +94,61 @@ def facts_from(parsed: DataFrame, exports: DataFrame, pages: DataFrame) -> DataF
         F.lit(False).alias("has_next"),
         F.coalesce(F.size(F.col("trials")), F.lit(0)).alias("n_trials"),
     )
-    html = pages.where(F.col("source") != "ISRCTN")
-    return page_facts_from_parsed(parsed, html).unionByName(export_facts)
+    facts = stored(
+        page_facts_from_parsed(parsed, pages.where(rules != "ISRCTN"), rules).unionByName(export_facts), "facts"
+    )
+
+    blocks = parsed.where(rules == "EUCTR").select(
+        "page_id", "source", "fetched_at", F.inline(first_per_id(with_block_ids(F.col("blocks"))))
+    )
+    trials = (
+        block_trials(blocks, country_codes)
+        .unionByName(who_trials_from_grid(parsed.where(rules == "WHO_ICTRP")))
+        .unionByName(trials_from_elements(elements_from_parsed(exports), sources.trial_url))
+    )
+    for registry in sources.with_own_extractor():
+        trials = trials.unionByName(registry.extract(pages, country_codes).select(*EXTRACTED_COLUMNS))
+    return ExtractedPages(facts, parsed, trials.select(*EXTRACTED_COLUMNS))
+
+
+def trials_of_kept_pages(found: ExtractedPages, sources: SourceSet, max_pages=1) -> DataFrame:
+    """The trials of pages that their search chain keeps and whose search did not fail, with run_id and page_no."""
+    rules = sources.page_rules()
+    cuts = chain_cuts(found.facts, max_pages, rules).where("kept").select("page_id", *FETCH_KEY)
+    failed = failed_chains(found.facts, rules).select("run_id", "source", "query")
+    kept = cuts.join(failed, ["run_id", "source", "query"], "left_anti").select("page_id", "run_id", "page_no")
+    return found.trials.join(kept, "page_id").select(*EXTRACTED_COLUMNS, "run_id", "page_no")
+
+
+def rejected_pages(facts: DataFrame) -> DataFrame:
+    """page_id and label of the pages that triage rejects."""
+    return facts.where(F.col("label") != "ok").select("page_id", "label")
+
+
+def crawl_report(pages: DataFrame, country_codes: DataFrame, folder: str, sources: SourceSet | None = None) -> DataFrame:
+    """Per search of each crawl: pages landed, rejected, without trials and read by a fallback layout, and trials.
+
+    A page landed again counts once. ``folder`` takes the parsed pages. Trials are
+    counted by page first, so a search with most of the pages is spread over tasks.
+    """
+    sources = sources or default_sources()
+    found = extract_pages(pages, country_codes, sources, folder, max_pages=None)
+    per_page = found.trials.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("trials"),
+        F.count_if(F.col("title") == "").alias("untitled"),
+        F.count_if(F.col("start_date").isNull()).alias("undated"),
+    )
+    later_layout = F.exists("blocks", lambda b: b.getField("tier") > 1)
+    fallback = found.parsed.where(later_layout).select("page_id", F.lit(True).alias("fallback"))
+    counted = first_landing_facts(found.facts).join(per_page, "page_id", "left").join(fallback, "page_id", "left")
+    rejected = ~F.col("label").isin("ok", "no_records")
+    return counted.groupBy(*CHAIN_KEY).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(rejected).alias("rejected_pages"),
+        F.count_if(~rejected & F.col("trials").isNull()).alias("empty_pages"),
+        F.count_if("fallback").alias("fallback_pages"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("trials", "untitled", "undated")],
+    )
 
 
 def registry_run(
@@ -101,14 +161,13 @@ def registry_run(
     run_ts=DEFAULT_RUN_TS,
     max_pages=1,
     stored_unique: bool = True,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    sources: SourceSet | None = None,
 ) -> DataFrame:
     """Run the whole batch and return the published stored table (16 columns).
 
     ``stored_unique`` says the stored table holds one row per (id, source), as
-    every published snapshot does; pass False to drop copies of a key first. A
-    curated batch whose files are within ``broadcast_bytes`` is broadcast, so the
-    stored table is merged without a shuffle.
+    every published snapshot does; pass False to drop copies of a key first.
+    ``sources`` holds the registries to read, the built-in ones by default.
 
     Writes under ``root``: ``trials/`` snapshots, ``quarantine/``, ``summary/``,
     ``stage_counts/`` and a manifest per run_ts. If the manifest for ``run_ts``
@@ -127,38 +186,20 @@ def registry_run(
         n += 1
     work = f"{work}-{n}"
 
-    parsed = parse_once(pages, f"{work}/parsed", max_pages)
-    exports = parse_exports_once(pages, f"{work}/exports")
-    facts = facts_from(parsed, exports, pages)
-    facts.write.mode("errorifexists").parquet(f"{work}/facts")
-    facts = spark.read.parquet(f"{work}/facts")
-
-    cuts = chain_cuts(facts, max_pages).where(F.col("kept")).select("page_id", "run_id", "source", "query", "page_no")
-    failed = failed_chains(facts).select("run_id", "source", "query")
-    kept = cuts.join(failed, ["run_id", "source", "query"], "left_anti").select("page_id", "page_no")
-
-    euctr_blocks = parsed.where(F.col("source") == "EUCTR").select(
-        "page_id", "fetched_at", F.inline(first_per_id(with_block_ids(F.col("blocks"))))
-    )
-    extracted = (
-        block_trials(euctr_blocks, country_codes)
-        .unionByName(who_trials_from_grid(parsed.where(F.col("source") == "WHO_ICTRP")))
-        .unionByName(trials_from_elements(elements_from_parsed(exports)))
-    )
-    batch_in = extracted.join(kept, "page_id").select(*EXTRACTED_COLUMNS, "page_no")
+    sources = sources or default_sources()
+    found = extract_pages(pages, country_codes, sources, work, max_pages)
+    batch_in = trials_of_kept_pages(found, sources, max_pages)
     batch_in.write.mode("errorifexists").parquet(f"{work}/extracted")
     batch_in = spark.read.parquet(f"{work}/extracted")
 
     curated = transform_trials(
-        batch_in, priorities, order_columns=("ingested_at", "page_no", "pos", "page_id"), keep=()
+        batch_in, sources.with_priorities(priorities), order_columns=("ingested_at", "page_no", "pos", "page_id"), keep=()
     )
-    batch, small = staged_batch(spark, curated, f"{work}/batch", broadcast_bytes)
-    merged = upsert_trials(stored, batch, run_ts, broadcast_batch=small, target_unique=stored_unique)
+    batch = written_batch(spark, curated, f"{work}/batch")
+    merged = upsert_trials(stored, batch, run_ts, target_unique=stored_unique)
     snapshot = publish_snapshot(spark, merged, f"{root}/trials")
 
-    facts.where(F.col("label") != "ok").select("page_id", "label").write.mode("errorifexists").parquet(
-        f"{work}/quarantine"
-    )
+    rejected_pages(found.facts).write.mode("errorifexists").parquet(f"{work}/quarantine")
     run_summary(batch).write.mode("errorifexists").parquet(f"{work}/summary")
     stage_counts(batch_in.withColumn("id", utrim(F.col("id")))).write.mode("errorifexists").parquet(
         f"{work}/stage_counts"

@@ -5,6 +5,9 @@ Each function takes a SparkSession and the folder that holds the input tables
 ``source_priorities`` as Parquet) and returns the job's DataFrame with default
 parameters. The operators they call take DataFrames and parameters, so the same
 work runs on any tables of the same shape.
+
+Jobs that take a ``root`` folder keep their progress there: called again with the same
+root after a stop, they go on from what they had published. Without one they start anew.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from . import tables as T
 from .functions import arrays, dates, euctr, ids, lookups, text, urls, vocab
 from .operators import curate, history, links, report, sketches, snapshots, store, stored
-from .plans import backfill, run
+from .plans import backfill, replay, run
 from .streaming import pages as streaming_pages
 from .streaming import trials as streaming_trials
 from .sources import euctr as euctr_src
@@ -366,14 +369,13 @@ def _batch(spark, folder):
 def upsert_trials(spark, folder):
     """Merge of the curated batch at the default run_ts, published as a snapshot.
 
-    The batch is written first; when its files are small it is broadcast and the
-    stored table is merged without being shuffled. The stored table holds one row
+    The batch is written first, so it is curated once. The stored table holds one row
     per (id, source), so copies of a key need not be dropped.
     """
     root = store.new_folder(spark, "upsert_trials")
-    batch, small = store.staged_batch(spark, _batch(spark, folder), f"{root}/batch")
+    batch = store.written_batch(spark, _batch(spark, folder), f"{root}/batch")
     merged = store.upsert_trials(
-        T.stored_trials(spark, folder), batch, store.DEFAULT_RUN_TS, broadcast_batch=small, target_unique=True
+        T.stored_trials(spark, folder), batch, store.DEFAULT_RUN_TS, target_unique=True
     )
     return store.read_trials_table(spark, store.publish_snapshot(spark, merged, root))
 
@@ -429,12 +431,12 @@ def study_master(spark, folder):
 def write_trials_table(spark, folder):
     """Write stored_trials as a marked snapshot and read the newest marked one back."""
     root = store.new_folder(spark, "trials_table")
-    table = store.with_empty_lists(store.one_row_per_key(T.stored_trials(spark, folder)))
+    table = store.with_empty_lists(T.stored_trials(spark, folder))
     store.publish_snapshot(spark, table, root)
     return store.read_published(spark, root)
 
 
-def backfill_runs(spark, folder):
+def backfill_runs(spark, folder, root=None):
     """Replay every run in (run_ts, run_id) order into the stored table.
 
     All pending runs are folded into one merge, which gives the same table as
@@ -443,17 +445,17 @@ def backfill_runs(spark, folder):
     ``backfill.backfill_runs(..., runs_per_step=n)`` publishes every n runs
     instead, for finer restart points at the price of more rewrites.
     """
-    root = store.new_folder(spark, "backfill_runs")
+    root = root or store.new_folder(spark, "backfill_runs")
     return backfill.backfill_runs(
         spark, T.trial_records(spark, folder), T.stored_trials(spark, folder), T.source_priorities(spark, folder), root
     )
 
 
-def registry_run(spark, folder):
+def registry_run(spark, folder, root=None):
     """A whole batch run from landed pages to a newly published stored table, with quarantine,
     summaries and safe restart.
     """
-    root = store.new_folder(spark, "registry_run")
+    root = root or store.new_folder(spark, "registry_run")
     return run.registry_run(
         spark,
         T.landed_pages(spark, folder),
@@ -464,6 +466,34 @@ def registry_run(spark, folder):
     )
 
 
+def replay_crawls(spark, folder, root=None):
+    """The stored table after extracting every landed crawl again and merging the crawls in time order."""
+    return replay.replay_crawls(
+        spark,
+        T.landed_pages(spark, folder),
+        T.stored_trials(spark, folder),
+        T.country_codes(spark, folder),
+        T.source_priorities(spark, folder),
+        root or store.new_folder(spark, "replay_crawls"),
+    )
+
+
+def crawl_report(spark, folder):
+    """What landed, was rejected and was extracted in each search of each crawl, to notice a registry
+    that changed its page layout.
+    """
+    pages_df, codes = T.landed_pages(spark, folder), T.country_codes(spark, folder)
+    return run.crawl_report(pages_df, codes, store.new_folder(spark, "crawl_report"))
+
+
+def status_history(spark, folder):
+    """The status of every trial at each extracted run and before it, to date when it changed state."""
+    return history.status_history(
+        T.run_records(spark, folder), T.stored_trials(spark, folder), T.source_priorities(spark, folder),
+        backfill.DEFAULT_TS,
+    )
+
+
 # ---------------------------------------------------------------- estimates and links
 
 
@@ -495,22 +525,22 @@ def _landing(folder: str, name: str) -> str:
     return T.table_path(folder, name)[:-1] + "[t]"
 
 
-def stream_triage_pages(spark, folder):
+def stream_triage_pages(spark, folder, root=None):
     """Page labels computed as pages land, with rejects appended to a quarantine sink."""
-    root = store.new_folder(spark, "stream_triage_pages")
+    root = root or store.new_folder(spark, "stream_triage_pages")
     return streaming_pages.stream_triage_pages(spark, _landing(folder, "landed_pages"), root)
 
 
-def stream_landed_pages(spark, folder):
+def stream_landed_pages(spark, folder, root=None):
     """Trial rows extracted as pages land, one landing per fetch, with rejects quarantined."""
-    root = store.new_folder(spark, "stream_landed_pages")
+    root = root or store.new_folder(spark, "stream_landed_pages")
     codes = T.country_codes(spark, folder)
     return streaming_pages.stream_landed_pages(spark, _landing(folder, "landed_pages"), codes, root)
 
 
-def stream_upsert_trials(spark, folder):
+def stream_upsert_trials(spark, folder, root=None):
     """The stored table after merging extracted runs as they land, in run order whatever the arrival order."""
-    root = store.new_folder(spark, "stream_upsert_trials")
+    root = root or store.new_folder(spark, "stream_upsert_trials")
     return streaming_trials.stream_upsert_trials(
         spark,
         _landing(folder, "trial_records"),

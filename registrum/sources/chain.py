@@ -2,7 +2,8 @@
 
 A chain is one search of one run, (run_id, source, query), ordered by page_no.
 All decisions here are made on one slim row of facts per page (label, next
-link, trial count); bodies are parsed once and never shuffled.
+link, trial count); bodies are parsed once and never shuffled. ``rules`` names the
+registry whose page rules a source follows: its own, unless a run says otherwise.
 """
 
 from __future__ import annotations
@@ -19,13 +20,19 @@ DEFAULT_MAX_PAGES = 1
 FACT_COLUMNS = ["page_id", *FETCH_KEY, "http_status", "label", "has_next", "n_trials"]
 
 
-def _labelled(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("label", triage_label(F.col("source"), F.col("http_status"), F.col("body")))
+def own_rules(rules: Column | None = None) -> Column:
+    """``rules``, or the row's own source where none are given."""
+    return F.col("source") if rules is None else rules
 
 
-def _html_ok() -> Column:
+def labelled(pages: DataFrame, rules: Column | None = None) -> DataFrame:
+    """The pages with their triage label."""
+    return pages.withColumn("label", triage_label(own_rules(rules), F.col("http_status"), F.col("body")))
+
+
+def html_ok(rules: Column | None = None) -> Column:
     """Pages whose HTML is parsed: ok EUCTR and WHO_ICTRP pages."""
-    return F.col("source").isin("EUCTR", "WHO_ICTRP") & (F.col("label") == "ok")
+    return own_rules(rules).isin("EUCTR", "WHO_ICTRP") & (F.col("label") == "ok")
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
@@ -34,16 +41,16 @@ def page_facts(pages: DataFrame) -> DataFrame:
     Ok EUCTR and WHO pages go through the HTML parse; every other page gets its
     facts from native expressions. The two branches are unioned, not joined.
     """
-    labelled = _labelled(pages)
     parsed = parse_result_pages(
-        labelled.where(_html_ok()).withColumn("_who_next", who_has_next(F.col("body"), F.col("page_no"))),
+        labelled(pages).where(html_ok()).withColumn("_who_next", who_has_next(F.col("body"), F.col("page_no"))),
         carry=("page_id", *FETCH_KEY, "http_status", "label", "_who_next"),
     )
     return page_facts_from_parsed(parsed, pages)
 
 
-def page_facts_from_parsed(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+def page_facts_from_parsed(parsed: DataFrame, pages: DataFrame, rules: Column | None = None) -> DataFrame:
     """Page facts from an existing parse of the ok HTML pages plus the other pages."""
+    rules = own_rules(rules)
     euctr_rows = F.size(first_per_id(with_block_ids(F.col("blocks"))))
     who_rows = F.size(F.filter(F.col("grid"), lambda r: utrim(F.get(r.getField("cells"), 2)) != ""))
     parsed_facts = parsed.select(
@@ -51,15 +58,15 @@ def page_facts_from_parsed(parsed: DataFrame, pages: DataFrame) -> DataFrame:
         *FETCH_KEY,
         "http_status",
         "label",
-        F.when(F.col("source") == "EUCTR", euctr_has_next(F.col("links"))).otherwise(F.col("_who_next")).alias("has_next"),
-        F.when(F.col("source") == "EUCTR", euctr_rows).otherwise(who_rows).alias("n_trials"),
+        F.when(rules == "EUCTR", euctr_has_next(F.col("links"))).otherwise(F.col("_who_next")).alias("has_next"),
+        F.when(rules == "EUCTR", euctr_rows).otherwise(who_rows).alias("n_trials"),
     )
-    other_facts = _labelled(pages).where(~_html_ok()).select(
+    other_facts = labelled(pages, rules).where(~html_ok(rules)).select(
         "page_id",
         *FETCH_KEY,
         "http_status",
         "label",
-        F.when((F.col("source") == "WHO_ICTRP") & (F.col("http_status") == 200), who_has_next(F.col("body"), F.col("page_no")))
+        F.when((rules == "WHO_ICTRP") & (F.col("http_status") == 200), who_has_next(F.col("body"), F.col("page_no")))
         .otherwise(F.lit(False))
         .alias("has_next"),
         F.lit(0).alias("n_trials"),
@@ -88,11 +95,13 @@ def _max_pages_col(max_pages) -> Column:
 
 
 def within_cap(max_pages=DEFAULT_MAX_PAGES) -> Column:
-    """Whether a page's number is within its source's cap."""
+    """Whether a page's number is within its source's cap; None sets no cap."""
+    if max_pages is None:
+        return F.lit(True)
     return F.col("page_no") <= _max_pages_col(max_pages)
 
 
-def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
+def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES, rules: Column | None = None) -> DataFrame:
     """page_id and kept for the first landing of every fetch within the cap.
 
     Page p is kept when p is within the source's cap, pages 1..p all exist, p is
@@ -105,14 +114,15 @@ def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
     # partition. The first-landing window is keyed by the whole fetch key on purpose:
     # sharing the chain key's partitioning would save one shuffle of these slim rows
     # but put every page of a hot search in one task.
+    rules = own_rules(rules)
     f = first_landing_facts(facts.where(within_cap(max_pages)))
     ok = F.col("label").isin("ok", "no_records")
     empty = F.col("n_trials") == 0
     continues = (
         ok
         & F.col("has_next")
-        & (~empty | ((F.col("source") == "WHO_ICTRP") & (F.col("page_no") == 1)))
-        & (F.col("source") != "ISRCTN")
+        & (~empty | ((rules == "WHO_ICTRP") & (F.col("page_no") == 1)))
+        & (rules != "ISRCTN")
     )
     chain = Window.partitionBy(*CHAIN_KEY).orderBy("page_no")
     before = chain.rowsBetween(Window.unboundedPreceding, -1)
@@ -136,12 +146,13 @@ def page_chain(pages: DataFrame, max_pages=DEFAULT_MAX_PAGES) -> DataFrame:
     return chain_cuts(page_facts(pages.where(within)), max_pages).select("page_id", "kept").unionByName(beyond)
 
 
-def failed_chains(facts: DataFrame) -> DataFrame:
+def failed_chains(facts: DataFrame, rules: Column | None = None) -> DataFrame:
     """run_id, source, query and reason of every failed chain.
 
     ISRCTN fails when page 1 is missing or not ok; WHO_ICTRP when page 1 is
     missing or labelled http_error or no_grid. EUCTR chains never fail.
     """
+    rules = own_rules(rules)
     f = first_landing_facts(facts)
     chains = f.groupBy(*CHAIN_KEY).agg(
         F.max(F.when(F.col("page_no") == 1, F.col("label"))).alias("first_label"),
@@ -149,9 +160,9 @@ def failed_chains(facts: DataFrame) -> DataFrame:
     )
     reason = F.when(F.col("has_first") == 0, F.lit("missing")).otherwise(F.col("first_label"))
     failed = (
-        (F.col("source") == "ISRCTN") & ((F.col("has_first") == 0) | (F.col("first_label") != "ok"))
+        (rules == "ISRCTN") & ((F.col("has_first") == 0) | (F.col("first_label") != "ok"))
     ) | (
-        (F.col("source") == "WHO_ICTRP")
+        (rules == "WHO_ICTRP")
         & ((F.col("has_first") == 0) | F.col("first_label").isin("http_error", "no_grid"))
     )
     return chains.where(failed).select(*CHAIN_KEY, reason.alias("reason"))
@@ -159,5 +170,5 @@ def failed_chains(facts: DataFrame) -> DataFrame:
 
 def drop_failed_sources(pages: DataFrame) -> DataFrame:
     """Failed chains, found from page labels alone (no HTML parse needed)."""
-    facts = _labelled(pages).select("page_id", *FETCH_KEY, "http_status", "label")
+    facts = labelled(pages).select("page_id", *FETCH_KEY, "http_status", "label")
     return failed_chains(facts)

@@ -64,9 +64,9 @@ def first_per_id(blocks: Column) -> Column:
 
 
 def parsed_euctr(pages: DataFrame) -> DataFrame:
-    """page_id, fetched_at, page_no, blocks (with ids) and links of ok EUCTR pages."""
+    """page_id, source, fetched_at, page_no, blocks (with ids) and links of ok EUCTR pages."""
     return parse_result_pages(ok_euctr_pages(pages)).select(
-        "page_id", "fetched_at", "page_no", with_block_ids(F.col("blocks")).alias("blocks"), "links"
+        "page_id", "source", "fetched_at", "page_no", with_block_ids(F.col("blocks")).alias("blocks"), "links"
     )
 
 
@@ -89,14 +89,14 @@ def labelled_fields(text: Column) -> dict[str, Column]:
 
 
 def block_trials(blocks: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """One trial record per block row (page_id, pos, id, text, fetched_at)."""
+    """One trial record per block row (page_id, source, pos, id, text, fetched_at)."""
     by_code, by_name = read_two_way(country_codes, "code", "name")
     code_to_name, name_to_code = map_literal(by_code), map_literal(by_name)
     # Each regex over the block text runs once; later steps read the stored values.
     fields = dict(labelled_fields(F.col("text")))
     fields["_segment"] = rules.protocol_segment(F.col("text"))
     fields["_raw_code"] = rules.raw_protocol_code(F.col("text"))
-    staged = with_columns_once(blocks.select("page_id", "pos", "id", "fetched_at", "text"), fields)
+    staged = with_columns_once(blocks.select("page_id", "source", "pos", "id", "fetched_at", "text"), fields)
     codes, statuses = rules.protocol_pairs(F.col("_segment"))
     staged = with_columns_once(staged, {"_codes": codes, "_statuses": statuses})
     countries = F.transform(F.col("_codes"), lambda c: lookup_or_keep(code_to_name, c))
@@ -113,7 +113,7 @@ def block_trials(blocks: DataFrame, country_codes: DataFrame) -> DataFrame:
         F.col("page_id"),
         F.col("pos").cast("int").alias("pos"),
         F.col("id"),
-        F.lit("EUCTR").alias("source"),
+        F.col("source"),
         F.col("full_title").alias("title"),
         rules.majority_status(F.col("_statuses")).alias("status"),
         normalise_phase(phase_raw).alias("phase"),
@@ -130,7 +130,7 @@ def block_trials(blocks: DataFrame, country_codes: DataFrame) -> DataFrame:
 
 def kept_blocks(pages: DataFrame) -> DataFrame:
     """Blocks kept per page with their page's fetch time."""
-    return parsed_euctr(pages).select("page_id", "fetched_at", F.inline(first_per_id(F.col("blocks"))))
+    return parsed_euctr(pages).select("page_id", "source", "fetched_at", F.inline(first_per_id(F.col("blocks"))))
 
 
 def euctr_trials(pages: DataFrame, country_codes: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ for the fallback rules, which test emptiness before trimming.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,28 +19,29 @@ from ..functions.urls import isrctn_url
 from ..functions.vocab import normalise_phase, normalise_status
 from ..schemas import EXTRACTED_COLUMNS
 from .pages import parse_xml_export, triage_label
-from .parse import spread_pages
 
 
-def parsed_exports(pages: DataFrame, carry=("page_id", "fetched_at")) -> DataFrame:
-    """``carry`` columns, the triage label and the parsed trial list of ISRCTN pages.
+def parsed_exports(pages: DataFrame, carry=("page_id", "source", "fetched_at"), rules: Column | None = None) -> DataFrame:
+    """``carry`` columns, the triage label and the parsed trial list of XML export pages.
 
     Each export is parsed once; the same parse decides the label (malformed XML,
-    wrong root) and yields the trials. The parse is CPU-heavy, so pages are spread
-    over task slots first when the scan yields too few partitions.
+    wrong root) and yields the trials. ``rules`` names the registry whose page layout a
+    page has; by default that is its source.
     """
-    isrctn = spread_pages(pages.where(F.col("source") == "ISRCTN"))
+    layout = F.col("source") if rules is None else rules
     body = blank_if_null(F.col("body"))
     parsed = F.when(F.col("http_status") == 200, parse_xml_export(body))
-    staged = isrctn.select(*carry, "source", "http_status", body.alias("_body"), parsed.alias("_x"))
-    label = triage_label(F.col("source"), F.col("http_status"), F.col("_body"), F.col("_x"))
+    staged = pages.where(layout == "ISRCTN").select(
+        *carry, F.col("http_status").alias("_status"), body.alias("_body"), parsed.alias("_x")
+    )
+    label = triage_label(F.lit("ISRCTN"), F.col("_status"), F.col("_body"), F.col("_x"))
     return staged.select(*carry, label.alias("label"), F.col("_x").getField("trial").alias("trials"))
 
 
 def elements_from_parsed(parsed: DataFrame) -> DataFrame:
-    """page_id, fetched_at, pos and the <trial> struct of each ok export."""
+    """page_id, source, fetched_at, pos and the <trial> struct of each ok export."""
     ok = parsed.where(F.col("label") == "ok")
-    return ok.select("page_id", "fetched_at", F.posexplode(F.col("trials")).alias("pos", "t"))
+    return ok.select("page_id", "source", "fetched_at", F.posexplode(F.col("trials")).alias("pos", "t"))
 
 
 def xml_elements(pages: DataFrame) -> DataFrame:
@@ -50,8 +53,11 @@ def _main(name: str) -> Column:
     return F.col("t").getField("main").getField(name)
 
 
-def fallback_columns() -> dict[str, Column]:
-    """Title, URL, conditions and date text with the export's fallbacks."""
+def fallback_columns(trial_url: Callable[[Column], Column] = isrctn_url) -> dict[str, Column]:
+    """Title, URL, conditions and date text with the export's fallbacks.
+
+    ``trial_url`` builds the address of a trial without one from its id.
+    """
     tid = utrim(blank_if_null(_main("trial_id")))
     public = utrim(blank_if_null(_main("public_title")))
     url = blank_if_null(_main("url"))
@@ -61,7 +67,7 @@ def fallback_columns() -> dict[str, Column]:
     return {
         "id": tid,
         "title": F.when(public != "", public).otherwise(utrim(blank_if_null(_main("scientific_title")))),
-        "source_url": F.when(url == "", isrctn_url(tid)).otherwise(utrim(url)),
+        "source_url": F.when(url == "", trial_url(tid)).otherwise(utrim(url)),
         "conditions": F.when((F.size(keywords) == 0) & (freetext != ""), split_clean(freetext, ";")).otherwise(
             keywords
         ),
@@ -89,18 +95,18 @@ def xml_trials(pages: DataFrame) -> DataFrame:
     return trials_from_elements(xml_elements(pages))
 
 
-def trials_from_elements(elements: DataFrame) -> DataFrame:
+def trials_from_elements(elements: DataFrame, trial_url: Callable[[Column], Column] = isrctn_url) -> DataFrame:
     """One trial record per <trial> element with a non-empty id."""
-    cols = fallback_columns()
+    cols = fallback_columns(trial_url)
     t = F.col("t")
-    staged = elements.select("page_id", "pos", "fetched_at", "t", *[c.alias(n) for n, c in cols.items()])
+    staged = elements.select("page_id", "source", "pos", "fetched_at", "t", *[c.alias(n) for n, c in cols.items()])
     return (
         staged.where(F.col("id") != "")
         .select(
             "page_id",
             F.col("pos").cast("int").alias("pos"),
             "id",
-            F.lit("ISRCTN").alias("source"),
+            "source",
             "title",
             normalise_status(_main("recruitment_status")).alias("status"),
             normalise_phase(_main("phase")).alias("phase"),

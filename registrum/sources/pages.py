@@ -45,9 +45,14 @@ def scan_landed_pages(
 
 
 def dedupe_relanded_pages(pages: DataFrame) -> DataFrame:
-    """One whole row per (run_id, source, query, page_no): the lowest page_id."""
-    w = Window.partitionBy(*FETCH_KEY).orderBy(F.col("page_id").asc())
-    return pages.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """One whole row per (run_id, source, query, page_no): the lowest page_id.
+
+    The later landings are found on the key columns and taken out by their page_id,
+    which is unique, so the bodies need not be shuffled.
+    """
+    keys = pages.select("page_id", F.min("page_id").over(Window.partitionBy(*FETCH_KEY)).alias("_first"))
+    later = keys.where(F.col("page_id") > F.col("_first")).select("page_id")
+    return pages.join(later, "page_id", "left_anti").select(*pages.columns)
 
 
 def first_landings(pages: DataFrame) -> DataFrame:

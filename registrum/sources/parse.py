@@ -11,13 +11,14 @@ from __future__ import annotations
 import re
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.ids import EUDRACT_PATTERN
 from . import html as _html
 
 # Page columns passed through the parse unchanged by default, so nothing is joined back.
-CARRIED = ("page_id", "page_no", "fetched_at")
+CARRIED = ("page_id", "source", "page_no", "fetched_at")
 PARSED_FIELDS = (
     "blocks array<struct<tier:int,pos:int,text:string,href:string>>, "
     "links array<struct<href:string,text:string>>, "
@@ -86,16 +87,16 @@ def grid_rows(els):
     return out
 
 
-def parse_page(source: str, body: str):
-    """(blocks, links, grid) of one page; each list is empty when not relevant."""
+def parse_page(layout: str, body: str):
+    """(blocks, links, grid) of one page; each list is empty when the layout has none."""
     root = _html.parse(body or "")
-    if source == "EUCTR":
+    if layout == "EUCTR":
         blocks, els = euctr_blocks(root)
         links = [
             {"href": e.attrs["href"], "text": _html.text_of(e)} for e in els if e.tag == "a" and "href" in e.attrs
         ]
         return blocks, links, []
-    if source == "WHO_ICTRP":
+    if layout == "WHO_ICTRP":
         return [], [], grid_rows(list(_html.elements(root)))
     return [], [], []
 
@@ -123,10 +124,10 @@ def parse_batches(batches, carried=CARRIED):
     fields = _parsed_fields()
     for batch in batches:
         out = {"blocks": [], "links": [], "grid": []}
-        sources = batch.column("source").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        for source, body in zip(sources, bodies):
-            blocks, links, grid = parse_page(source, body)
+        layouts = batch.column("_rules").to_pylist()
+        bodies = batch.column("_body").to_pylist()
+        for layout, body in zip(layouts, bodies):
+            blocks, links, grid = parse_page(layout, body)
             out["blocks"].append(blocks)
             out["links"].append(links)
             out["grid"].append(grid)
@@ -135,25 +136,12 @@ def parse_batches(batches, carried=CARRIED):
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def spread_pages(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread pages by page_id when the scan yields too few partitions.
-
-    Parsing HTML in Python costs far more per byte than moving the bytes, so a
-    landing whose files hold few large row groups would leave most task slots
-    idle. When the scan already has at least one partition per slot (any large
-    landing does), the pages are left where they are and nothing is shuffled.
-    """
-    want = min_partitions or pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= want:
-        return pages
-    return pages.repartition(want, "page_id")
-
-
-def parse_result_pages(pages: DataFrame, carry=CARRIED) -> DataFrame:
+def parse_result_pages(pages: DataFrame, carry=CARRIED, rules: Column | None = None) -> DataFrame:
     """The ``carry`` columns plus blocks, links and grid of each HTML result page.
 
     ``pages`` needs the carried columns, source and body; filter it first, since
-    filters do not pass through the Python stage.
+    filters do not pass through the Python stage. ``rules`` names the registry whose
+    page layout a page has; by default that is its source.
     """
     from . import parse as this_module
 
@@ -167,5 +155,5 @@ def parse_result_pages(pages: DataFrame, carry=CARRIED) -> DataFrame:
     def run(batches):
         return parse_batches(batches, carry)
 
-    inputs = list(carry) + [c for c in ("source", "body") if c not in carry]
-    return spread_pages(pages.select(*inputs)).mapInArrow(run, schema)
+    layout = F.col("source") if rules is None else rules
+    return pages.select(*carry, layout.alias("_rules"), F.col("body").alias("_body")).mapInArrow(run, schema)

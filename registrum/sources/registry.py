@@ -1,8 +1,9 @@
 """The registries a run reads, as data: name -> page extractor and priority.
 
-A further registry is added by registering its extractor (a function from the
-landed-page table to extracted trial rows) and its dedupe priority; the union,
-curation, merge and reports downstream do not change.
+A further registry is added in one place: by its extractor (a function from the
+landed-page table to extracted trial rows) and its dedupe priority, or, where its pages
+look like those of a known registry, by that registry's name. Triage, search chains,
+extraction, curation, merge and reports do not name it.
 """
 
 from __future__ import annotations
@@ -10,24 +11,35 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.urls import isrctn_url
 from ..schemas import EXTRACTED_COLUMNS
 from .euctr import euctr_trials
-from .isrctn import xml_trials
+from .isrctn import elements_from_parsed, parsed_exports, trials_from_elements
 from .who import who_grid_trials
 
 Extractor = Callable[[DataFrame, DataFrame], DataFrame]
+BUILT_IN: dict[str, Extractor] = {
+    "EUCTR": euctr_trials,
+    "WHO_ICTRP": lambda pages, _codes: who_grid_trials(pages),
+}
 
 
 @dataclass(frozen=True)
 class Registry:
-    """A registry: its source name, page extractor and dedupe priority."""
+    """A registry: its source name, page extractor and dedupe priority.
+
+    ``like`` names the built-in registry whose page rules it follows, and ``trial_url``
+    builds the address of a trial whose export gives none.
+    """
 
     name: str
     extract: Extractor
     priority: int
+    like: str | None = None
+    trial_url: Callable[[Column], Column] | None = None
 
 
 @dataclass
@@ -40,6 +52,41 @@ class SourceSet:
         self.registries[name] = Registry(name, extract, priority)
         return self
 
+    def register_like(
+        self, name: str, like: str, priority: int, trial_url: Callable[[Column], Column] | None = None
+    ) -> SourceSet:
+        """Add a registry whose pages follow the rules of the built-in registry ``like``."""
+
+        def extract(pages: DataFrame, codes: DataFrame) -> DataFrame:
+            own = pages.where(F.col("source") == name)
+            if like == "ISRCTN":
+                return trials_from_elements(elements_from_parsed(parsed_exports(own, rules=F.lit(like))), trial_url or isrctn_url)
+            rows = BUILT_IN[like](own.withColumn("source", F.lit(like)), codes)
+            return rows.withColumn("source", F.lit(name))
+
+        self.registries[name] = Registry(name, extract, priority, like, trial_url)
+        return self
+
+    def page_rules(self) -> Column:
+        """The built-in registry whose page rules the row's source follows."""
+        rules = F.col("source")
+        for r in self.registries.values():
+            if r.like and r.like != r.name:
+                rules = F.when(F.col("source") == r.name, F.lit(r.like)).otherwise(rules)
+        return rules
+
+    def trial_url(self, trial_id: Column) -> Column:
+        """The address of a trial whose export gives none, by the row's source."""
+        url = isrctn_url(trial_id)
+        for r in self.registries.values():
+            if r.trial_url:
+                url = F.when(F.col("source") == r.name, r.trial_url(trial_id)).otherwise(url)
+        return url
+
+    def with_own_extractor(self) -> list[Registry]:
+        """The registries whose pages follow no built-in rules."""
+        return [r for r in self.registries.values() if r.like is None]
+
     def extract_all(self, pages: DataFrame, country_codes: DataFrame) -> DataFrame:
         """Union of every registry's extracted rows, duplicates kept."""
         frames = [r.extract(pages, country_codes).select(*EXTRACTED_COLUMNS) for r in self.registries.values()]
@@ -67,9 +114,9 @@ def default_sources() -> SourceSet:
     """EUCTR, ISRCTN and WHO_ICTRP, ranked in that order."""
     return (
         SourceSet()
-        .register("EUCTR", euctr_trials, 1)
-        .register("ISRCTN", lambda pages, _codes: xml_trials(pages), 2)
-        .register("WHO_ICTRP", lambda pages, _codes: who_grid_trials(pages), 3)
+        .register_like("EUCTR", "EUCTR", 1)
+        .register_like("ISRCTN", "ISRCTN", 2)
+        .register_like("WHO_ICTRP", "WHO_ICTRP", 3)
     )
 
 

@@ -24,18 +24,19 @@ def ok_who_pages(pages: DataFrame) -> DataFrame:
 
 
 def grid_rows(pages: DataFrame) -> DataFrame:
-    """page_id, fetched_at, pos and the trimmed status, id, title and date texts."""
+    """page_id, source, fetched_at, pos and the trimmed status, id, title and date texts."""
     return rows_from_parsed(parse_result_pages(ok_who_pages(pages)))
 
 
 def rows_from_parsed(parsed: DataFrame) -> DataFrame:
-    parsed = parsed.select("page_id", "fetched_at", F.inline("grid"))
+    parsed = parsed.select("page_id", "source", "fetched_at", F.inline("grid"))
 
     def cell(i):
         return utrim(F.get(F.col("cells"), i))
 
     return parsed.select(
         "page_id",
+        "source",
         "fetched_at",
         F.col("pos").cast("int").alias("pos"),
         cell(STATUS_CELL).alias("status_text"),
@@ -61,7 +62,7 @@ def trials_from_rows(rows: DataFrame) -> DataFrame:
         "page_id",
         "pos",
         "id",
-        F.lit("WHO_ICTRP").alias("source"),
+        "source",
         "title",
         normalise_status(F.col("status_text")).alias("status"),
         F.lit("").alias("phase"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.history import apply_runs, read_state, run_batches, run_timestamps, state_from_stored
-from ..operators.store import staged_batch
+from ..operators.store import write_by_source, written_batch
 from ..plans.backfill import DEFAULT_TS
 from ..schemas import STORED_COLUMNS, TRIAL_RECORDS
 from .commits import BatchCommitLog
@@ -55,10 +55,9 @@ def stream_upsert_trials(
             return
         batch.persist()
         runs_path = log.attempt_folder("runs", batch_id)
-        runs, small = staged_batch(spark, run_batches(batch, priorities, run_timestamps(batch, default_ts)), runs_path)
+        runs = written_batch(spark, run_batches(batch, priorities, run_timestamps(batch, default_ts)), runs_path)
         path = log.attempt_folder("state", batch_id)
-        merged = apply_runs(state_now(), runs, broadcast_batch=small)
-        merged.sortWithinPartitions("source", "id").write.partitionBy("source").parquet(path)
+        write_by_source(apply_runs(state_now(), runs).sortWithinPartitions("source", "id"), path)
         log.commit(batch_id, {"state": path})
         batch.unpersist()
 

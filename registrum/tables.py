@@ -11,6 +11,7 @@ from . import schemas
 _SCHEMAS = {
     "landed_pages": schemas.LANDED_PAGES,
     "trial_records": schemas.TRIAL_RECORDS,
+    "run_records": schemas.TRIAL_RECORDS,
     "stored_trials": schemas.STORED_TRIALS,
     "published_trials": schemas.STORED_TRIALS,
     "country_codes": schemas.COUNTRY_CODES,
@@ -35,6 +36,10 @@ def trial_records(spark, folder):
     return read_table(spark, folder, "trial_records")
 
 
+def run_records(spark, folder):
+    return read_table(spark, folder, "run_records")
+
+
 def stored_trials(spark, folder):
     return read_table(spark, folder, "stored_trials")
 

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("landed_pages", "trial_records", "stored_trials", "country_codes", "source_priorities")
+TABLES = ("landed_pages", "trial_records", "run_records", "stored_trials", "country_codes", "source_priorities")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -52,6 +52,7 @@ CASES = {
     "merge_changes": (Q.merge_changes, store.MERGE_CHANGES_SQL),
     "status_transitions": (Q.status_transitions, store.STATUS_TRANSITIONS_SQL),
     "run_history": (Q.run_history, history.RUN_HISTORY_SQL),
+    "status_history": (Q.status_history, history.STATUS_HISTORY_SQL),
     "write_trials_table": (Q.write_trials_table, store.WRITTEN_TABLE_SQL),
     "backfill_runs": (Q.backfill_runs, history.BACKFILLED_TABLE_SQL),
 }
