@@ -1,14 +1,17 @@
 """Scoring texts with a class-based bigram model of their words.
 
-The most frequent words are dealt into classes by the exchange algorithm: each word in
-turn moves to the class that makes the corpus likeliest under class bigrams. Every
-other word takes the class of the frequent words that share its ending. A word's
-probability is that of its class after the class before, times that of the word within
-its class; both are smoothed, so no word is impossible.
+Words are dealt into classes by the exchange algorithm: each word moves to the class
+that makes the corpus likeliest under class bigrams. The most frequent words move one
+at a time. All others that occur a few times then move in blocks: tasks count the
+classes around each word of a block and move it while the rest stays as it is. Words
+too rare to show which words they go with take the class of the words that share their
+ending. A word's probability is that of its class after the class before, times that of
+the word within its class; both are smoothed, so no word is impossible.
 
 Counts come from all training texts. Words are counted in a table of their own, joined
-to the texts by hash; only the frequent ones, whose number is fixed, travel to all
-tasks, so the words that a join sends are rare ones and none of them is skewed.
+to the texts by hash; only the counts of the frequent ones, whose number is fixed, travel
+to all tasks, so the words that a join sends are rare ones and none of them is skewed.
+The classes travel as nine bytes for each word that the exchange places.
 """
 
 from __future__ import annotations
@@ -24,8 +27,14 @@ from .scratch import map_batches, written
 from .words import SLICE_BYTES, Texts, hash_ranges, mix, split_words, text_slices
 
 CLASSES = 32
-#: Words that the exchange algorithm places.
-EXCHANGED = 1024
+#: Occurrences from which on the exchange algorithm places a word.
+PLACED_FROM = 5
+#: Words that it moves one at a time, before the others move in blocks.
+SINGLY = 1024
+#: Blocks of words that move in turn, and how often each does.
+BLOCKS, TURNS = 2, 2
+#: Word pairs that a task holds at once, and those in a row of their table; a batch of rows stays below 32 MB.
+PAIRS_HELD, PAIRS_ROW = 1 << 21, 256
 #: Words at most whose counts travel to all tasks.
 FREQUENT = 100_000
 #: Hash that stands for the end of a text, and the class that holds nothing else.
@@ -69,7 +78,7 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 class Classes(NamedTuple):
-    """Sorted hashes of exchanged words and sorted keys of endings, with their classes."""
+    """Sorted hashes of the words placed by exchange and sorted keys of endings, with their classes."""
 
     words: np.ndarray
     word_class: np.ndarray
@@ -79,13 +88,38 @@ class Classes(NamedTuple):
     def of(self, word: np.ndarray, tail: np.ndarray) -> np.ndarray:
         """The class of each token: its own or that of its longest known ending, else the last one."""
         found = np.full(len(word), CLASSES - 1)
-        for keys, classes, wanted in [*((self.endings, self.ending_class, e) for e in endings(tail)), (self.words, self.word_class, word)]:
-            at = look_up(keys, wanted)
-            if len(keys):
-                found = np.where(at >= 0, classes[at], found)
+        at = look_up(self.words, word)
+        found[at >= 0] = self.word_class[at[at >= 0]]
+        others = np.flatnonzero(at < 0)
+        for wanted in endings(tail[others]):
+            at = look_up(self.endings, wanted)
+            found[others[at >= 0]] = self.ending_class[at[at >= 0]]
         return np.where(word == END, END_CLASS, found)
 
 
+def gain(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1e-12))
+
+
+def likelihood(joint: np.ndarray) -> float:
+    """Log-likelihood of class bigrams counted in ``joint``, but for a part that no move changes."""
+    return float(gain(joint).sum() - gain(joint.sum(axis=0)).sum() - gain(joint.sum(axis=1)).sum())
+
+
+def move_values(joint: np.ndarray, left: np.ndarray, right: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """How much likelier the corpus is with a word in each class, for one word or a stack of them.
+
+    ``joint`` counts the class bigrams without the word, ``left`` and ``right`` the
+    classes before and after it, ``own`` how often it follows itself.
+    """
+    own, plain = np.asarray(own)[..., None], gain(joint)
+    rows, columns = joint.sum(axis=-1) + left, joint.sum(axis=-2) + right
+    value = (gain(joint + right[..., None, :]) - plain).sum(axis=-1) + (gain(joint + left[..., :, None]) - plain).sum(axis=-2)
+    inner = np.diagonal(joint, axis1=-2, axis2=-1)
+    value += gain(inner + left + right + own) - gain(inner + left) - gain(inner + right) + gain(inner)
+    return value - (gain(rows + right.sum(axis=-1, keepdims=True) + own) - gain(rows) + gain(columns + left.sum(axis=-1, keepdims=True) + own) - gain(columns))
+
+
 def exchange(pairs: np.ndarray, classes: int, rounds: int = 6) -> np.ndarray:
     """A class from 0 to ``classes`` - 1 for each word, given how often each word follows each other one.
 
@@ -99,9 +133,6 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 6) -> np.ndarray:
     before, after = pairs.T @ member, pairs @ member  # by word: class that precedes, class that follows
     joint = member.T @ after
 
-    def gain(x):
-        return x * np.log(np.maximum(x, 1e-12))
-
     for _ in range(rounds):
         moved = 0
         for w in order:
@@ -112,11 +143,7 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 6) -> np.ndarray:
             joint[old] -= right
             joint[:, old] -= left
             joint[old, old] -= own
-            rows, columns = joint.sum(axis=1) + left, joint.sum(axis=0) + right
-            value = gain(joint + right).sum(axis=1) - gain(joint).sum(axis=1) + (gain(joint + left[:, None]) - gain(joint)).sum(axis=0)
-            inner = joint.diagonal()
-            value += gain(inner + left + right + own) - gain(inner + left) - gain(inner + right) + gain(inner)
-            value -= gain(rows + right.sum() + own) - gain(rows) + gain(columns + left.sum() + own) - gain(columns)
+            value = move_values(joint, left, right, own)
             new = int(value.argmax()) if value.max() > value[old] + 1e-9 else old
             joint[new] += right
             joint[:, new] += left
@@ -156,40 +183,173 @@ def most_frequent(words: DataFrame, most: int = FREQUENT) -> pa.Table:
     return words.where(F.floor(F.log2("n")) >= least).toArrow()
 
 
-def count_pairs(documents: DataFrame, words: np.ndarray) -> np.ndarray:
-    """How often each of the sorted ``words`` follows each other one, over all texts."""
-    shared = documents.sparkSession.sparkContext.broadcast(words)
+def count_pairs(documents: DataFrame, hashes: np.ndarray, number: np.ndarray) -> DataFrame:
+    """How often words follow each other, for the words of the sorted ``hashes``, which have a ``number`` each.
+
+    A row holds many pairs, as arrays of 32-bit numbers: ``word``, ``next`` and ``n``. A
+    pair has a count from each task that met it.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((hashes, number))
+
+    def rows(pairs):
+        pair, n = np.unique(np.concatenate(pairs), return_counts=True)
+        ends = np.minimum(np.arange(0, len(pair) + PAIRS_ROW, PAIRS_ROW), len(pair)).astype(np.int32)
+        columns = [pa.py_buffer(x.astype(np.int32)) for x in (pair >> 32, pair & 0xFFFFFFFF, n)]
+        table = [pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(4 * ends), c]) for c in columns]
+        whole = pa.RecordBatch.from_arrays(table, names=["word", "next", "n"])
+        for k in range(0, whole.num_rows, 1024):
+            yield whole.slice(k, 1024)
 
     def run(batches):
-        words = shared.value
-        total = np.zeros(len(words) ** 2, np.int64)
+        hashes, number = shared.value
+        held, size = [], 0
         for _, texts in text_slices(batches):
             tokens = tokens_of(texts)
-            at = look_up(words, tokens.word)
+            at = look_up(hashes, tokens.word)
             both = (at[:-1] >= 0) & (at[1:] >= 0) & (tokens.text[:-1] == tokens.text[1:])
-            total += np.bincount(at[:-1][both] * len(words) + at[1:][both], minlength=len(total))
+            held.append(number[at[:-1][both]] << 32 | number[at[1:][both]])
+            size += len(held[-1])
+            if size >= PAIRS_HELD:
+                yield from rows(held)
+                held, size = [], 0
+        if size:
+            yield from rows(held)
+
+    return map_batches(documents.select("text"), run, "word binary, next binary, n binary")
+
+
+def held_pairs(batches):
+    """The arrays ``word``, ``next`` and ``n`` of many rows of pairs at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append([np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32) for c in ("word", "next", "n")])
+        size += len(held[-1][0])
+        if size >= PAIRS_HELD:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def count_groups(pairs: DataFrame, group: np.ndarray, groups: int) -> np.ndarray:
+    """How often a word of each group follows one of each other group; those with a group below 0 don't count."""
+    shared = pairs.sparkSession.sparkContext.broadcast(group)
+
+    def run(batches):
+        total = np.zeros(groups * groups)
+        for word, after, n in held_pairs(batches):
+            a, b = shared.value[word].astype(np.int64), shared.value[after]
+            both = (a >= 0) & (b >= 0)
+            total += np.bincount(a[both] * groups + b[both], n[both], len(total))
         some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["pair", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], names=["pair", "n"])
 
-    rows = map_batches(documents.select("text"), run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(len(words) ** 2)
+    rows = map_batches(pairs, run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(groups * groups)
     out[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return out.reshape(len(words), len(words))
-
-
-def learn_classes(documents: DataFrame, frequent: pa.Table) -> Classes:
-    """Classes of the most frequent words by exchange, and of endings by the words that have them."""
-    word, tail, n = (frequent[c].to_numpy() for c in ("word", "tail", "n"))
-    word = word.view(np.uint64)
-    chosen = np.lexsort((word, -n))
-    chosen = chosen[word[chosen] != END][:EXCHANGED]
-    chosen = chosen[np.argsort(word[chosen])]
-    word, tail, n = word[chosen], tail[chosen], n[chosen]
-    group = 1 + exchange(count_pairs(documents, word), CLASSES - 2) if len(word) else np.zeros(0, np.int64)
+    return out.reshape(groups, groups)
+
+
+def count_neighbours(pairs: DataFrame, group: np.ndarray, groups: int, block: int) -> DataFrame:
+    """``word`` and ``counts`` for the words of a block: the groups before it, those after it, and itself after itself.
+
+    A word has a row from each task that met it.
+    """
+    shared = pairs.sparkSession.sparkContext.broadcast(group)
+    width, most = 2 * groups + 1, 1 << 15
+
+    def run(batches):
+        group = shared.value
+        for word, after, n in held_pairs(batches):
+            parts = [(after, group[word]), (word, group[after].astype(np.int64) + groups), (word[word == after], 2 * groups)]
+            parts = [(w // BLOCKS, (w % BLOCKS == block), slot, m) for (w, slot), m in zip(parts, (n, n, n[word == after]))]
+            keys = np.concatenate([w[mine].astype(np.int64) * width + (slot[mine] if isinstance(slot, np.ndarray) else slot) for w, mine, slot, _ in parts])
+            times = np.concatenate([m[mine] for _, mine, _, m in parts])
+            span = keys // (width * most)
+            order = np.argsort(span, kind="stable")
+            keys, times, stops = keys[order], times[order], np.cumsum(np.bincount(span))
+            for k, (a, b) in enumerate(zip([0, *stops], stops)):
+                counts = np.bincount(keys[a:b] - k * width * most, times[a:b], width * most).astype(np.int32).reshape(most, width)
+                some = np.flatnonzero(counts.any(axis=1))
+                if len(some):
+                    data = pa.Array.from_buffers(pa.binary(4 * width), len(some), [None, pa.py_buffer(counts[some].tobytes())]).cast(pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(((some + k * most) * BLOCKS + block).astype(np.int32)), data], names=["word", "counts"])
+
+    return map_batches(pairs, run, "word int, counts binary")
+
+
+def move_block(pairs: DataFrame, group: np.ndarray, joint: np.ndarray, block: int) -> np.ndarray:
+    """``group`` after each word of a block has moved to its best group, given those of all other words."""
+    groups = len(joint)
+
+    def best(word, counts):
+        for k in range(0, len(word), 128):
+            old, some = shared.value[word[k : k + 128]].astype(np.int64), counts[k : k + 128]
+            own, each = some[:, -1], np.arange(len(some))
+            left, right = some[:, :groups].copy(), some[:, groups:-1].copy()
+            left[each, old] -= own
+            right[each, old] -= own
+            without = np.repeat(joint[None], len(some), axis=0)
+            without[each, old] -= right
+            without[each, :, old] -= left
+            without[each, old, old] -= own
+            value = move_values(without, left, right, own)
+            new = np.where(value.max(axis=1) > value[each, old] + 1e-9, value.argmax(axis=1), old)
+            yield pa.RecordBatch.from_arrays([pa.array(word[k : k + 128]), pa.array(new.astype(np.int32))], names=["word", "group"])
+
+    def run(batches):
+        """Rows come sorted by word; the last word of a batch may go on in the next."""
+        last, rest = np.zeros(0, np.int32), np.zeros((0, 2 * groups + 1))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32).reshape(batch.num_rows, -1)
+            word, counts = np.append(last, batch.column("word").to_numpy()), np.concatenate([rest, rows])
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            word, counts = word[first], np.add.reduceat(counts, first)
+            yield from best(word[:-1], counts[:-1])
+            last, rest = word[-1:], counts[-1:]
+        yield from best(last, rest)
+
+    shared = pairs.sparkSession.sparkContext.broadcast(group)
+    counted = count_neighbours(pairs, group, groups, block).repartition("word").sortWithinPartitions("word")
+    moved = map_batches(counted, run, "word int, group int").toArrow()
+    out = group.copy()
+    out[moved["word"].to_numpy()] = moved["group"].to_numpy()
+    return out
+
+
+def ending_classes(tail: np.ndarray, n: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of endings and the class that most occurrences of words with each ending have."""
     keys, which = np.unique(np.concatenate(endings(tail)), return_inverse=True)
-    votes = np.zeros((len(keys), CLASSES))
-    np.add.at(votes, (which, np.tile(group, 4)), np.tile(n, 4))
-    return Classes(word, group, keys, votes.argmax(axis=1))
+    votes = np.bincount(which * CLASSES + np.tile(group, 4), np.tile(n, 4), len(keys) * CLASSES)
+    return keys, votes.reshape(-1, CLASSES).argmax(axis=1)
+
+
+def learn_classes(documents: DataFrame, words: DataFrame) -> Classes:
+    """Classes of all words but the rarest by exchange, and of endings by the words that have them."""
+    placed = words.where((F.col("n") >= PLACED_FROM) & (F.col("word") != int(END))).toArrow()
+    word, tail, n = (placed[c].to_numpy() for c in ("word", "tail", "n"))
+    if not len(word):
+        return Classes(np.zeros(0, np.uint64), np.zeros(0, np.int8), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    order = np.lexsort((word, -n))  # words are numbered from the most frequent one
+    word, tail, n = word[order].view(np.uint64), tail[order], n[order]
+    by_hash = np.argsort(word)
+    pairs = written(count_pairs(documents, word[by_hash], by_hash), "word-pairs")
+    groups, singly = CLASSES - 2, min(SINGLY, len(word))
+    number = np.where(np.arange(len(word)) < singly, np.arange(len(word)), -1)
+    group = exchange(count_groups(pairs, number, singly)[:singly, :singly], groups).astype(np.int8)
+    if len(word) > singly:
+        start = Classes(word[:0], group[:0], *ending_classes(tail[:singly], n[:singly], group))
+        group = np.append(group, np.minimum(start.of(word[singly:], tail[singly:]), groups - 1)).astype(np.int8)
+        joint = count_groups(pairs, group, groups)
+        for turn in range(TURNS * BLOCKS):
+            moved = move_block(pairs, group, joint, turn % BLOCKS)
+            after = count_groups(pairs, moved, groups)
+            if likelihood(after) > likelihood(joint):  # words that moved at the same time may have missed each other
+                group, joint = moved, after
+    group = group + np.int8(1)
+    return Classes(word[by_hash], group[by_hash], *ending_classes(tail, n, group))
 
 
 def count_classes(documents: DataFrame, classes: Classes) -> np.ndarray:
@@ -245,7 +405,7 @@ def fit(documents: DataFrame) -> Model:
     """The model of all texts of ``documents``; without any, every word is unknown."""
     words = written(count_words(documents), "word-counts")
     frequent = most_frequent(words)
-    classes = learn_classes(documents, frequent)
+    classes = learn_classes(documents, words)
     pairs, types = count_classes(documents, classes), count_types(words, classes)
     share = (pairs.sum(axis=0) + 1) / (pairs.sum() + CLASSES)
     kinds = np.maximum((pairs > 0).sum(axis=1, keepdims=True), 1)  # the more classes have followed, the likelier is a new one

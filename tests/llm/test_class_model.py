@@ -72,6 +72,17 @@ def test_classes_help_on_unseen_texts(spark):
     assert min(gains) > 0 and sum(gains) / len(gains) > 0.8 * 59 * math.log10(2)
 
 
+def test_all_words_but_the_rarest_are_placed_by_their_neighbours(spark):
+    """Even and odd numbers alternate in made-up texts; the words' endings don't tell which is which."""
+    rng, names = random.Random(3), [format(i * 2654435761 % 2**32, "08x")[::-1] for i in range(3000)]
+    texts = [" ".join(names[2 * rng.randrange(1500) + k % 2] for k in range(200)) for _ in range(600)]
+    model = class_model.fit(documents(spark, texts))
+    assert len(model.classes.words) == len({w for t in texts for w in t.split()})
+    found = [model.classes.of(*(getattr(class_model.tokens_of(one(w)), c)[:1] for c in ("word", "tail")))[0] for w in names]
+    kinds = Counter((c, i % 2) for i, c in enumerate(found))
+    assert sum(max(kinds[c, 0], kinds[c, 1]) for c in set(found)) > 0.97 * len(names)
+
+
 def test_empty_tables(spark):
     model = class_model.fit(documents(spark, []))
     assert [r.n_known for r in class_model.score_texts(documents(spark, ["a b"]), model).collect()] == [0]
