@@ -39,9 +39,10 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest doc_id, of each group of near-duplicates.
 
+    Documents are near-duplicates if their five-word shingles agree by 80 % or more.
     Rows that repeat a doc_id are one document and share its fate.
     """
-    groups = near_duplicates.near_duplicate_groups(docs)
+    groups = near_duplicates.near_duplicate_groups(docs, percent=80)
     return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -27,6 +27,15 @@ def test_stages_keep_columns_and_drop_what_they_should(spark, odd_dir):
     assert set(range(first, first + 6)) <= ids and not {0, 1, 2, 3, first + 6, first + 7} & ids
 
 
+def test_documents_that_agree_by_80_to_85_percent_are_near_duplicates(spark, odd_dir):
+    """With the last 9 of 100 words changed, 87 of 105 shingles are common: 82.9 %."""
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(100)]
+    docs = documents(spark, [" ".join(words), " ".join(words[:91] + [f"x{i}" for i in range(9)]), "another text of some words"])
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, odd_dir).collect()} == {0, 2}
+
+
 def test_whole_run_on_odd_and_empty_tables(spark, odd_dir, tmp_path):
     import corpus_pipeline
 
