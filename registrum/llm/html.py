@@ -23,7 +23,8 @@ from .boosting import Tree, fit_trees, log_odds
 from .scratch import map_batches
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>|<[!?][^>]*>""", re.S)
-ATTRIBUTES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+#: Whole attributes, so that no word inside a value is taken for a name.
+ATTRIBUTES = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Elements whose content is no text of the page.
 UNREAD = frozenset("script style noscript template iframe object svg math head title select textarea button canvas audio video".split())
 #: Of these, the ones that hold characters only.
@@ -134,10 +135,10 @@ def attribute_words(tag: str, attributes: str) -> tuple[frozenset, bool]:
     words, hidden = [tag], False
     if attributes:
         for name, a, b, c in ATTRIBUTES.findall(attributes):
-            value = a or b or c
-            if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
+            name, value = name.lower(), a or b or c
+            if name == "hidden" or (name == "aria-hidden" and value == "true"):
                 hidden = True
-            else:
+            elif name in ("class", "id", "role"):
                 words += re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())
     return frozenset(WORDS[w] for w in words if w in WORDS), hidden
 

@@ -49,5 +49,13 @@ def test_page_parts_and_white_space(spark, model):
     assert [found[i] for i in (2, 3, 6)] == ["", "", ""] and len(found) == 8
 
 
+def test_hidden_is_the_name_of_an_attribute_and_no_word_in_a_value(model):
+    for attribute in ('style="overflow: hidden"', "title='The hidden valley'", 'data-x="a class=nav hidden"'):
+        page = html.Page(f"<body><article {attribute}><p>{PARAGRAPH}</p></article></body>")
+        assert html.main_text(page, log_odds(model, html.node_features(page))) == PARAGRAPH.strip()
+    for attribute in ("hidden", 'title="x" hidden', "HIDDEN=''", 'aria-hidden="true"'):
+        assert html.Page(f"<div {attribute}>x</div>").elements[1].hidden
+
+
 def test_model_without_pages(spark):
     assert html.fit(spark.createDataFrame([], "page_id long, html string"))
