@@ -29,6 +29,7 @@ ATTRIBUTES = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 UNREAD = frozenset("script style noscript template iframe object svg math head title select textarea button canvas audio video".split())
 #: Of these, the ones that hold characters only.
 RAW = frozenset("script style textarea title iframe noscript".split())
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in RAW}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
 #: Elements that end an open paragraph.
@@ -63,7 +64,7 @@ class Page:
         self._read(html)
 
     def _read(self, html: str) -> None:
-        stack, parts, linked, at, skip = [0], [], 0, 0, ""
+        stack, parts, linked, at = [0], [], 0, 0
         names = [""]
         links = 0
 
@@ -80,12 +81,9 @@ class Page:
             flush()
             del stack[k:], names[k:]
 
-        for m in MARKUP.finditer(html):
+        found = MARKUP.finditer(html)
+        while m := next(found, None):
             closing, tag = m[1], (m[2] or "").lower()
-            if skip:
-                if closing and tag == skip:
-                    skip, at = "", m.end()
-                continue
             if m.start() > at:
                 parts.append(html[at : m.start()])
                 linked += (m.start() - at) * (links > 0)
@@ -116,7 +114,9 @@ class Page:
                         close(k)
                         break
             if tag in RAW:
-                skip = tag
+                end = RAW_ENDS[tag].search(html, at)
+                at = end.end() if end else len(html)
+                found = MARKUP.finditer(html, at)
                 continue
             if tag in VOID:
                 continue
@@ -125,7 +125,7 @@ class Page:
             stack.append(len(self.elements) - 1)
             names.append(tag)
             links = 0
-        if not skip and at < len(html):
+        if at < len(html):
             parts.append(html[at:])
         flush()
 

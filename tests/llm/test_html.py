@@ -57,5 +57,11 @@ def test_hidden_is_the_name_of_an_attribute_and_no_word_in_a_value(model):
         assert html.Page(f"<div {attribute}>x</div>").elements[1].hidden
 
 
+def test_scripts_end_at_their_own_end_tag_only():
+    for script in ("for(i=0;i<n;i++){f(i)}", "x = '<!--'", "if(a<b)x='</p>'", "s='<a title=\"'"):
+        page = html.Page(f"<body><script>{script}</SCRIPT ><article><p>First.</p><script>{script}</script><p>Second.</p></article>")
+        assert [text for _, text, _ in page.blocks] == ["First.", "Second."]
+
+
 def test_model_without_pages(spark):
     assert html.fit(spark.createDataFrame([], "page_id long, html string"))
