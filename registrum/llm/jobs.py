@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registrum.tables import table_path
 
-from . import bpe, class_model, embeddings, html, language, licences, near_duplicates, packing, quality, urls
+from . import alignment, bpe, class_model, embeddings, factor_machine, html, language, licences, near_duplicates, packing, quality, spelling, urls
 from .scratch import map_batches, written
 
 
@@ -112,3 +112,28 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = id_bucket("doc_id", 4) == 2
     model = language.fit(documents.where(~held_out))
     return language.identify(documents.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that every document is of good quality; one fold of three is held out of the training."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    held_out = id_bucket("doc_id", 3) == 1
+    machine = factor_machine.fit(documents, table(spark, folder, "labels").where(~held_out), metadata=["n_chars"])
+    return factor_machine.score_texts(documents, machine, metadata=["n_chars"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Spelling variants among the words of all documents: near words, the usual form and the root of each word."""
+    counts = spelling.word_counts(table(spark, folder, "documents"), slip_every=97)
+    return spelling.spelling_variants(written(counts, "word-counts"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in all documents."""
+    aligned = alignment.align_texts(table(spark, folder, "documents").select("doc_id", "text"))
+    digested = written(alignment.with_group_digest(aligned), "alignments")
+    return alignment.link_strength(digested).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

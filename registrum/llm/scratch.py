@@ -30,6 +30,15 @@ def map_batches(df: DataFrame, function, schema) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores in front as it takes to differ from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    name = f"_{name}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send the package's code to the executors, once per application."""
     package = pathlib.Path(__file__).resolve().parent.parent
