@@ -29,7 +29,9 @@ from .words import Texts, text_slices
 #: Id pairs whose counts travel to all tasks.
 FREQUENT = 1 << 17
 #: Tokens that a task lines up at once, and distinct pairs it adds up before it hands them on.
-TOKENS_HELD, PAIRS_HELD = 1 << 19, 1 << 20
+TOKENS_HELD, PAIRS_HELD = 1 << 18, 1 << 20
+#: Text that a task encodes at once.
+SLICE_BYTES = 1 << 19
 SPACE = 0x20
 
 
@@ -119,7 +121,8 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray)
         split = cut >= 0
         low, high, cut = low[split], high[split], cut[split]
         found.append(cut)
-        low, high = np.concatenate([low, cut + 1]), np.concatenate([cut + 1, high])
+        # Halves stay in order, so that neighbouring searches touch neighbouring ends.
+        low, high = np.stack([low, cut + 1], axis=1).ravel(), np.stack([cut + 1, high], axis=1).ravel()
     return np.sort(np.concatenate(found))
 
 
@@ -181,6 +184,7 @@ def codecs(spec: str, model: bytes) -> tuple:
 
 
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+SUMMARY = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def align_texts(df: DataFrame, vocabulary: str | None = None, pieces: str | None = None, text: str = "text") -> DataFrame:
@@ -198,7 +202,7 @@ def align_texts(df: DataFrame, vocabulary: str | None = None, pieces: str | None
 
     def run(batches):
         left, right, spelled = codecs(*shared.value)
-        for batch, texts in text_slices(batches, spaced):
+        for batch, texts in text_slices(batches, spaced, SLICE_BYTES):
             lists = [
                 pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.astype(np.int32)))
                 for values, at in align(texts, left, right, spelled)
@@ -227,27 +231,11 @@ def token_slices(batches):
             first = last
 
 
-def with_group_digest(aligned: DataFrame) -> DataFrame:
-    """``aligned`` plus n_a, n_b and n_groups, and groups_sha256, the digest of all groups in order.
-
-    The digested text has the ids of a group as ``a1,a2|b1``, with a semicolon between
-    groups. Rows without tokens have an empty digest.
-    """
-    added = ("n_a", "n_b", "n_groups", "groups_sha256")
-    carried = [c for c in aligned.columns if c not in added]
-
-    def run(batches):
-        for batch, lists in token_slices(batches):
-            written_out, offsets = spell_groups(lists)
-            raw, digests = written_out.tobytes(), []
-            for a, b in zip(offsets.tolist(), offsets[1:].tolist()):
-                digests.append(hashlib.sha256(raw[a : b - 1]).hexdigest() if b > a else "")
-            counts = [pa.array(np.diff(lists[c][1]), pa.int64()) for c in ("a_ids", "b_ids", "a_sizes")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), *counts, pa.array(digests, pa.string())], names=[*carried, *added])
-
-    zero = F.lit(0).cast("long")
-    schema = aligned.select(*carried).withColumns(dict(zip(added, (zero, zero, zero, F.lit(""))))).schema
-    return map_batches(aligned, run, schema)
+def group_digests(lists: dict) -> list[str]:
+    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2`` with ids in order; '' without tokens."""
+    characters, offsets = spell_groups(lists)
+    raw = memoryview(characters)
+    return [hashlib.sha256(raw[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(offsets.tolist(), offsets[1:].tolist())]
 
 
 def spell_groups(lists: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -317,18 +305,20 @@ def vocabulary_sizes(vocabulary: str | None = None, pieces: str | None = None) -
 
 
 def link_strength(aligned: DataFrame, vocabulary: str | None = None, pieces: str | None = None) -> DataFrame:
-    """``aligned`` without its lists, plus n_links, n_best and count_sum of each row.
+    """``aligned`` with a summary of each row in place of its lists.
 
     ``aligned`` is a result of ``align_texts`` and is read twice, so it should be a written
-    table. n_links counts a row's overlapping pairs of tokens, count_sum adds up how often
+    table. n_a, n_b and n_groups count tokens and groups, and groups_sha256 is the digest of
+    the groups (see ``group_digests``). n_links counts a row's overlapping pairs of tokens, count_sum adds up how often
     each one's id pair is linked in all rows, and n_best counts the links whose pair is
     the most frequent one of its b id (ties included). Rows without tokens have zeros.
+    Existing columns of these names are replaced.
     """
     sizes = vocabulary_sizes(vocabulary, pieces)
     counts = pair_counts(aligned, sizes)
     usual = counts.orderBy(F.desc("links"), "pair").limit(FREQUENT).toArrow().sort_by("pair")
     shared = aligned.sparkSession.sparkContext.broadcast([usual.column(c).to_numpy() for c in ("pair", "links", "best")])
-    carried = [c for c in aligned.columns if c not in (*LISTS, "n_links", "n_best", "count_sum")]
+    carried = [c for c in aligned.columns if c not in (*LISTS, *SUMMARY)]
     row, left_over = spare_name(aligned, "row"), spare_name(aligned, "rare")
 
     def run(batches):
@@ -337,13 +327,14 @@ def link_strength(aligned: DataFrame, vocabulary: str | None = None, pieces: str
             pairs, at = linked_pairs(lists, sizes)
             place = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
             usual = known[place] == pairs if len(known) else np.zeros(len(pairs), dtype=bool)
-            add = lambda values: pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[at]), pa.int64())
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~usual)])[at].astype(np.int32)), pa.array(pairs[~usual]))
-            sums = [pa.array(np.diff(at), pa.int64()), add(usual & best[place]), add(np.where(usual, links[place], 0))] if len(known) else [pa.array(np.diff(at), pa.int64())] * 3
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), *sums, rare], names=[*carried, "n_links", "n_best", "count_sum", left_over])
-
-    zero = F.lit(0).cast("long")
-    kinds = {"n_links": zero, "n_best": zero, "count_sum": zero, left_over: F.array().cast("array<long>")}
+            per_row = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[at])
+            best_links, sums = (per_row(usual * x[place]) for x in (best, links)) if len(known) else 2 * [np.zeros(batch.num_rows, np.int64)]
+            rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~usual)])[at].astype(np.int32)), pa.array(pairs[~usual]))
+            counted = [np.diff(lists[c][1]) for c in ("a_ids", "b_ids", "a_sizes")] + [np.diff(at), best_links, sums]
+            columns = [*(pa.array(c, pa.int64()) for c in counted), pa.array(group_digests(lists), pa.string()), rest]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), *columns], names=[*carried, *SUMMARY, left_over])
+
+    kinds = {c: F.lit(0).cast("long") for c in SUMMARY} | {"groups_sha256": F.lit(""), left_over: F.array().cast("array<long>")}
     schema = aligned.select(*carried).withColumns(kinds).schema
     summed = map_batches(aligned, run, schema).withColumn(row, F.monotonically_increasing_id())
     summed = written(summed, "row-links")
@@ -351,8 +342,7 @@ def link_strength(aligned: DataFrame, vocabulary: str | None = None, pieces: str
     rare = rare.groupBy(row).agg(F.struct(F.count_if("best").alias("best"), F.sum("links").alias("links")).alias(left_over))
     more = lambda name: F.coalesce(rare[left_over][name], F.lit(0))
     return summed.join(rare, row, "left").select(
-        *(summed[c] for c in carried),
-        "n_links",
+        *(summed[c] for c in [*carried, "n_a", "n_b", "n_groups", "groups_sha256", "n_links"]),
         (summed["n_best"] + more("best")).alias("n_best"),
         (summed["count_sum"] + more("links")).alias("count_sum"),
     )
