@@ -19,7 +19,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import bpe
@@ -28,8 +29,8 @@ from .words import Texts, text_slices
 
 #: Id pairs whose counts travel to all tasks.
 FREQUENT = 1 << 17
-#: Tokens that a task lines up at once, and distinct pairs it adds up before it hands them on.
-TOKENS_HELD, PAIRS_HELD = 1 << 18, 1 << 20
+#: Distinct pairs that a task adds up before it hands them on.
+PAIRS_HELD = 1 << 20
 #: Text that a task encodes at once.
 SLICE_BYTES = 1 << 19
 SPACE = 0x20
@@ -187,6 +188,32 @@ LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 SUMMARY = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+class Tokenizers(NamedTuple):
+    """Both tokenizers' files, sent to the tasks once."""
+
+    files: Broadcast
+
+    @staticmethod
+    def sent(spark: SparkSession, vocabulary: str | None, pieces: str | None) -> Tokenizers:
+        return Tokenizers(spark.sparkContext.broadcast((bpe.read_vocabulary(vocabulary), read_pieces(pieces))))
+
+    def slices(self, batches, column: int):
+        """Runs of rows with their LISTS, each as values and offsets; ``column`` holds a space and the text."""
+        left, right, spelled = codecs(*self.files.value)
+        for batch in batches:
+            for part, texts in text_slices([batch], batch.schema.names[column], SLICE_BYTES):
+                yield part, dict(zip(LISTS, align(texts, left, right, spelled)))
+
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of each token of both tokenizers."""
+        return tuple(s.size for s in codecs(*self.files.value)[2])
+
+
+def spaced(df: DataFrame, carried: list[str], text: str) -> DataFrame:
+    """The ``carried`` columns, and last a space and the text; NULL reads as empty."""
+    return df.select(*carried, F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit(""))).alias(spare_name(df, "spaced")))
+
+
 def align_texts(df: DataFrame, vocabulary: str | None = None, pieces: str | None = None, text: str = "text") -> DataFrame:
     """``df`` without ``text``, plus its tokens under two tokenizers and the groups they form.
 
@@ -196,39 +223,16 @@ def align_texts(df: DataFrame, vocabulary: str | None = None, pieces: str | None
     every group has, in order. A text that is NULL, empty, or not spelled exactly by both
     token lists has empty ones. Existing columns of these names are replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast((bpe.read_vocabulary(vocabulary), read_pieces(pieces)))
+    tokenizers = Tokenizers.sent(df.sparkSession, vocabulary, pieces)
     carried = [c for c in df.columns if c not in (text, *LISTS)]
-    spaced = spare_name(df, "spaced")
 
     def run(batches):
-        left, right, spelled = codecs(*shared.value)
-        for batch, texts in text_slices(batches, spaced, SLICE_BYTES):
-            lists = [
-                pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.astype(np.int32)))
-                for values, at in align(texts, left, right, spelled)
-            ]
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(len(carried))), *lists], names=[*carried, *LISTS])
-
-    given = df.select(*carried, F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit(""))).alias(spaced))
+        for batch, lists in tokenizers.slices(batches, len(carried)):
+            arrays = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(v.astype(np.int32))) for v, at in lists.values()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *arrays], names=[*carried, *LISTS])
+
     empty = F.array().cast("array<int>")
-    return map_batches(given, run, df.select(*carried).withColumns({c: empty for c in LISTS}).schema)
-
-
-def token_slices(batches):
-    """Cut batches into runs of rows with about TOKENS_HELD tokens, each with its lists as values and offsets."""
-    for batch in batches:
-        ends = np.cumsum(batch.column("a_ids").value_lengths().to_numpy())
-        first = 0
-        while first < batch.num_rows:
-            before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + TOKENS_HELD, "right")))
-            part = batch.slice(first, last - first)
-            lists = {}
-            for name in LISTS:
-                column = part.column(name)
-                lists[name] = column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy())])
-            yield part, lists
-            first = last
+    return map_batches(spaced(df, carried, text), run, df.select(*carried).withColumns({c: empty for c in LISTS}).schema)
 
 
 def group_digests(lists: dict) -> list[str]:
@@ -277,20 +281,21 @@ def add_up(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct, np.bincount(which, counts, len(distinct)).astype(np.int64)
 
 
-def pair_counts(aligned: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def pair_counts(df: DataFrame, tokenizers: Tokenizers, text: str) -> DataFrame:
     """``pair``, its number of links in all texts, and whether no pair of the same b id has more."""
+    name = ["pair", "links"]
 
     def run(batches):
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for _, lists in token_slices(batches):
-            found, _ = linked_pairs(lists, sizes)
+        for _, lists in tokenizers.slices(batches, 0):
+            found, _ = linked_pairs(lists, tokenizers.sizes())
             pairs, counts = add_up(np.concatenate([pairs, found]), np.concatenate([counts, np.ones(len(found), np.int64)]))
             if len(pairs) > PAIRS_HELD:
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=name)
                 pairs, counts = pairs[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "links"])
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=name)
 
-    found = map_batches(aligned.select(*LISTS), run, "pair long, links long")
+    found = map_batches(spaced(df, [], text), run, "pair long, links long")
     totals = written(found.groupBy("pair").agg(F.sum("links").alias("links")), "pair-links")
     partner = F.col("pair").bitwiseAND(0xFFFFFFFF)
     highest = totals.groupBy(partner.alias("_b")).agg(F.max("links").alias("_most"))
@@ -298,33 +303,29 @@ def pair_counts(aligned: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> Dat
     return written(counted.select("pair", "links", (F.col("links") == F.col("_most")).alias("best")), "pair-counts")
 
 
-def vocabulary_sizes(vocabulary: str | None = None, pieces: str | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of each token of both tokenizers."""
-    left, right, _ = codecs(bpe.read_vocabulary(vocabulary), read_pieces(pieces))
-    return np.asarray(left.size_of), np.asarray(right.size_of)
-
+def link_strength(df: DataFrame, vocabulary: str | None = None, pieces: str | None = None, text: str = "text") -> DataFrame:
+    """``df`` with a summary of each row's alignment (see ``align_texts``) in place of ``text``.
 
-def link_strength(aligned: DataFrame, vocabulary: str | None = None, pieces: str | None = None) -> DataFrame:
-    """``aligned`` with a summary of each row in place of its lists.
+    n_a, n_b and n_groups count tokens and groups, and groups_sha256 is the digest of the
+    groups (see ``group_digests``). n_links counts the overlapping pairs of tokens,
+    count_sum adds up how often each one's id pair is linked in all rows, and n_best counts
+    the links whose pair is the most frequent one of its b id (ties included). Rows without
+    tokens have zeros. Existing columns of these names are replaced.
 
-    ``aligned`` is a result of ``align_texts`` and is read twice, so it should be a written
-    table. n_a, n_b and n_groups count tokens and groups, and groups_sha256 is the digest of
-    the groups (see ``group_digests``). n_links counts a row's overlapping pairs of tokens, count_sum adds up how often
-    each one's id pair is linked in all rows, and n_best counts the links whose pair is
-    the most frequent one of its b id (ties included). Rows without tokens have zeros.
-    Existing columns of these names are replaced.
+    Texts are encoded twice, once to count the pairs and once to summarise: token lists
+    are larger than the texts, and storing them costs as much as encoding again.
     """
-    sizes = vocabulary_sizes(vocabulary, pieces)
-    counts = pair_counts(aligned, sizes)
+    tokenizers = Tokenizers.sent(df.sparkSession, vocabulary, pieces)
+    counts = pair_counts(df, tokenizers, text)
     usual = counts.orderBy(F.desc("links"), "pair").limit(FREQUENT).toArrow().sort_by("pair")
-    shared = aligned.sparkSession.sparkContext.broadcast([usual.column(c).to_numpy() for c in ("pair", "links", "best")])
-    carried = [c for c in aligned.columns if c not in (*LISTS, *SUMMARY)]
-    row, left_over = spare_name(aligned, "row"), spare_name(aligned, "rare")
+    shared = df.sparkSession.sparkContext.broadcast([usual.column(c).to_numpy() for c in ("pair", "links", "best")])
+    carried = [c for c in df.columns if c not in (text, *SUMMARY)]
+    row, left_over = spare_name(df, "row"), spare_name(df, "rare")
 
     def run(batches):
         known, links, best = shared.value
-        for batch, lists in token_slices(batches):
-            pairs, at = linked_pairs(lists, sizes)
+        for batch, lists in tokenizers.slices(batches, len(carried)):
+            pairs, at = linked_pairs(lists, tokenizers.sizes())
             place = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
             usual = known[place] == pairs if len(known) else np.zeros(len(pairs), dtype=bool)
             per_row = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[at])
@@ -332,12 +333,11 @@ def link_strength(aligned: DataFrame, vocabulary: str | None = None, pieces: str
             rest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(~usual)])[at].astype(np.int32)), pa.array(pairs[~usual]))
             counted = [np.diff(lists[c][1]) for c in ("a_ids", "b_ids", "a_sizes")] + [np.diff(at), best_links, sums]
             columns = [*(pa.array(c, pa.int64()) for c in counted), pa.array(group_digests(lists), pa.string()), rest]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), *columns], names=[*carried, *SUMMARY, left_over])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*carried, *SUMMARY, left_over])
 
     kinds = {c: F.lit(0).cast("long") for c in SUMMARY} | {"groups_sha256": F.lit(""), left_over: F.array().cast("array<long>")}
-    schema = aligned.select(*carried).withColumns(kinds).schema
-    summed = map_batches(aligned, run, schema).withColumn(row, F.monotonically_increasing_id())
-    summed = written(summed, "row-links")
+    summed = map_batches(spaced(df, carried, text), run, df.select(*carried).withColumns(kinds).schema)
+    summed = written(summed.withColumn(row, F.monotonically_increasing_id()), "row-links")
     rare = summed.select(row, F.explode(left_over).alias("pair")).join(counts, "pair")
     rare = rare.groupBy(row).agg(F.struct(F.count_if("best").alias("best"), F.sum("links").alias("links")).alias(left_over))
     more = lambda name: F.coalesce(rare[left_over][name], F.lit(0))

@@ -132,7 +132,6 @@ def group_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual its links are in all documents."""
-    aligned = alignment.align_texts(table(spark, folder, "documents").select("doc_id", "text"))
-    return alignment.link_strength(written(aligned, "alignments")).select(
+    return alignment.link_strength(table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

@@ -66,8 +66,7 @@ def test_links_are_counted_over_all_texts(spark, monkeypatch):
     for frequent in (1 << 17, 20):
         monkeypatch.setattr(alignment, "FREQUENT", frequent)
         df = documents(spark, texts, n_links="x", pair=1, a_ids="y").drop("lang")
-        aligned = alignment.align_texts(df).cache()
-        rows = {r.doc_id: r for r in alignment.link_strength(aligned).collect()}
+        rows = {r.doc_id: r for r in alignment.link_strength(df).collect()}
         assert len(rows) == len(texts) and rows[0].pair == 1
         for k, (a, b, groups, links) in enumerate(expected):
             spelled = ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups)
@@ -82,4 +81,4 @@ def test_long_text_without_shared_cuts_and_no_texts(spark):
     texts = ["好" * 50_000, "a" * 100_001]
     rows = alignment.align_texts(documents(spark, texts)).orderBy("doc_id").collect()
     assert all(sum(r.a_sizes) == len(r.a_ids) > 0 and sum(r.b_sizes) == len(r.b_ids) > 0 for r in rows)
-    assert alignment.link_strength(alignment.align_texts(documents(spark, []))).count() == 0
+    assert alignment.link_strength(documents(spark, [])).count() == 0
