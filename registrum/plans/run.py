@@ -38,6 +38,7 @@ from ..schemas import EXTRACTED_COLUMNS
 from ..sources.chain import chain_cuts, failed_chains, first_landing_facts, html_ok, labelled, page_facts_from_parsed, within_cap
 from ..sources.euctr import with_block_ids, block_trials, first_per_id
 from ..sources.isrctn import elements_from_parsed, parsed_exports, trials_from_elements
+from ..sources.layouts import trials_from_own
 from ..sources.pages import CHAIN_KEY, FETCH_KEY, who_has_next
 from ..sources.parse import parse_result_pages
 from ..sources.registry import SourceSet, default_sources
@@ -69,19 +70,21 @@ def extract_pages(
     The parsed pages, the parsed exports and the facts are written under ``folder``, so a
     lost executor never parses a page again.
     """
-    spark, rules = pages.sparkSession, sources.page_rules()
+    spark, rules, readers = pages.sparkSession, sources.page_rules(), sources.readers()
+    max_pages = sources.page_caps(max_pages)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    ok_html = labelled(pages.where(within_cap(max_pages)), rules).where(html_ok(rules))
+    ok_html = labelled(pages.where(within_cap(max_pages)), rules).where(html_ok(rules, list(readers)))
     carry = ("page_id", *FETCH_KEY, "http_status", "fetched_at")
     parsed = stored(
         parse_result_pages(
             ok_html.withColumn("_who_next", who_has_next(F.col("body"), F.col("page_no"))),
             carry=(*carry, "label", "_who_next"),
             rules=rules,
+            readers=readers,
         ),
         "parsed",
     )
@@ -95,7 +98,8 @@ def extract_pages(
         F.coalesce(F.size(F.col("trials")), F.lit(0)).alias("n_trials"),
     )
     facts = stored(
-        page_facts_from_parsed(parsed, pages.where(rules != "ISRCTN"), rules).unionByName(export_facts), "facts"
+        page_facts_from_parsed(parsed, pages.where(rules != "ISRCTN"), rules, list(readers)).unionByName(export_facts),
+        "facts",
     )
 
     blocks = parsed.where(rules == "EUCTR").select(
@@ -106,6 +110,8 @@ def extract_pages(
         .unionByName(who_trials_from_grid(parsed.where(rules == "WHO_ICTRP")))
         .unionByName(trials_from_elements(elements_from_parsed(exports), sources.trial_url))
     )
+    if readers:
+        trials = trials.unionByName(trials_from_own(parsed, sources.trial_url))
     for registry in sources.with_own_extractor():
         trials = trials.unionByName(registry.extract(pages, country_codes).select(*EXTRACTED_COLUMNS))
     return ExtractedPages(facts, parsed, trials.select(*EXTRACTED_COLUMNS))
@@ -114,7 +120,7 @@ def extract_pages(
 def trials_of_kept_pages(found: ExtractedPages, sources: SourceSet, max_pages=1) -> DataFrame:
     """The trials of pages that their search chain keeps and whose search did not fail, with run_id and page_no."""
     rules = sources.page_rules()
-    cuts = chain_cuts(found.facts, max_pages, rules).where("kept").select("page_id", *FETCH_KEY)
+    cuts = chain_cuts(found.facts, sources.page_caps(max_pages), rules).where("kept").select("page_id", *FETCH_KEY)
     failed = failed_chains(found.facts, rules).select("run_id", "source", "query")
     kept = cuts.join(failed, ["run_id", "source", "query"], "left_anti").select("page_id", "run_id", "page_no")
     return found.trials.join(kept, "page_id").select(*EXTRACTED_COLUMNS, "run_id", "page_no")

@@ -22,7 +22,7 @@ from .plans import backfill, replay, run
 from .streaming import pages as streaming_pages
 from .streaming import trials as streaming_trials
 from .sources import euctr as euctr_src
-from .sources import chain, isrctn, pages, registry, who
+from .sources import chain, isrctn, layouts, pages, registry, who
 
 
 # ---------------------------------------------------------------- curation of records
@@ -466,6 +466,33 @@ def registry_run(spark, folder, root=None):
     )
 
 
+#: Pages of the registry NATREG: a section for each trial, a span for each value.
+NATREG_LAYOUT = layouts.ElementLayout(
+    trial_class="study",
+    id_attribute="data-no",
+    classes={
+        "title": "title", "status": "status", "phase": "phase", "sponsor": "sponsor", "start": "start",
+        "conditions": "condition", "interventions": "intervention", "countries": "country",
+    },
+)
+
+
+def own_layout_registry_run(spark, folder, root=None):
+    """The stored table after a run that also reads NATREG, a registry with its own page layout and next links."""
+    sources = registry.default_sources().register_layout(
+        "NATREG", NATREG_LAYOUT, lambda trial_id: F.concat(F.lit("https://natreg.example/"), trial_id)
+    )
+    return run.registry_run(
+        spark,
+        T.landed_pages(spark, folder).unionByName(T.natreg_pages(spark, folder)),
+        T.stored_trials(spark, folder),
+        T.country_codes(spark, folder),
+        T.source_priorities(spark, folder),
+        root or store.new_folder(spark, "own_layout_registry_run"),
+        sources=sources,
+    )
+
+
 def replay_crawls(spark, folder, root=None):
     """The stored table after extracting every landed crawl again and merging the crawls in time order."""
     return replay.replay_crawls(

@@ -80,6 +80,15 @@ EXTRACTED_TRIALS = StructType(
 EXTRACTED_COLUMNS = [f.name for f in EXTRACTED_TRIALS.fields]
 
 COUNTRY_CODES = StructType([StructField("code", _S), StructField("name", _S)])
+SECONDARY_IDS = StructType(
+    [
+        StructField("link_id", LongType()),
+        StructField("source", StringType()),
+        StructField("id", StringType()),
+        StructField("secondary_id", StringType()),
+    ]
+)
+
 SOURCE_PRIORITIES = StructType([StructField("source", _S), StructField("priority", IntegerType())])
 
 # The fields of an XML export <trial> that extraction reads.

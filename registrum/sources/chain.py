@@ -8,6 +8,8 @@ registry whose page rules a source follows: its own, unless a run says otherwise
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from .pages import CHAIN_KEY, FETCH_KEY, euctr_has_next, first_landings, triage_
 from .parse import parse_result_pages
 
 DEFAULT_MAX_PAGES = 1
+NO_CAP = 2**31 - 1
 FACT_COLUMNS = ["page_id", *FETCH_KEY, "http_status", "label", "has_next", "n_trials"]
 
 
@@ -30,9 +33,9 @@ def labelled(pages: DataFrame, rules: Column | None = None) -> DataFrame:
     return pages.withColumn("label", triage_label(own_rules(rules), F.col("http_status"), F.col("body")))
 
 
-def html_ok(rules: Column | None = None) -> Column:
-    """Pages whose HTML is parsed: ok EUCTR and WHO_ICTRP pages."""
-    return own_rules(rules).isin("EUCTR", "WHO_ICTRP") & (F.col("label") == "ok")
+def html_ok(rules: Column | None = None, own: Sequence[str] = ()) -> Column:
+    """Pages whose HTML is parsed: ok pages of EUCTR, WHO_ICTRP and the registries ``own`` with page readers."""
+    return own_rules(rules).isin("EUCTR", "WHO_ICTRP", *own) & (F.col("label") == "ok")
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
@@ -48,20 +51,30 @@ def page_facts(pages: DataFrame) -> DataFrame:
     return page_facts_from_parsed(parsed, pages)
 
 
-def page_facts_from_parsed(parsed: DataFrame, pages: DataFrame, rules: Column | None = None) -> DataFrame:
-    """Page facts from an existing parse of the ok HTML pages plus the other pages."""
+def page_facts_from_parsed(
+    parsed: DataFrame, pages: DataFrame, rules: Column | None = None, own: Sequence[str] = ()
+) -> DataFrame:
+    """Page facts from an existing parse of the ok HTML pages plus the other pages.
+
+    Pages of the registries ``own`` take theirs from what their page readers found.
+    """
     rules = own_rules(rules)
+    read = F.col("own").isNotNull()
+    with_id = F.filter(F.col("own.trials"), lambda t: utrim(F.coalesce(t.getField("id"), F.lit(""))) != "")
     euctr_rows = F.size(first_per_id(with_block_ids(F.col("blocks"))))
     who_rows = F.size(F.filter(F.col("grid"), lambda r: utrim(F.get(r.getField("cells"), 2)) != ""))
     parsed_facts = parsed.select(
         "page_id",
         *FETCH_KEY,
         "http_status",
-        "label",
-        F.when(rules == "EUCTR", euctr_has_next(F.col("links"))).otherwise(F.col("_who_next")).alias("has_next"),
-        F.when(rules == "EUCTR", euctr_rows).otherwise(who_rows).alias("n_trials"),
+        F.when(read, F.col("own.label")).otherwise(F.col("label")).alias("label"),
+        F.when(read, F.col("own.has_next"))
+        .when(rules == "EUCTR", euctr_has_next(F.col("links")))
+        .otherwise(F.col("_who_next"))
+        .alias("has_next"),
+        F.when(read, F.size(with_id)).when(rules == "EUCTR", euctr_rows).otherwise(who_rows).alias("n_trials"),
     )
-    other_facts = labelled(pages, rules).where(~html_ok(rules)).select(
+    other_facts = labelled(pages, rules).where(~html_ok(rules, own)).select(
         "page_id",
         *FETCH_KEY,
         "http_status",
@@ -89,6 +102,7 @@ def _max_pages_col(max_pages) -> Column:
     if isinstance(max_pages, dict):
         expr = None
         for src, n in max_pages.items():
+            n = NO_CAP if n is None else n
             expr = F.when(F.col("source") == src, F.lit(n)) if expr is None else expr.when(F.col("source") == src, F.lit(n))
         return expr.otherwise(F.lit(DEFAULT_MAX_PAGES)) if expr is not None else F.lit(DEFAULT_MAX_PAGES)
     return F.lit(int(max_pages))

@@ -102,9 +102,9 @@ def block_trials(blocks: DataFrame, country_codes: DataFrame) -> DataFrame:
     countries = F.transform(F.col("_codes"), lambda c: lookup_or_keep(code_to_name, c))
     staged = staged.withColumn("countries", countries)
     first = F.when(F.size("countries") > 0, F.element_at("countries", 1))
-    # The first country's code; a block without countries takes the first raw code
-    # of its protocol line, and an unknown first country gets the search address.
-    code = F.when(F.size("countries") > 0, lookup(name_to_code, first)).otherwise(F.col("_raw_code"))
+    # The first country's code, or the first code of the protocol line where the
+    # block names no country or an unknown one.
+    code = F.coalesce(lookup(name_to_code, first), F.col("_raw_code"))
     phase_raw = F.when(F.col("phase_text") != "", F.col("phase_text")).otherwise(
         rules.phase_from_title(F.col("full_title"))
     )

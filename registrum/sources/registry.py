@@ -1,8 +1,9 @@
 """The registries a run reads, as data: name -> page extractor and priority.
 
-A further registry is added in one place: by its extractor (a function from the
-landed-page table to extracted trial rows) and its dedupe priority, or, where its pages
-look like those of a known registry, by that registry's name. Triage, search chains,
+A further registry is added in one place: by a page reader for its own layout, or, where
+its pages look like those of a known registry, by that registry's name. Where its trials
+come from pages that other registries own, an extractor (a function from the landed-page
+table to extracted trial rows) does. Triage, search chains,
 extraction, curation, merge and reports do not name it.
 """
 
@@ -18,6 +19,8 @@ from ..functions.urls import isrctn_url
 from ..schemas import EXTRACTED_COLUMNS
 from .euctr import euctr_trials
 from .isrctn import elements_from_parsed, parsed_exports, trials_from_elements
+from .layouts import PageReader, trials_from_own
+from .parse import parse_result_pages
 from .who import who_grid_trials
 
 Extractor = Callable[[DataFrame, DataFrame], DataFrame]
@@ -29,17 +32,19 @@ BUILT_IN: dict[str, Extractor] = {
 
 @dataclass(frozen=True)
 class Registry:
-    """A registry: its source name, page extractor and dedupe priority.
+    """A registry: its source name, page extractor and dedupe priority (None ranks it last).
 
-    ``like`` names the built-in registry whose page rules it follows, and ``trial_url``
-    builds the address of a trial whose export gives none.
+    ``like`` names the built-in registry whose page rules it follows, ``read_page`` reads
+    pages of its own layout, and ``trial_url`` builds the address of a trial whose page
+    gives none.
     """
 
     name: str
     extract: Extractor
-    priority: int
+    priority: int | None
     like: str | None = None
     trial_url: Callable[[Column], Column] | None = None
+    read_page: PageReader | None = None
 
 
 @dataclass
@@ -67,6 +72,34 @@ class SourceSet:
         self.registries[name] = Registry(name, extract, priority, like, trial_url)
         return self
 
+    def register_layout(
+        self, name: str, read_page: PageReader, trial_url: Callable[[Column], Column], priority: int | None = None
+    ) -> SourceSet:
+        """Add a registry whose pages have a layout of their own.
+
+        ``read_page`` gives the triage label, next link and trials of each page that was
+        fetched with success (see ``layouts``). All pages of its searches are read, up to
+        the first that is rejected, empty or without a next link.
+        """
+
+        def extract(pages: DataFrame, _codes: DataFrame) -> DataFrame:
+            own = pages.where((F.col("source") == name) & (F.col("http_status") == 200))
+            return trials_from_own(parse_result_pages(own, readers={name: read_page}).where("own.label = 'ok'"), trial_url)
+
+        self.registries[name] = Registry(name, extract, priority, name, trial_url, read_page)
+        return self
+
+    def readers(self) -> dict[str, PageReader]:
+        """The page readers of the registries with a layout of their own."""
+        return {r.name: r.read_page for r in self.registries.values() if r.read_page}
+
+    def page_caps(self, max_pages):
+        """``max_pages`` with no cap for the registries that have their own layout."""
+        if max_pages is None or not self.readers():
+            return max_pages
+        given = max_pages if isinstance(max_pages, dict) else {name: max_pages for name in self.registries}
+        return given | {name: None for name in self.readers() if not isinstance(max_pages, dict) or name not in max_pages}
+
     def page_rules(self) -> Column:
         """The built-in registry whose page rules the row's source follows."""
         rules = F.col("source")
@@ -97,14 +130,12 @@ class SourceSet:
 
     def priorities(self, spark) -> DataFrame:
         """The registered priorities alone, as a (source, priority) table."""
-        rows = [(r.name, r.priority) for r in self.registries.values()]
+        rows = [(r.name, r.priority) for r in self.registries.values() if r.priority is not None]
         return spark.createDataFrame(rows, "source string, priority int")
 
     def with_priorities(self, priorities: DataFrame) -> DataFrame:
         """Listed priorities, plus registered ones for sources the table lacks."""
-        extra = priorities.sparkSession.createDataFrame(
-            [(r.name, r.priority) for r in self.registries.values()], "source string, priority int"
-        )
+        extra = self.priorities(priorities.sparkSession)
         return priorities.unionByName(extra.join(priorities.select("source"), "source", "left_anti")).select(
             "source", F.col("priority").cast("int")
         )

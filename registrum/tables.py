@@ -10,12 +10,15 @@ from . import schemas
 
 _SCHEMAS = {
     "landed_pages": schemas.LANDED_PAGES,
+    "crawl_pages": schemas.LANDED_PAGES,
+    "natreg_pages": schemas.LANDED_PAGES,
     "trial_records": schemas.TRIAL_RECORDS,
     "run_records": schemas.TRIAL_RECORDS,
     "stored_trials": schemas.STORED_TRIALS,
     "published_trials": schemas.STORED_TRIALS,
     "country_codes": schemas.COUNTRY_CODES,
     "source_priorities": schemas.SOURCE_PRIORITIES,
+    "secondary_ids": schemas.SECONDARY_IDS,
 }
 
 
@@ -32,6 +35,14 @@ def landed_pages(spark, folder):
     return read_table(spark, folder, "landed_pages")
 
 
+def crawl_pages(spark, folder):
+    return read_table(spark, folder, "crawl_pages")
+
+
+def natreg_pages(spark, folder):
+    return read_table(spark, folder, "natreg_pages")
+
+
 def trial_records(spark, folder):
     return read_table(spark, folder, "trial_records")
 
@@ -54,3 +65,7 @@ def country_codes(spark, folder):
 
 def source_priorities(spark, folder):
     return read_table(spark, folder, "source_priorities")
+
+
+def secondary_ids(spark, folder):
+    return read_table(spark, folder, "secondary_ids")

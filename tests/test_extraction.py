@@ -173,6 +173,25 @@ def test_euctr_address_for_unknown_and_missing_countries(spark):
                                 {"page_id": 2, "source": "EUCTR", "body": raw_only}])
     rows = {r["page_id"]: r for r in euctr_src.euctr_trials(pages, codes_frame(spark)).collect()}
     assert rows[1]["countries"] == ["XX", "Germany"]
-    assert rows[1]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/search?query=2017-004821-36"
+    assert rows[1]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/trial/2017-004821-36/XX"
     assert rows[2]["countries"] == []
     assert rows[2]["source_url"] == "https://www.clinicaltrialsregister.eu/ctr-search/trial/2017-004821-36/FR"
+
+
+def test_cells_of_a_nested_table_belong_to_its_own_rows(spark):
+    row = "<tr><td>Recruiting</td><td></td><td>{}</td><td></td><td>{}</td><td>03/04/2020</td><td></td></tr>"
+    nested = "<table><tr><th>Part</th><td>a</td><td>b</td></tr></table>"
+    pager = f"<tr><td colspan='7'><table>{row.format('N-2', 'Inner row')}</table></td></tr>"
+    body = f"<table id='GridView1'>{row.format('N-1', 'Title ' + nested)}{pager}</table>"
+    rows = who.who_grid_trials(pages_frame(spark, [{"page_id": 1, "source": "WHO_ICTRP", "body": body}])).collect()
+    assert [(r.pos, r.id, r.title) for r in rows] == [(0, "N-1", "Title Partab"), (1, "N-2", "Inner row")]
+
+
+def test_keyword_lists_of_exports_lose_their_markup(spark):
+    body = (
+        "<trials><trial><main><trial_id>I-1</trial_id></main>"
+        "<intervention_keyword><i_keyword>&lt;b&gt;Drug&lt;/b&gt;  A</i_keyword></intervention_keyword>"
+        "<countries><country2>&lt;i&gt;Spain&lt;/i&gt;</country2></countries></trial></trials>"
+    )
+    row = isrctn.xml_trials(pages_frame(spark, [{"page_id": 1, "source": "ISRCTN", "body": body}])).first()
+    assert (row.interventions, row.countries) == (["Drug A"], ["Spain"])

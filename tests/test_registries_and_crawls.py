@@ -11,6 +11,8 @@ from registrum.operators import store
 from registrum.plans.replay import replay_crawls
 from registrum.plans.run import crawl_report, registry_run
 from registrum.schemas import EXTRACTED_TRIALS, STORED_TRIALS
+from registrum.sources import html
+from registrum.sources.layouts import ElementLayout, PageContents
 from registrum.sources.registry import default_sources
 
 
@@ -43,6 +45,51 @@ def test_registered_registries_reach_the_stored_table(spark):
     assert [tuple(r) for r in rejected] == [(3, "html_not_xml")]
 
 
+def _leaflet(no, *trials, follows=True):
+    """A page of a made-up registry: one list item for each trial."""
+    items = "".join(f'<li class="entry x" data-key="{i}"><b class="name">{t}</b><i class="topic">Gout</i><i class="topic">gout</i></li>' for i, t in trials)
+    link = '<a rel="nofollow next" href="?p=2">more</a>' if follows else ""
+    return {"page_id": no, "source": "LEAFLETS", "page_no": no, "body": f"<ul>{items}</ul>{link}"}
+
+
+LEAFLETS = ElementLayout("entry", "data-key", {"title": "name", "conditions": "topic"})
+
+
+def test_a_registry_with_its_own_layout_keeps_all_pages_of_its_searches(spark):
+    rows = [
+        _leaflet(1, ("L-1", " First "), ("", "No id")),
+        _leaflet(2, ("L-2", "Second"), ("L-1", "Repeated")),
+        _leaflet(3, ("L-3", "Third"), follows=False),
+        _leaflet(4, ("L-4", "Behind the last page")),
+        {**_leaflet(5, ("", "Blank")), "query": "gap", "page_no": 1},
+        {**_leaflet(6, ("L-6", "After an empty page")), "query": "gap", "page_no": 2},
+        {"page_id": 7, "source": "LEAFLETS", "query": "down", "http_status": 503, "body": ""},
+        {"page_id": 8, "source": "ISRCTN", "body": ISRCTN_XML},
+    ]
+    sources = default_sources().register_layout("LEAFLETS", LEAFLETS, lambda i: F.concat(F.lit("https://l.example/"), i))
+    root = store.new_folder(spark, "layout-test")
+    empty = spark.createDataFrame([], STORED_TRIALS)
+    table = registry_run(spark, pages_frame(spark, rows), empty, codes_frame(spark), priorities_frame(spark), root, sources=sources)
+    got = {r.id: (r.title, r.conditions, r.source_url) for r in table.where("source = 'LEAFLETS'").drop("created_at", "updated_at", "ingested_at").collect()}
+    assert got == {i: (t, ["Gout"], f"https://l.example/{i}") for i, t in [("L-1", "First"), ("L-2", "Second"), ("L-3", "Third")]}
+    assert table.count() == 4
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/work/*/quarantine").collect()] == [(7, "http_error")]
+
+
+def _closed_pages(root):
+    return PageContents(label="moved" if "moved" in html.text_of(root) else "ok", trials=[{"id": "M-1"}])
+
+
+def test_a_page_reader_can_reject_a_page(spark):
+    pages = pages_frame(spark, [{"page_id": 1, "source": "M", "body": "we moved"}, {"page_id": 2, "source": "M", "query": "b", "body": "here"}])
+    sources = default_sources().register_layout("M", _closed_pages, lambda i: i)
+    root = store.new_folder(spark, "reader-test")
+    table = registry_run(spark, pages, spark.createDataFrame([], STORED_TRIALS), codes_frame(spark), priorities_frame(spark), root, sources=sources)
+    assert table.count() == 1
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/work/*/quarantine").collect()] == [(1, "moved")]
+    assert sources.extract_all(pages, codes_frame(spark)).count() == 1
+
+
 def test_replayed_crawls_equal_one_run_after_another(spark):
     later = T0 + dt.timedelta(days=2)
     pages = pages_frame(spark, [
