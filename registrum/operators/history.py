@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from .. import sql_fragments as _sql
 from ..functions.ids import normalise_id
+from ..functions.text import utrim
+from ..functions.vocab import normalise_status
 from ..schemas import ARRAY_COLUMNS, KEY_COLUMNS, STORED_COLUMNS, STORED_TRIALS, VALUE_COLUMNS
 from .curate import clean_for_dedupe, first_seen_order, priority_column
 from .store import one_row_per_key, read_by_source
@@ -164,6 +166,51 @@ def status_history(records: DataFrame, stored: DataFrame, priorities: DataFrame,
     )
 
 
+VERSIONED_COLUMNS = [c for c in VALUE_COLUMNS if c != "ingested_at"]
+
+
+def trial_versions(records: DataFrame, priorities: DataFrame, default_ts) -> DataFrame:
+    """Every version of each (id, source) in the runs' curated batches, and when it was valid.
+
+    A run that changes any of the VERSIONED_COLUMNS starts a version; a list changes with
+    any element or their order. Of runs that end at the same time only the last one
+    counts. A version is valid from its run's time up to the next version's; the last one
+    has no end, and runs without the trial end nothing.
+    """
+    batches = run_batches(records, priorities, run_timestamps(records, default_ts))
+    key = Window.partitionBy(*KEY_COLUMNS).orderBy("run_ts", "run_id")
+    in_time = batches.withColumn("_next_ts", F.lead("run_ts").over(key)).where("_next_ts IS NULL OR _next_ts != run_ts")
+    values = F.struct(*VERSIONED_COLUMNS)
+    seen = in_time.withColumn("_before", F.lag(values).over(key))
+    started = seen.where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
+    return started.select(
+        *KEY_COLUMNS,
+        F.row_number().over(key).alias("version"),
+        F.col("run_ts").alias("valid_from"),
+        F.lead("run_ts").over(key).alias("valid_to"),
+        *VERSIONED_COLUMNS,
+    )
+
+
+def trials_as_of(records: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each record with a fetch time and an id, the version of its trial that was valid then.
+
+    version, valid_from, title and status are NULL before the trial's first version;
+    record_status is the record's own. The versions of a trial, one for each run at the
+    most, meet its records as one list: an equal-key join without a condition on times,
+    which Spark splits where a trial has very many records.
+    """
+    held = versions.groupBy(*KEY_COLUMNS).agg(F.collect_list(F.struct("version", "valid_from", "valid_to", "title", "status")).alias("_held"))
+    fetched = records.select(
+        "record_id", utrim(F.col("id")).alias("id"), utrim(F.col("source")).alias("source"), "ingested_at",
+        normalise_status(F.col("status")).alias("record_status"),
+    ).where("ingested_at IS NOT NULL AND id != ''")
+    at = F.col("ingested_at")
+    valid = F.filter("_held", lambda v: (v["valid_from"] <= at) & (v["valid_to"].isNull() | (at < v["valid_to"])))
+    found = fetched.join(held, KEY_COLUMNS, "left").select("record_id", F.get(valid, F.lit(0)).alias("v"), "record_status")
+    return found.select("record_id", "v.version", "v.valid_from", "v.title", "v.status", "record_status")
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL
 
 

@@ -23,13 +23,13 @@ def replay_crawls(
     priorities: DataFrame,
     root: str,
     sources: SourceSet | None = None,
-    crawls_per_step: int = 1,
+    crawls_per_step: int | None = None,
 ) -> DataFrame:
     """The stored table after all crawls, each merged at the time of its latest fetch.
 
     All pages are parsed in one job, without a page cap; their trials and the quarantine
-    are written under ``root``. The crawls are then merged in (run_ts, run_id) order and
-    ``crawls_per_step`` of them published at a time. Calling again with the same ``root``
+    are written under ``root``. The crawls are then merged in (run_ts, run_id) order, all
+    that are not yet recorded in one merge, or ``crawls_per_step`` of them at a time. Calling again with the same ``root``
     skips a finished extraction and the crawls already published.
     """
     root, sources = root.rstrip("/"), sources or default_sources()

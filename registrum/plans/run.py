@@ -132,7 +132,12 @@ def rejected_pages(facts: DataFrame) -> DataFrame:
 
 
 def crawl_report(pages: DataFrame, country_codes: DataFrame, folder: str, sources: SourceSet | None = None) -> DataFrame:
-    """Per search of each crawl: pages landed, rejected, without trials and read by a fallback layout, and trials.
+    """Per search of each crawl: pages landed, rejected, without trials and read by a fallback layout, and trials."""
+    return search_figures(pages, country_codes, folder, sources).drop("fetched_pages")
+
+
+def search_figures(pages: DataFrame, country_codes: DataFrame, folder: str, sources: SourceSet | None = None) -> DataFrame:
+    """The columns of ``crawl_report`` and fetched_pages, the pages with status 200.
 
     A page landed again counts once. ``folder`` takes the parsed pages. Trials are
     counted by page first, so a search with most of the pages is spread over tasks.
@@ -153,6 +158,7 @@ def crawl_report(pages: DataFrame, country_codes: DataFrame, folder: str, source
         F.count_if(rejected).alias("rejected_pages"),
         F.count_if(~rejected & F.col("trials").isNull()).alias("empty_pages"),
         F.count_if("fallback").alias("fallback_pages"),
+        F.count_if(F.col("http_status") == 200).alias("fetched_pages"),
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("trials", "untitled", "undated")],
     )
 

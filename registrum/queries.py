@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from . import tables as T
 from .functions import arrays, dates, euctr, ids, lookups, text, urls, vocab
-from .operators import curate, history, links, report, sketches, snapshots, store, stored
-from .plans import backfill, replay, run
+from .operators import curate, history, links, reconcile, report, sketches, snapshots, store, stored
+from .plans import backfill, crawls, replay, run
+from .streaming import chains
 from .streaming import pages as streaming_pages
 from .streaming import trials as streaming_trials
 from .sources import euctr as euctr_src
@@ -521,9 +522,43 @@ def status_history(spark, folder):
     )
 
 
+def trial_versions(spark, folder):
+    """Every version of each extracted trial record with the time span in which it was valid; merges overwrite them."""
+    return history.trial_versions(T.run_records(spark, folder), T.source_priorities(spark, folder), backfill.DEFAULT_TS)
+
+
+def trials_as_of(spark, folder):
+    """For every fetched record the version of its trial that was valid then, to see what the fetch found changed."""
+    return history.trials_as_of(T.run_records(spark, folder), trial_versions(spark, folder))
+
+
+def layout_alerts(spark, folder):
+    """Crawls in which a search yields far fewer titled trials per page than before, as after a layout change."""
+    return crawls.layout_alerts(T.crawl_pages(spark, folder), T.country_codes(spark, folder), store.new_folder(spark, "layout_alerts"))
+
+
+def retired_trials_report(spark, folder):
+    """Trials soft-deleted per registry and crawl, to notice a listing that came in incomplete."""
+    return crawls.retired_trials_report(
+        T.crawl_pages(spark, folder), T.country_codes(spark, folder), T.source_priorities(spark, folder),
+        store.new_folder(spark, "retired_trials_report"),
+    )
+
+
+def reconciled_status(spark, folder):
+    """One status for each EUCTR trial whose countries disagree, by how far each country can be trusted."""
+    blocks = euctr_src.first_per_page(T.landed_pages(spark, folder))
+    return reconcile.reconciled_status(reconcile.country_votes(blocks))
+
+
 # ---------------------------------------------------------------- estimates and links
 
 
+def study_clusters(spark, folder):
+    """All registrations of a study across registries, joined by the further ids that registries print."""
+    return snapshots.study_clusters(T.stored_trials(spark, folder), T.secondary_ids(spark, folder))
+
+
 def approx_distinct_trials(spark, folder):
     """Estimated distinct normalised ids per source and overall, from mergeable sketches."""
     return sketches.distinct_trial_keys(T.trial_records(spark, folder))
@@ -565,6 +600,12 @@ def stream_landed_pages(spark, folder, root=None):
     return streaming_pages.stream_landed_pages(spark, _landing(folder, "landed_pages"), codes, root)
 
 
+def stream_page_chain(spark, folder, root=None):
+    """Which pages belong to the unbroken chain of their search, decided as they land in any order."""
+    root = root or store.new_folder(spark, "stream_page_chain")
+    return chains.stream_page_chain(spark, _landing(folder, "crawl_pages"), root)
+
+
 def stream_upsert_trials(spark, folder, root=None):
     """The stored table after merging extracted runs as they land, in run order whatever the arrival order."""
     root = root or store.new_folder(spark, "stream_upsert_trials")

@@ -115,6 +115,19 @@ def within_cap(max_pages=DEFAULT_MAX_PAGES) -> Column:
     return F.col("page_no") <= _max_pages_col(max_pages)
 
 
+def chain_steps(facts: DataFrame, rules: Column | None = None) -> DataFrame:
+    """page_id, fetch key, ``ok`` and ``leads_on`` of each page: whether it can be kept, and whether the next one can.
+
+    A WHO 'no_records' page is ok and empty. A page leads on if it is ok, links to a next
+    page and isn't empty; an empty WHO page 1 doesn't stop its chain, and ISRCTN searches
+    have one page.
+    """
+    rules = own_rules(rules)
+    ok = F.col("label").isin("ok", "no_records")
+    filled = (F.col("n_trials") > 0) | ((rules == "WHO_ICTRP") & (F.col("page_no") == 1))
+    return facts.select("page_id", *FETCH_KEY, ok.alias("ok"), (ok & F.col("has_next") & filled & (rules != "ISRCTN")).alias("leads_on"))
+
+
 def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES, rules: Column | None = None) -> DataFrame:
     """page_id and kept for the first landing of every fetch within the cap.
 
@@ -128,25 +141,13 @@ def chain_cuts(facts: DataFrame, max_pages=DEFAULT_MAX_PAGES, rules: Column | No
     # partition. The first-landing window is keyed by the whole fetch key on purpose:
     # sharing the chain key's partitioning would save one shuffle of these slim rows
     # but put every page of a hot search in one task.
-    rules = own_rules(rules)
-    f = first_landing_facts(facts.where(within_cap(max_pages)))
-    ok = F.col("label").isin("ok", "no_records")
-    empty = F.col("n_trials") == 0
-    continues = (
-        ok
-        & F.col("has_next")
-        & (~empty | ((rules == "WHO_ICTRP") & (F.col("page_no") == 1)))
-        & (rules != "ISRCTN")
-    )
+    f = chain_steps(first_landing_facts(facts.where(within_cap(max_pages))), rules)
     chain = Window.partitionBy(*CHAIN_KEY).orderBy("page_no")
     before = chain.rowsBetween(Window.unboundedPreceding, -1)
-    staged = f.withColumns(
-        {
-            "_continues": continues,
-            "_seq": F.row_number().over(chain),
-        }
-    ).withColumn("_prev_ok", F.coalesce(F.bool_and("_continues").over(before), F.lit(True)))
-    kept = (F.col("_seq") == F.col("page_no")) & ok & F.col("_prev_ok")
+    staged = f.withColumn("_seq", F.row_number().over(chain)).withColumn(
+        "_prev_ok", F.coalesce(F.bool_and("leads_on").over(before), F.lit(True))
+    )
+    kept = (F.col("_seq") == F.col("page_no")) & F.col("ok") & F.col("_prev_ok")
     return staged.select("page_id", *CHAIN_KEY, "page_no", kept.alias("kept"))
 
 

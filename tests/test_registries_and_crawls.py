@@ -104,7 +104,8 @@ def test_replayed_crawls_equal_one_run_after_another(spark):
         table = registry_run(spark, pages.where(F.col("run_id") == run_id), table, codes, ranks, root, run_ts=ts, max_pages=None)
     root = store.new_folder(spark, "replay-test")
     empty = spark.createDataFrame([], STORED_TRIALS)
-    replayed = replay_crawls(spark, pages, empty, codes, ranks, root)
+    assert_same_rows(spark_rows(replay_crawls(spark, pages, empty, codes, ranks, store.new_folder(spark, "replay-once"))), spark_rows(table))
+    replayed = replay_crawls(spark, pages, empty, codes, ranks, root, crawls_per_step=1)
     assert replayed.count() == 2
     assert_same_rows(spark_rows(replayed), spark_rows(table))
     published = store.list_snapshots(spark, root)
