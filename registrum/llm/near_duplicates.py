@@ -113,11 +113,15 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 
 def full_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, shingles (the hashes of its whole set) and sketch of every document; each must have a word."""
+    """doc_id, shingles (the hashes of its whole set) and sketch of every document with a word."""
 
     def run(batches):
         for batch, texts in text_slices(batches):
-            sets = shingle_sets(texts)
+            every = shingle_sets(texts)
+            filled = [k for k, s in enumerate(every) if len(s)]
+            if not filled:
+                continue
+            sets, batch = [every[k] for k in filled], batch.take(pa.array(filled))
             bounds = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets).view(np.int64)))
             sketches = pa.array([sketch(x) for x in sets], pa.list_(pa.int64()))

@@ -46,3 +46,11 @@ def test_components_of_chains_stars_and_loops(spark):
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     want = {i: 100 for i in range(100, 161)} | {7: 7, 4: 4, 5: 4} | {i: 7 for i in range(20, 60)}
     assert {r.id: r.component for r in found} == want and len(found) == len(want)
+
+
+def test_an_id_with_a_full_and_a_blank_text(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text), (1, " "), (2, text + " end"), (3, None), (3, text)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 5
+    assert {r.component_id for r in found if r.n_shingles} == {1}
