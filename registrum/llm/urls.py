@@ -32,14 +32,16 @@ def folder(path: Column) -> Column:
     return F.regexp_extract(path, "^(?s:.*)/", 0)
 
 
-def parent_domains(host: Column) -> Column:
+def parent_domains(host: Column, most_parts: int) -> Column:
+    """``host`` and its parent domains, those with at most ``most_parts`` parts."""
     parts = F.split(host, "[.]")
-    return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+    first = F.greatest(F.lit(1), F.size(parts) - (most_parts - 1))
+    return F.transform(F.sequence(first, F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
 
 
-def parent_folders(path: Column) -> Column:
-    """The empty path and every beginning of ``path`` that ends in a slash."""
-    parts = F.split(path, "/")
+def parent_folders(path: Column, deepest: int) -> Column:
+    """The empty path and every beginning of ``path`` that ends in one of its first ``deepest`` slashes."""
+    parts = F.split(path, "/", deepest + 1)
     return F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.when(i > 0, "/").otherwise("")))
 
 
@@ -73,9 +75,12 @@ def filter_urls(df: DataFrame, listed: DataFrame, url: str = "url") -> DataFrame
     host, path = host_and_path(F.col(url))
     addressed = df.withColumns({"host": host, "path": path}).drop("rule", "verdict")
 
+    # Keys with more parts or folders than any entry has can't be listed.
+    count = lambda column, mark: F.max(F.length(column) - F.length(F.replace(F.col(column), F.lit(mark), F.lit(""))))
+    dots, slashes = (n or 0 for n in entries.agg(count("host", "."), count("start", "/")).first())
     addresses = addressed.select("host", "path").distinct().select(F.col("host").alias("of_host"), F.col("path").alias("of_path"))
-    keys = addresses.select("*", F.explode(parent_domains(F.col("of_host"))).alias("host"))
-    keys = keys.select("*", F.explode(parent_folders(F.col("of_path"))).alias("start"))
+    keys = addresses.select("*", F.explode(parent_domains(F.col("of_host"), dots + 1)).alias("host"))
+    keys = keys.select("*", F.explode(parent_folders(F.col("of_path"), slashes)).alias("start"))
     word, bits = word_and_bits(F.col("host"), F.col("start"))
     possible = (
         keys.withColumns({"word": word, "own": bits})
@@ -87,6 +92,6 @@ def filter_urls(df: DataFrame, listed: DataFrame, url: str = "url") -> DataFrame
     order = F.struct((-F.length("rule")).alias("length"), "rule", "verdict")
     best = fits.groupBy("of_host", "of_path").agg(F.min(order).alias("best"))
     same = (addressed["host"] == best["of_host"]) & (addressed["path"] == best["of_path"])
-    return addressed.join(best, same, "left").withColumns(
-        {"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit("allow"))}
-    ).drop("of_host", "of_path", "best")
+    return addressed.join(best, same, "left").select(
+        *(addressed[c] for c in addressed.columns), best["best"]["rule"].alias("rule"), F.coalesce(best["best"]["verdict"], F.lit("allow")).alias("verdict")
+    )
