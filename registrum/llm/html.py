@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from .boosting import Tree, fit_trees, log_odds
 from .scratch import map_batches
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>|<[!?][^>]*>""", re.S)
+#: Attributes are matched without second tries, so a page that ends within a tag costs no more than others; that tag is dropped.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)|<[!?][^>]*>""", re.S)
 #: Whole attributes, so that no word inside a value is taken for a name.
 ATTRIBUTES = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 #: Elements whose content is no text of the page.
@@ -277,7 +278,11 @@ def train(prose: list[str], pages: int = 900) -> list[Tree]:
 
 
 def fit(pages: DataFrame, sampled: int = 200) -> list[Tree]:
-    """A model trained on layouts around the prose of at most ``sampled`` pages, picked by a hash of page_id."""
+    """A model trained on layouts around the prose of at most ``sampled`` pages, picked by a hash of page_id.
+
+    The prose only fills made-up layouts, so the first 100,000 characters of a page and 400
+    words of its longest block are enough.
+    """
     rows = pages.where("html IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id").select("page_id").limit(sampled)
     prose = pages.join(F.broadcast(rows), "page_id", "left_semi").select("page_id", F.substring("html", 1, 100_000).alias("html")).toPandas().sort_values("page_id")
     return train([max((t for _, t, _ in Page(h).blocks), key=len, default="") for h in prose["html"][:sampled]])

@@ -65,3 +65,10 @@ def test_scripts_end_at_their_own_end_tag_only():
 
 def test_model_without_pages(spark):
     assert html.fit(spark.createDataFrame([], "page_id long, html string"))
+
+
+def test_a_page_cut_off_within_a_tag_of_many_attributes(model):
+    tag = "<div " + " ".join(f'data-a{i}="some value {i}" b{i}=\'x\'' for i in range(100))
+    for end in ("", ' class="', " title='it", ' "'):
+        page = html.Page(f"<article><p>First words.</p>{tag}{end}")
+        assert [t for _, t, _ in page.blocks] == ["First words."]
