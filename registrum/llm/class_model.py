@@ -35,8 +35,10 @@ SINGLY = 1024
 BLOCKS, TURNS = 2, 2
 #: Word pairs that a task holds at once, and those in a row of their table; a batch of rows stays below 32 MB.
 PAIRS_HELD, PAIRS_ROW = 1 << 21, 256
-#: Words at most whose counts travel to all tasks.
-FREQUENT = 100_000
+#: Distinct words that a task counts before it hands them on.
+WORDS_HELD = 1 << 21
+#: Words at most whose counts travel to all tasks, 16 bytes each.
+FREQUENT = 1_000_000
 #: Hash that stands for the end of a text, and the class that holds nothing else.
 END, END_CLASS = np.uint64(0xE4D), 0
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -163,11 +165,30 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = 6) -> np.ndarray:
 def count_words(documents: DataFrame) -> DataFrame:
     """``word`` (its hash), ``tail`` and ``n``, the number of its occurrences in all texts."""
 
+    def add_up(held):
+        """Distinct words of several counts, in order, with their tails and summed numbers."""
+        word, tail, n = map(np.concatenate, zip(*held))
+        word, first, which = np.unique(word, return_index=True, return_inverse=True)
+        return word, tail[first], np.bincount(which, n, len(word)).astype(np.int64)
+
+    def rows(word, tail, n):
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(tail), pa.array(n)], names=["word", "tail", "n"])
+
     def run(batches):
-        for _, texts in text_slices(batches, "text", 4 * SLICE_BYTES):
+        held, size = [], 0
+        for _, texts in text_slices(batches, "text", 2 * SLICE_BYTES):
             tokens = tokens_of(texts)
             word, first, n = np.unique(tokens.word, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(tokens.tail[first]), pa.array(n)], names=["word", "tail", "n"])
+            held.append((word, tokens.tail[first], n))
+            size += len(word)
+            if size > WORDS_HELD:
+                held = [add_up(held)]
+                size = len(held[0][0])
+                if size > WORDS_HELD // 2:
+                    yield rows(*held[0])
+                    held, size = [], 0
+        if held:
+            yield rows(*add_up(held))
 
     counted = map_batches(documents.select("text"), run, "word long, tail long, n long")
     return counted.groupBy("word").agg(F.first("tail").alias("tail"), F.sum("n").alias("n"))
