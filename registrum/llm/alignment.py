@@ -156,9 +156,8 @@ def align(texts: Texts, left: bpe.Codec, right: bpe.Codec, spelled: tuple[Spelle
     """Ids of both tokenizers and tokens in each group of both, each as values and offsets by text."""
     ids, offsets, ends = [], [], []
     encoded = [codec.encode(texts) for codec in (left, right)]
-    fit = np.diff(texts.offsets) > 1
-    for s, (values, at) in zip(spelled, encoded):
-        fit &= s.same(values, at, texts)
+    # Byte-level tokens always spell their text.
+    fit = (np.diff(texts.offsets) > 1) & spelled[1].same(*encoded[1], texts)
     for s, (values, at) in zip(spelled, encoded):
         count = np.diff(at)
         values = values[np.repeat(fit, count)]

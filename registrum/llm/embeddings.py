@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from registrum.operators.components import connected_components
+
 from .scratch import map_batches, ship_package, written
 
 #: Vectors of a block, of which a task holds two at a time.

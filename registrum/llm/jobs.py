@@ -58,7 +58,7 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document under the base rules and its host's record."""
     documents = table(spark, folder, "documents").select("doc_id", "source", "text")
     measured = written(quality.text_measures(documents).drop("text"), "text-measures")
-    judged = quality.judge(measured, quality.host_records(measured))
+    judged = quality.judge(measured, written(quality.host_records(measured), "host-records"))
     return judged.select("doc_id", "measures.*", "base_failed", "kept")
 
 

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from registrum.operators.components import connected_components
+
 from .scratch import map_batches, written
 from .words import Texts, hash_ranges, mix, split_words, text_slices, window_hashes
 

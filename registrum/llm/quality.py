@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .scratch import map_batches
+from .scratch import map_batches, spare_name
 from .words import WHITE, Texts, hash_ranges, mix, per_text, split_words, text_slices, window_hashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 LEAST_WORDS = 50
 #: A host is poor if its failure rate exceeds this with 95 % probability.
-POOR_HOST_RATE = 0.5
+POOR_HOST_RATE = 0.05
 
 
 def measure(texts: Texts) -> dict[str, np.ndarray]:
@@ -145,7 +145,8 @@ def judge(
     stricter one. Columns of these names are replaced.
     """
     m = F.col(measures)
-    poor = hosts.where("poor_host").select(F.col("host").alias("_host"))
-    marked = measured.join(poor, measured[host] == poor["_host"], "left")
-    kept = ~base_failure(m) & (F.col("_host").isNull() | ~strict_failure(m))
-    return marked.withColumns({failed: base_failure(m), verdict: kept}).drop("_host")
+    poor_name = spare_name(measured, "poor_host")
+    poor = hosts.where("poor_host").select(F.col("host").alias(poor_name))
+    marked = measured.join(poor, measured[host] == poor[poor_name], "left")
+    kept = ~base_failure(m) & (F.col(poor_name).isNull() | ~strict_failure(m))
+    return marked.withColumns({failed: base_failure(m), verdict: kept}).drop(poor_name)

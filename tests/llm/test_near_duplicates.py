@@ -5,7 +5,7 @@ import re
 from texts import documents, odd_texts, random_texts
 
 from registrum.llm import near_duplicates
-from registrum.llm.components import connected_components
+from registrum.operators.components import connected_components
 
 
 def shingles(text):

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import os
+import random
 import sys
 
 from pyspark.sql import functions as F
-from texts import documents, odd_texts, random_texts
+from texts import SCHEMA, documents, odd_texts, random_texts
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
@@ -27,6 +28,18 @@ def test_stages_keep_columns_and_drop_what_they_should(spark, odd_dir):
     assert set(range(first, first + 6)) <= ids and not {0, 1, 2, 3, first + 6, first + 7} & ids
 
 
+def test_documents_in_other_languages_leave(spark, odd_dir):
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    kinds = {"xx": ["kori", "mato", "velu", "sanko"], "yy": ["schtra", "pfungt", "zwerk", "ichkei"]}
+    rows = [(i, " ".join(rng.choice(kinds[k]) + rng.choice("aeiou") for _ in range(60)), k, "h") for i, k in enumerate(["xx", "yy"] * 40)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("_language", F.lit(5))
+    kept = corpus_pipeline.keep_languages(spark, docs, odd_dir, languages=["yy"], least_score=0.3)
+    assert {r.doc_id for r in kept.collect()} == set(range(1, 80, 2)) and kept.columns == docs.columns
+    assert corpus_pipeline.keep_languages(spark, docs, odd_dir, languages=["yy"], least_score=1.1).count() == 0
+
+
 def test_documents_that_agree_by_80_to_85_percent_are_near_duplicates(spark, odd_dir):
     """With the last 9 of 100 words changed, 87 of 105 shingles are common: 82.9 %."""
     import corpus_pipeline

@@ -43,6 +43,14 @@ def test_a_poor_host_is_held_to_stricter_rules(spark):
     assert [kept[1390 + i] for i in range(6)] == [True, False, True, True, False, True]
 
 
+def test_a_host_is_poor_if_more_than_one_in_twenty_fail(spark):
+    rows = [(i, "tenth", BAD if i % 10 == 0 else GOOD) for i in range(1000)] + [(2000 + i, "hundredth", BAD if i % 100 == 0 else GOOD) for i in range(1000)]
+    rows += [(5000, "tenth", MIDDLING), (5001, "hundredth", MIDDLING)]
+    df = measured(spark, rows)
+    kept = {r.doc_id: r.kept for r in quality.judge(df, quality.host_records(df)).where("doc_id >= 5000").collect()}
+    assert kept == {5000: False, 5001: True}
+
+
 def test_odd_texts_of_one_and_of_several_hosts(spark):
     several = documents(spark, odd_texts() + random_texts(5))
     for docs in (several, several.withColumn("source", F.lit("only")), several.withColumn("source", F.lit(None).cast("string"))):
