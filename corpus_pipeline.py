@@ -12,17 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.llm import language, near_duplicates, packing, quality
-from registrum.llm.scratch import written
+from registrum.llm.scratch import spare_name, written
 from registrum.tables import table_path
 
 
-def drop_unreadable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language: those without text or without a letter go.
+#: Languages that stay, and the score from which on a document counts as written in one.
+LANGUAGES = ("en", "de", "fr", "es")
+LEAST_SCORE = 0.25
 
-    The model learns from the documents whose language is known.
+
+def keep_languages(spark: SparkSession, docs: DataFrame, folder: str, languages=LANGUAGES, least_score=LEAST_SCORE) -> DataFrame:
+    """Documents whose text is in one of ``languages`` with a score of ``least_score`` or more.
+
+    Those without text or without a letter go, too. The model learns from the documents
+    whose language is known.
     """
-    found = language.identify(docs, language.fit(docs), "_language", "_language_score")
-    return found.where(F.col("_language") != language.UNKNOWN).select(*docs.columns)
+    name, score = spare_name(docs, "language"), spare_name(docs, "language_score")
+    found = language.identify(docs, language.fit(docs), name, score)
+    return found.where(F.col(name).isin(*languages) & (F.col(score) >= least_score)).select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,9 +38,10 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Texts are measured twice, once for the hosts' records and once to decide, instead of
     being moved between executors.
     """
-    hosts = written(quality.host_records(quality.text_measures(docs.select("source", "text"), "_measures"), measures="_measures"), "host-records")
-    judged = quality.judge(quality.text_measures(docs, "_measures"), hosts, measures="_measures", verdict="_kept", failed="_failed")
-    return judged.where("_kept").select(*docs.columns)
+    measures, kept, failed = (spare_name(docs, c) for c in ("measures", "kept", "failed"))
+    hosts = written(quality.host_records(quality.text_measures(docs.select("source", "text"), measures), measures=measures), "host-records")
+    judged = quality.judge(quality.text_measures(docs, measures), hosts, measures=measures, verdict=kept, failed=failed)
+    return judged.where(F.col(kept)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
-    ("language", drop_unreadable),
+    ("language", keep_languages),
     ("quality", drop_poor),
     ("near duplicates", drop_near_duplicates),
     ("packing", pack_sequences),
