@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 from pagekit import T0, codes_frame, pages_frame, priorities_frame
 from pyspark.sql import functions as F
-from registrum.operators import history, reconcile, snapshots, store
+from registrum.operators import history, links, reconcile, snapshots, store
 from registrum.plans import crawls
 from registrum.schemas import SECONDARY_IDS, STORED_TRIALS
 from registrum.sources.chain import page_chain
@@ -196,3 +196,26 @@ def test_the_chain_stream_equals_the_batch_in_any_order(spark):
         got = stream_page_chain(spark, landing, root)
     assert {r.page_id: r.kept for r in got.collect()} == expected
     assert got.count() == len(expected)
+
+
+def test_title_links_equal_a_comparison_of_all_titles(spark):
+    rng = random.Random(13)
+    words = ["asthma", "insulin", "placebo", "knee", "pain", "heart", "stroke", "zinc", "sleep", "gout"]
+    rows = [(f"T-{rng.randrange(250)}", rng.choice("ABC"), " ".join(rng.sample(words, rng.randint(2, 7)))) for _ in range(300)]
+    rows += [(f"H{n}", "AB"[n % 2], "Zinc for the common cold in winter") for n in range(200)] + [("x", "A", None), (None, "B", "gout")]
+    found = links.fuzzy_title_links(spark.createDataFrame(rows, "id string, source string, title string")).collect()
+    key = lambda i: i.replace("-", "").lower()
+    stop = {"for", "the", "in"}
+    trials = {(key(i), s, frozenset(t.lower().split()) - stop) for i, s, t in rows if i and t}
+    titles = defaultdict(set)
+    for i, s, t in trials:
+        titles[t].add((i, s))
+    expected = {
+        (i, s, t, u) for i, s, t in trials for u, held in titles.items()
+        if len(t & u) >= 0.7 * len(t | u) - 1e-9 and any(j != i and r != s for j, r in held)
+    }
+    split = lambda text: frozenset(text.split())
+    assert {(r.dedupe_key, r.source, split(r.title_key), split(r.other_title_key)) for r in found} == expected
+    assert len(found) == len(expected)
+    for r in found:
+        assert (r.other_key, r.other_source) in titles[split(r.other_title_key)] and r.other_key != r.dedupe_key and r.other_source != r.source
