@@ -25,6 +25,8 @@ DEFAULT_RUN_TS = dt.datetime(2027, 1, 1, 0, 0, 0)
 SUCCESS_MARKER = "_SUCCESS"
 SNAPSHOT_PREFIX = "snapshot="
 SOURCE_FOLDER_PREFIX = "of-"
+#: A Bloom filter of the ids in each row group, no larger than they need.
+ID_BLOOM_FILTER = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def ts_literal(ts: dt.datetime | str) -> Column:
@@ -296,19 +298,20 @@ def write_trials_table(df: DataFrame, path: str) -> None:
 
     One folder for each source, and files sorted by status, phase and start date, so
     Parquet min/max statistics let scans skip files and row groups for the indexed
-    filters. Values are written as given.
+    filters. Ids are spread over all files; Bloom filters let lookups skip row groups.
+    Values are written as given.
     """
     out = df.select(*STORED_COLUMNS).sortWithinPartitions("source", "status", "phase", "start_date", "id")
-    write_by_source(out, path)
+    write_by_source(out, path, **ID_BLOOM_FILTER)
 
 
-def write_by_source(df: DataFrame, path: str) -> None:
-    """Write ``df`` with one folder for each source, named ``source=of-<source>``.
+def write_by_source(df: DataFrame, path: str, **options: str) -> None:
+    """Write ``df`` with one folder for each source, named ``source=of-<source>``, and Parquet ``options``.
 
     Without the prefix, '' would read back as NULL. :func:`read_by_source` takes it off.
     """
     folders = df.withColumn("source", F.concat(F.lit(SOURCE_FOLDER_PREFIX), F.col("source")))
-    folders.write.mode("errorifexists").partitionBy("source").parquet(path)
+    folders.write.mode("errorifexists").options(**options).partitionBy("source").parquet(path)
 
 
 def read_by_source(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import sql_fragments as _sql
 from ..functions.ids import normalise_id
 from ..functions.text import utrim
-from ..schemas import RECORD_COLUMNS
+from ..schemas import ARRAY_COLUMNS, RECORD_COLUMNS
 
 
 def active_trials(stored: DataFrame) -> DataFrame:
@@ -34,6 +34,25 @@ def get_trials(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return active_trials(stored).join(wanted, ["id", "source"], "left_semi").select(*RECORD_COLUMNS)
 
 
+def lookup_trials(stored: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
+    """Record columns of the live rows of a few (id, source) keys, as an application asks for them.
+
+    The ids reach the scan as a filter. Written trials tables carry a Bloom filter of the
+    ids in each row group, so only row groups that may hold one of them are read; Spark
+    tests them for up to ``spark.sql.parquet.pushdown.inFilterThreshold`` ids. For long
+    key lists use :func:`get_trials`.
+    """
+    by_source: dict[str, set[str]] = {}
+    for trial_id, source in keys:
+        if trial_id is not None and source is not None:
+            by_source.setdefault(source, set()).add(trial_id)
+    wanted = F.lit(False)
+    for source, ids in sorted(by_source.items()):
+        wanted = wanted | ((F.col("source") == source) & F.col("id").isin(sorted(ids)))
+    every = sorted(set().union(*by_source.values()))
+    return active_trials(stored).where(F.col("id").isin(every) & wanted).select(*RECORD_COLUMNS)
+
+
 def default_get_keys(stored: DataFrame) -> DataFrame:
     """The default lookup list: every stored key whose id ends in '7'."""
     return stored.where(F.col("id").endswith("7")).select("id", "source").distinct()
@@ -62,6 +81,14 @@ def filter_trials(
     return stored.where(cond).select("id", "source", "status", "phase", "start_date")
 
 
+def check_search(column: str, mode: str) -> None:
+    """Raise ValueError unless ``column`` holds lists and ``mode`` is known."""
+    if column not in ARRAY_COLUMNS:
+        raise ValueError(f"not a list column: {column}")
+    if mode not in ("any", "all"):
+        raise ValueError(f"mode must be 'any' or 'all', not {mode!r}")
+
+
 def array_search(
     stored: DataFrame,
     column: str = "conditions",
@@ -69,10 +96,7 @@ def array_search(
     mode: str = "any",
 ) -> DataFrame:
     """Live rows whose list holds some (``any``) or every (``all``) value exactly."""
-    if column not in ("conditions", "countries", "interventions"):
-        raise ValueError(f"not a list column: {column}")
-    if mode not in ("any", "all"):
-        raise ValueError(f"mode must be 'any' or 'all', not {mode!r}")
+    check_search(column, mode)
     lst = F.col(column)
     tests = [F.array_contains(lst, F.lit(v)) for v in values]
     if not tests:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from . import tables as T
 from .functions import arrays, dates, euctr, ids, lookups, text, urls, vocab
-from .operators import curate, history, links, reconcile, report, sketches, snapshots, store, stored
+from .operators import curate, history, links, reconcile, report, sketches, snapshots, store, stored, value_index
 from .plans import backfill, crawls, replay, run
 from .streaming import chains
 from .streaming import pages as streaming_pages
@@ -360,6 +360,15 @@ def cross_source_duplicates(spark, folder):
     return stored.cross_source_duplicates(T.stored_trials(spark, folder))
 
 
+def value_index_search(spark, folder, column="conditions", values=("Asthma", "Lung cancer"), mode="any"):
+    """Live trials that list a given condition, found in a value index published with the stored table,
+    so that the search reads only the parts that hold its values.
+    """
+    root = store.new_folder(spark, "searchable_trials")
+    value_index.publish_value_index(spark, store.publish_snapshot(spark, T.stored_trials(spark, folder), root))
+    return value_index.search_published(spark, root, column, values, mode)
+
+
 # ---------------------------------------------------------------- merging and runs
 
 
