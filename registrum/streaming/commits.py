@@ -8,6 +8,7 @@ its commit file and is skipped, so rows are neither lost nor repeated.
 
 from __future__ import annotations
 
+import itertools
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +37,28 @@ class BatchCommitLog:
     def commit(self, batch_id: int, outputs: dict) -> None:
         write_text_file(self.spark, self._commit_path(batch_id), json.dumps(outputs))
 
-    def batches(self) -> list[dict]:
-        """Commit records in batch order, from one listing of the commit folder."""
-        fs, p, jvm = _fs(self.spark, f"{self.root}/_commits")
+    def _names(self) -> list[str]:
+        """The commit files in batch order, from one listing."""
+        fs, p, _ = _fs(self.spark, f"{self.root}/_commits")
         if not fs.exists(p):
             return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
-        return [json.loads(read_text_file(self.spark, f"{self.root}/_commits/{n}")) for n in names]
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
+
+    def _newest_first(self):
+        for name in reversed(self._names()):
+            yield int(name.removesuffix(".json")), json.loads(read_text_file(self.spark, f"{self.root}/_commits/{name}"))
+
+    def newest(self, name: str) -> tuple[int, dict] | None:
+        """The last batch whose record holds ``name``, with its record; older files stay unread."""
+        return next(((n, record) for n, record in self._newest_first() if name in record), None)
+
+    def since(self, name: str) -> list[tuple[int, dict]]:
+        """The batches after that one, in order; all if there is none."""
+        return list(itertools.takewhile(lambda b: name not in b[1], self._newest_first()))[::-1]
+
+    def batches(self) -> list[dict]:
+        """All commit records in batch order."""
+        return [record for _, record in self._newest_first()][::-1]
 
     def paths(self, name: str) -> list[str]:
         return [rec[name] for rec in self.batches() if rec.get(name)]

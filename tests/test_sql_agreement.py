@@ -40,6 +40,7 @@ CASES = {
     "get_trial": (Q.get_trial, stored.LIVE_ROWS_FOR_KEYS_SQL),
     "filter_trials": (Q.filter_trials, stored.FILTERED_LIVE_ROWS_SQL),
     "array_search": (Q.array_search, stored.CONDITION_MATCHES_SQL),
+    "value_index_search": (Q.value_index_search, stored.CONDITION_MATCHES_SQL),
     "count_trials": (Q.count_trials, stored.LIVE_ROW_COUNT_SQL),
     "count_by_source": (Q.count_by_source, stored.LIVE_ROWS_PER_SOURCE_SQL),
     "trials_by_country": (Q.trials_by_country, stored.TRIALS_PER_COUNTRY_SQL),
