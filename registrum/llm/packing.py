@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bpe import codec, read_vocabulary
-from .scratch import map_batches
+from .scratch import map_batches, spare_name
 from .words import text_slices
 
 #: Ranks are counted within this many groups for each length, so that a length which
@@ -138,16 +138,19 @@ def pack(pieces: DataFrame, order: list[str], size: int = 1024) -> DataFrame:
 
     ``pieces`` has a column ``length`` from 1 to ``size`` and is read more than once,
     so it should be a written table. ``order`` names columns that tell pieces apart;
-    rows equal in all of them may swap places. An empty table stays empty.
+    rows equal in all of them may swap places. An empty table stays empty. Other columns
+    are carried along, but earlier ones named ``sequence_id`` or ``offset`` are replaced.
     """
     spark = pieces.sparkSession
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(RANK_GROUPS)).cast("int"))
-    counts = grouped.groupBy("length", "_group").count().toPandas().sort_values(["length", "_group"])
+    pieces = pieces.drop("sequence_id", "offset")
+    group, place_in_group = spare_name(pieces, "group"), spare_name(pieces, "rank")
+    grouped = pieces.withColumn(group, F.pmod(F.xxhash64(*order), F.lit(RANK_GROUPS)).cast("int"))
+    counts = grouped.groupBy("length", F.col(group).alias("group")).count().toPandas().sort_values(["length", "group"])
     length, n = counts["length"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
     histogram = np.bincount(length, n, minlength=size + 1).astype(np.int64)
     before = np.cumsum(n) - n - (np.cumsum(histogram) - histogram)[length]
     starts = np.zeros((size + 1, RANK_GROUPS), np.int64)
-    starts[length, counts["_group"].to_numpy(np.int64)] = before
+    starts[length, counts["group"].to_numpy(np.int64)] = before
 
     runs = sorted(packing_plan(histogram, size))
     table = np.array(runs, dtype=np.int64).reshape(-1, len(Run._fields))
@@ -161,13 +164,13 @@ def pack(pieces: DataFrame, order: list[str], size: int = 1024) -> DataFrame:
         keys = table[:, 0] * wide + table[:, 1]
         for batch in batches:
             length = batch.column("length").to_numpy().astype(np.int64)
-            rank = starts[length, batch.column("_group").to_numpy()] + batch.column("_rank").to_numpy() - 1
+            rank = starts[length, batch.column(group).to_numpy()] + batch.column(place_in_group).to_numpy() - 1
             run = table[np.searchsorted(keys, length * wide + rank, "right") - 1]
             columns = [batch.column(c) for c in carried]
             columns += [pa.array(run[:, 3] + rank - run[:, 1]), pa.array(run[:, 4])]
             yield pa.RecordBatch.from_arrays(columns, names=[*carried, "sequence_id", "offset"])
 
-    ranked = grouped.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_group").orderBy(*order)))
+    ranked = grouped.withColumn(place_in_group, F.row_number().over(Window.partitionBy("length", group).orderBy(*order)))
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
     return map_batches(ranked, place, schema)
 

@@ -60,3 +60,12 @@ def test_pieces_fill_sequences_without_gaps(spark):
 def test_empty_table(spark):
     pieces = packing.token_pieces(documents(spark, []))
     assert packing.pack(pieces, ["doc_id", "piece"]).count() == 0
+
+
+def test_packing_carries_columns_of_any_name(spark):
+    rows = [(k, k % 9 + 1, f"g{k}", -k, "old", "old") for k in range(40)]
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, _group string, _rank int, offset string, group string")
+    packed = packing.pack(pieces, ["doc_id"], size=10).collect()
+    assert sorted((r.doc_id, r.length, r._group, r._rank, r.group) for r in packed) == [(*r[:4], r[5]) for r in rows]
+    ends = {(r.sequence_id, r.offset + r.length) for r in packed}
+    assert all(r.offset == 0 or (r.sequence_id, r.offset) in ends for r in packed)
