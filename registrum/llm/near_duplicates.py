@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 BANDS = 30
 #: Signature values of a band. A pair at 85 % similarity is missed by all bands once in 40 million times.
 BAND_VALUES = 5
+#: Documents of a band that one task compares with those that its leader does not settle.
+BAND_BLOCK = 2000
 #: Signature values of a sketch, of which one bit each is kept.
 SKETCH_VALUES = 1024
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, SKETCH_VALUES // 2), dtype=np.uint64)
@@ -175,13 +177,16 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     of_leader = owner.select(F.col("id").alias("leader"), F.col("owner").alias("leader_owner"))
     apart = placed.join(of_leader, "leader", "left").where(F.col("owner") != F.coalesce("leader_owner", "leader"))
     detail = classes.join(sets.select(F.col("doc_id").alias("rep"), "sketch"), "rep").select("rep", "bands", "sketch")
-    others = placed.where("rep != leader").join(apart.select("band").distinct(), "band", "left_semi")
+    others = written(placed.where("rep != leader").join(apart.select("band").distinct(), "band", "left_semi"), "rest-of-bands")
+    # A band with very many documents is dealt over blocks; those apart from its leader meet each block.
+    blocks = others.groupBy("band").agg(F.ceil(F.count("*") / BAND_BLOCK).cast("int").alias("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rest = (
-        apart.join(detail, "rep").alias("x")
+        apart.join(blocks, "band").join(detail, "rep").withColumn("block", every_block).alias("x")
         .join(
-            others.join(detail, "rep").alias("y"),
+            others.join(blocks, "band").join(detail, "rep").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")).alias("y"),
             F.expr(
-                f"x.band = y.band AND x.owner != y.owner AND abs(x.distance - y.distance) <= {far} + 1e-9"
+                f"x.band = y.band AND x.block = y.block AND x.owner != y.owner AND abs(x.distance - y.distance) <= {far} + 1e-9"
                 f" AND {sketches_agree('x.sketch', 'y.sketch', percent)} AND array_intersect(x.bands, y.bands)[0] = x.band"
             ),
         )

@@ -37,6 +37,17 @@ def test_groups_equal_all_pairs_compared(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_common_boilerplate_is_compared_in_blocks(spark, monkeypatch):
+    """Made-up documents with three quarters of their words in common; half of them come in near-equal pairs."""
+    monkeypatch.setattr(near_duplicates, "BAND_BLOCK", 3)
+    common = " ".join(f"w{k}" for k in range(90))
+    texts = [f"{common} " + " ".join(f"{f'pair{i // 2}' if i % 4 < 2 else i}x{k}" for k in range(30)) + f" end{i}" for i in range(80)]
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    want = groups_by_hand(texts, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+    assert len({group for _, group in want.values()}) == 60
+
+
 def test_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, [])).count() == 0
 
