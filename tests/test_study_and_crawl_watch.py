@@ -7,6 +7,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 
+import pytest
 from pagekit import T0, codes_frame, pages_frame, priorities_frame
 from pyspark.sql import functions as F
 from registrum.operators import history, links, reconcile, snapshots, store
@@ -219,3 +220,28 @@ def test_title_links_equal_a_comparison_of_all_titles(spark):
     assert len(found) == len(expected)
     for r in found:
         assert (r.other_key, r.other_source) in titles[split(r.other_title_key)] and r.other_key != r.dedupe_key and r.other_source != r.source
+
+
+def test_titles_that_share_only_frequent_words_are_not_compared(spark):
+    # Made-up titles: all name one of two diseases, each its own drug; every tenth drug has a second title.
+    words = [[f"drug{n}", f"code{n}", ("asthma", "gout")[n % 2], "placebo", "controlled", "adults"] for n in range(2000)]
+    words += [[*w[:5], "children"] for w in words[::10]]
+    counts = Counter(w for title in words for w in title)
+    ranked = [(n, sorted(title, key=lambda w: (counts[w], w)), sum(counts[w] == 1 for w in title)) for n, title in enumerate(words)]
+    pairs = links.likely_pairs(spark.createDataFrame(ranked, "no long, words array<string>, unshared int"), 0.7)
+    assert {(r.x, r.y) for r in pairs.collect()} == {(10 * k, 2000 + k) for k in range(200)}
+
+
+@pytest.mark.parametrize("least", [0.3, 0.5, 0.85, 1.0])
+def test_similar_titles_of_any_length_are_found(spark, least):
+    rng = random.Random(29)
+    titles = [set(rng.sample(range(12), rng.randint(1, 6))) for _ in range(60)]
+    for size in (20, 31, 33, 45, 70, 140):
+        base = rng.sample(range(300), size)
+        titles += [set(base[: rng.randint(size // 3, size)]) | set(rng.sample(range(300), rng.randint(0, 5))) for _ in range(12)]
+    titles = sorted({tuple(sorted(f"w{n}" for n in t)) for t in titles})
+    df = spark.createDataFrame([(n, list(t)) for n, t in enumerate(titles)], "title int, words array<string>")
+    found = [frozenset((r.title, r.other)) for r in links.similar_titles(df, least).collect()]
+    sets = [set(t) for t in titles]
+    expected = {frozenset((i, j)) for j in range(len(sets)) for i in range(j) if len(sets[i] & sets[j]) >= least * len(sets[i] | sets[j]) - 1e-9}
+    assert set(found) == expected and len(found) == len(expected)
