@@ -2,8 +2,8 @@
 
 A text is brought to a canonical form (case, punctuation, white space, copyright
 lines and equivalent spellings don't count) and hashed as a whole; the digest is
-looked up among those of known licence texts and notices. Both the whole text of a
-document and each of its lines are looked up.
+looked up among those of known licence texts and notices. The whole text of a document,
+each of its lines and each run of lines as long as a known text are looked up.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.staging import with_columns_once
+
 #: Spellings that mean the same in a licence, after punctuation is gone: regular expression and canonical form.
 EQUIVALENT = [
     ("licen[cs]e(d|s)?", "license$1"), ("sub license", "sublicense"), ("(released|distributed|available|provided) under", "licensed under"),
@@ -108,19 +110,46 @@ def canonical(text: Column) -> Column:
     return F.trim(reduce(lambda t, e: F.regexp_replace(t, rf"\b{e[0]}" + ("" if e[0].endswith(" ") else r"\b"), e[1]), EQUIVALENT, bare))
 
 
+def canonical_words(text: Column) -> Column:
+    """The words of the canonical form; the first word of each line has a line feed before it."""
+    bare = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
+    bare = F.concat(F.lit(" "), F.regexp_replace(F.regexp_replace(bare, "[^\\p{L}\\p{N}\n]+", " "), " *\n[ \n]*", "\n"), F.lit(" "))
+    for spelling, form in EQUIVALENT:
+        # A phrase may go on in the next line, but a name after the word licence may begin a notice there.
+        phrase = spelling.rstrip(" ") if spelling.startswith("license (") else spelling.rstrip(" ").replace(" ", "[ \n]")
+        bare = F.regexp_replace(bare, rf"\b{phrase}" + ("(?: |(?=\n))" if spelling.endswith(" ") else r"\b"), form)
+    return F.split(F.regexp_replace(F.trim(F.regexp_replace(bare, "^[ \n]+|[ \n]+$", "")), " *\n[ \n]*", " \n"), " ")
+
+
+def line_runs(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """doc_id and digest of each run of whole lines that has as many canonical words as a text in ``known``."""
+    lengths = F.broadcast(known.agg(F.collect_set("n_words").alias("lengths")))
+    worded = with_columns_once(texts.select("doc_id", "text"), {"words": canonical_words(F.col("text"))}).drop("text")
+    begins = F.filter(F.transform("words", lambda w, i: F.when(w.startswith("\n"), i)), lambda i: i.isNotNull())
+    edges = F.concat(F.array(F.lit(0)), begins, F.array(F.size("words")))
+    edged = with_columns_once(worded, {"edges": edges}).crossJoin(lengths)
+
+    def digests(n):
+        ends = F.array_intersect("edges", F.transform("edges", lambda begin: begin + n))
+        return F.transform(ends, lambda end: F.md5(F.replace(F.array_join(F.slice("words", end - n + 1, n), " "), F.lit("\n"), F.lit(""))))
+
+    return edged.select("doc_id", F.explode(F.flatten(F.transform("lengths", digests))).alias("digest"))
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``digest`` and ``licence`` of the notices and texts above."""
+    """``digest``, ``licence`` and ``n_words`` (of the canonical form) of the notices and texts above."""
     rows = [(k, t) for k, texts in NOTICES.items() for t in texts]
     rows += [(k, f"{title}\n\n{t}") for k, t in TEXTS.items() for title in ("", *TITLES[k])]
-    known = spark.createDataFrame(rows, "licence string, text string")
-    return known.select(F.md5(canonical(F.col("text"))).alias("digest"), "licence").distinct()
+    known = spark.createDataFrame(rows, "licence string, text string").select("licence", canonical(F.col("text")).alias("form"))
+    return known.select(F.md5("form").alias("digest"), "licence", F.size(F.split("form", " ")).alias("n_words")).distinct()
 
 
 def find_licences(documents: DataFrame, known: DataFrame, telling: str = TELLING) -> DataFrame:
     """doc_id, licences and whole_text for every document (doc_id, text).
 
-    ``licences`` lists the licences that the whole text or one of its lines equals in
-    canonical form, in alphabetical order; ``whole_text`` says that the document is
+    ``licences`` lists the licences that the whole text, one of its lines or, if ``known``
+    has ``n_words``, several lines in a row equal in canonical form, in alphabetical order;
+    so a licence within a longer text counts. ``whole_text`` says that the document is
     nothing but a licence. Documents without any, NULL texts included, have an empty
     list. Rows that repeat a doc_id count as one document and give one row. ``telling`` is
     a pattern that each text in ``known`` matches; '' looks at all texts and lines.
@@ -129,7 +158,10 @@ def find_licences(documents: DataFrame, known: DataFrame, telling: str = TELLING
     lines = F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(telling)), lambda x: F.struct(x.alias("part"), F.lit(False).alias("whole")))
     whole = F.array(F.struct(F.col("text").alias("part"), F.lit(True).alias("whole")))
     parts = likely.select("doc_id", F.explode(F.concat(whole, lines)).alias("p"))
-    found = parts.select("doc_id", "p.whole", F.md5(canonical(F.col("p.part"))).alias("digest")).join(known, "digest")
+    digests = parts.select("doc_id", "p.whole", F.md5(canonical(F.col("p.part"))).alias("digest"))
+    if "n_words" in known.columns:
+        digests = digests.union(line_runs(likely, known).select("doc_id", F.lit(False), "digest"))
+    found = digests.join(known, "digest")
     every = documents.select("doc_id", F.lit(None).cast("string").alias("licence"), F.lit(False).alias("whole"))
     return (
         every.union(found.select("doc_id", "licence", "whole"))

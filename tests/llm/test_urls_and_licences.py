@@ -93,3 +93,16 @@ def test_own_known_texts_without_telling_words(spark):
     own = spark.createDataFrame([("Use it as you like.", "OWN")], "text string, licence string")
     known = own.select(F.md5(licences.canonical(F.col("text"))).alias("digest"), "licence")
     assert licences.find_licences(documents(spark, ["Use IT, as you like"]), known, telling="").first().licences == ["OWN"]
+
+
+def test_licences_within_longer_texts(spark):
+    # Made-up source files and prose around real licence texts.
+    texts, expected = [], []
+    for name, text in licences.TEXTS.items():
+        for width in (40, 72):
+            lines = [f" * {line}" for line in textwrap.wrap(text, width)]
+            texts.append("\n".join(["/* A made-up tool", " * Copyright (c) 1999 A. Holder", *lines, " */", "int main(void) { return 0; }"]))
+            expected.append(([name], False))
+    texts += ["Some prose.\nLicensed under the Apache License,\nVersion 2.0.\nMore prose.", "We like what is licensed under the\nMIT License, and more."]
+    found = {r.doc_id: (r.licences, r.whole_text) for r in licences.find_licences(documents(spark, texts), licences.known_licences(spark)).collect()}
+    assert [found[i] for i in range(len(texts))] == expected + [(["Apache-2.0"], False), ([], False)]
