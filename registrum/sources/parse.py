@@ -33,6 +33,8 @@ LINK_CONTAINERS = frozenset(("table", "tr", "div", "li", "article"))
 TRIAL_LINK_MARK = "/ctr-search/trial/"
 GRID_ID = "GridView1"
 GRID_CELLS = 7
+# Spark hands a task up to 10,000 pages in one batch.
+PAGES_AT_ONCE = 50
 
 _ID = re.compile(EUDRACT_PATTERN)
 
@@ -143,10 +145,11 @@ def _parsed_fields():
 
 
 def parse_batches(batches, carried=CARRIED, readers=None):
+    """The parsed pages of ``batches``, PAGES_AT_ONCE at a time, so a task never holds those of a whole batch."""
     import pyarrow as pa
 
     fields = _parsed_fields()
-    for batch in batches:
+    for batch in (whole.slice(first, PAGES_AT_ONCE) for whole in batches for first in range(0, whole.num_rows, PAGES_AT_ONCE)):
         out = {n: [] for n, _ in fields}
         layouts = batch.column("_rules").to_pylist()
         bodies = batch.column("_body").to_pylist()

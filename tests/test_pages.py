@@ -5,8 +5,9 @@ All pages are made up for the test.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pagekit import EUCTR_ROW, ISRCTN_XML, WHO_GRID, pages_frame
-from registrum.sources import chain, pages as page_ops
+from registrum.sources import chain, pages as page_ops, parse
 
 EUCTR_NEXT = EUCTR_ROW + '<a href="/ctr-search/search?query=x&amp;page=2"> Next &raquo;</a>'
 
@@ -148,3 +149,11 @@ def _codes(spark):
     from pagekit import codes_frame
 
     return codes_frame(spark)
+
+
+def test_a_large_batch_is_parsed_in_small_parts():
+    pages = pa.RecordBatch.from_pydict({"page_id": range(1234), "_rules": ["EUCTR"] * 1234, "_body": [f"<a href='?page={n}'>Next</a>" for n in range(1234)]})
+    found = list(parse.parse_batches([pages, pages.slice(0, 0)], ("page_id",)))
+    assert max(part.num_rows for part in found) <= parse.PAGES_AT_ONCE
+    rows = [row for part in found for row in part.to_pylist()]
+    assert [(r["page_id"], r["links"][0]["href"]) for r in rows] == [(n, f"?page={n}") for n in range(1234)]
