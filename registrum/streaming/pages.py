@@ -2,9 +2,9 @@
 
 Pages are read from a landing folder (or glob) with the fixed landing schema.
 Triage labels depend on one page alone, so each micro-batch is labelled on its
-own. Extraction keeps one page per fetch (the lowest page_id): each batch appends
-its fetch winners to a table partitioned by run, and a later, lower page_id for a
-fetch supersedes the earlier winner when the result is read.
+own. Extraction keeps one page per fetch (the lowest page_id): each batch writes
+its fetch winners, and a later, lower page_id for a fetch supersedes the earlier
+winner when the result is read.
 
 Each call runs with an ``availableNow`` trigger: it works off every file that
 landed since the checkpoint, in bounded micro-batches, and returns. A scheduler
@@ -21,7 +21,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..schemas import EXTRACTED_TRIALS, LANDED_PAGES
 from ..sources.pages import FETCH_KEY, page_triage
 from ..sources.registry import union_sources
-from ..operators.store import path_exists, write_text_file
 from . import DEFAULT_FILES_PER_TRIGGER
 from .commits import BatchCommitLog
 
@@ -33,11 +32,6 @@ WINNERS = StructType(
     [StructField(c, f.dataType) for c in FETCH_KEY for f in LANDED_PAGES.fields if f.name == c]
     + [StructField("page_id", LongType())]
 )
-# The winners table as written: partitioned by run_id and by the batch attempt.
-WINNERS_TABLE = StructType(
-    [f for f in WINNERS.fields if f.name != "run_id"]
-    + [StructField("run_id", LongType()), StructField("attempt", StringType())]
-)
 
 
 def landed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
@@ -86,13 +80,12 @@ def stream_landed_pages(
 ) -> DataFrame:
     """Extract trials from pages as they land; one page per fetch; rejects quarantined.
 
-    Fetch winners (the lowest page_id per fetch key) are kept in one table
-    partitioned by run_id and by commit attempt. A micro-batch reads only the
-    partitions of the runs it holds, so its work grows with the batch, not with
-    the history of the stream.
+    Each micro-batch writes its fetch winners (the lowest page_id per fetch key) to a
+    folder of its own and records the first and last run among them. A later one reads
+    only the folders whose runs meet its own, and its number of files does not depend on
+    how many runs it holds.
     """
     log = BatchCommitLog(spark, root)
-    winners_root = f"{log.root}/winners"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
@@ -101,44 +94,41 @@ def stream_landed_pages(
         quarantine_path = log.attempt_folder("quarantine", batch_id)
         page_triage(batch).where(F.col("label") != "ok").select("page_id", "label").write.parquet(quarantine_path)
         mine = batch.groupBy(*FETCH_KEY).agg(F.min("page_id").alias("page_id"))
-        # The runs a micro-batch holds: a handful of ids, bounded by the batch size.
-        runs = [r["run_id"] for r in mine.select("run_id").distinct().collect()]
-        held = committed_winners(log, winners_root, runs).groupBy(*FETCH_KEY).agg(F.min("page_id").alias("held"))
+        runs = list(batch.agg(F.min("run_id"), F.max("run_id")).first())
+        held = committed_winners(log, runs).groupBy(*FETCH_KEY).agg(F.min("page_id").alias("held"))
         fresh = mine.join(held, FETCH_KEY, "left").where(
             F.col("held").isNull() | (F.col("page_id") < F.col("held"))
         ).select(*FETCH_KEY, "page_id")
-        # Claim a fresh attempt label; an attempt that never commits is never read.
-        claim = log.attempt_folder("winner_attempts", batch_id)
-        write_text_file(spark, claim, "")
-        attempt = claim.rsplit("/", 1)[-1].replace("batch=", "")
-        fresh.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("run_id", "attempt").parquet(
-            winners_root
-        )
-        won = spark.read.schema(WINNERS_TABLE).parquet(winners_root).where(F.col("attempt") == attempt)
+        winners_path = log.attempt_folder("winners", batch_id)
+        fresh.write.parquet(winners_path)
+        won = spark.read.schema(WINNERS).parquet(winners_path)
         pages = batch.join(won.select("page_id"), "page_id", "left_semi")
         rows_path = log.attempt_folder("rows", batch_id)
         union_sources(pages, country_codes).write.parquet(rows_path)
-        log.commit(batch_id, {"quarantine": quarantine_path, "winners": attempt, "rows": rows_path})
+        log.commit(batch_id, {"quarantine": quarantine_path, "winners": winners_path, "runs": runs, "rows": rows_path})
         batch.unpersist()
 
     _run(landed_stream(spark, landing, files_per_trigger), handle, f"{log.root}/_checkpoint")
-    return extracted_view(log, winners_root)
-
-
-def committed_winners(log: BatchCommitLog, winners_root: str, runs: list | None = None) -> DataFrame:
-    """Winner rows of committed batches, optionally only for some runs (partition pruned)."""
-    attempts = [rec["winners"] for rec in log.batches() if rec.get("winners")]
-    if not attempts or not path_exists(log.spark, winners_root):
+    return extracted_view(log)
+
+
+def committed_winners(log: BatchCommitLog, runs: list | None = None) -> DataFrame:
+    """Winner rows of committed batches, optionally only those from the first to the last of ``runs``."""
+    if runs is None:
+        return log.read("winners", WINNERS)
+    first, last = runs
+    paths = [
+        rec["winners"]
+        for rec in log.batches()
+        if None not in (first, rec["runs"][0]) and rec["runs"][0] <= last and first <= rec["runs"][1]
+    ]
+    if not paths:
         return log.spark.createDataFrame([], WINNERS)
-    table = log.spark.read.schema(WINNERS_TABLE).parquet(winners_root)
-    cond = F.col("attempt").isin(attempts)
-    if runs is not None:
-        cond = cond & F.col("run_id").isin(runs)
-    return table.where(cond).select(*[f.name for f in WINNERS.fields])
+    return log.spark.read.schema(WINNERS).parquet(*paths).where(F.col("run_id").between(first, last))
 
 
-def extracted_view(log: BatchCommitLog, winners_root: str) -> DataFrame:
+def extracted_view(log: BatchCommitLog) -> DataFrame:
     """Rows of pages that still win their fetch."""
-    winners = committed_winners(log, winners_root).groupBy(*FETCH_KEY).agg(F.min("page_id").alias("page_id"))
+    winners = committed_winners(log).groupBy(*FETCH_KEY).agg(F.min("page_id").alias("page_id"))
     rows = log.read("rows", EXTRACTED_TRIALS)
     return rows.join(winners.select("page_id"), "page_id", "left_semi")

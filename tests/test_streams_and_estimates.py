@@ -158,3 +158,20 @@ def test_stream_extraction_keeps_the_lowest_page_id_whatever_lands_first(spark,
     got = stream_pages.stream_landed_pages(spark, glob, codes, root, files_per_trigger=1)
     pages = page_ops.dedupe_relanded_pages(tables.landed_pages(spark, odd_dir))
     assert_same_rows(spark_rows(got), spark_rows(registry.union_sources(pages, codes)))
+
+
+def test_stream_extraction_writes_no_files_for_each_run(spark):
+    landing, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), store.new_folder(spark, "landed-stream-runs")
+
+    def land(name, rows):
+        pages = pages_frame(spark, [{"source": "WHO_ICTRP", "body": WHO_GRID, **r} for r in rows])
+        pages.coalesce(1).write.parquet(os.path.join(landing, name))
+        got = stream_pages.stream_landed_pages(spark, os.path.join(landing, "land-*"), codes_frame(spark), root)
+        return {r["page_id"] for r in got.select("page_id").collect()}
+
+    assert land("land-1", [{"page_id": 100 + k, "run_id": k} for k in range(60)]) == set(range(100, 160))
+    files = [f for _, _, names in os.walk(os.path.join(root.replace("file:", ""), "winners")) for f in names]
+    assert 0 < sum(f.endswith(".parquet") for f in files) < 20
+    # Run 7 lands again with a lower page_id, run 8 with a higher one, and run 90 is new.
+    again = land("land-2", [{"page_id": 50, "run_id": 7}, {"page_id": 300, "run_id": 8}, {"page_id": 301, "run_id": 90}])
+    assert again == set(range(100, 160)) - {107} | {50, 301}
