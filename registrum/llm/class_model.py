@@ -16,6 +16,7 @@ The classes travel as nine bytes for each word that the exchange places.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -57,13 +58,15 @@ def tokens_of(texts: Texts) -> Tokens:
     """The words of each text, A-Z read as a-z, and then its end."""
     words = split_words(texts)
     number = np.arange(len(texts.offsets) - 1)
-    stops = np.searchsorted(words.text, number, "right")
-    tail = np.zeros(len(words.start), np.int64)
-    for k in range(1, 5):
-        at = words.end - k
-        tail += np.where(at >= words.start, _FOLD[texts.data[np.maximum(at, 0)]].astype(np.int64) << (8 * (k - 1)), 0)
+    padded = np.concatenate([np.zeros(4, np.uint8), _FOLD[texts.data]])
+    last_four = np.ndarray(len(texts.data) + 1, ">u4", padded, strides=(1,))  # the bytes before each place
+    tail = last_four[words.end].astype(np.int64) & ((1 << 8 * np.minimum(words.end - words.start, 4)) - 1)
     hashes = hash_ranges(texts.data, words.start, words.end, fold_case=True)
-    return Tokens(np.insert(hashes, stops, END), np.insert(words.text, stops, number), np.insert(tail, stops, 0))
+    text = np.repeat(number, np.bincount(words.text, minlength=len(number)) + 1)
+    place = np.arange(len(words.text)) + words.text  # an end stands after each text before
+    word, tails = np.full(len(text), END), np.zeros(len(text), np.int64)
+    word[place], tails[place] = hashes, tail
+    return Tokens(word, text, tails)
 
 
 def endings(tail: np.ndarray) -> list[np.ndarray]:
@@ -79,6 +82,35 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
+def finder(hashes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """``look_up`` in sorted 64-bit hashes, for many calls.
+
+    Hashes are spread evenly, so the first bits of one tell the few places where it can
+    stand, which takes fewer steps than a binary search.
+    """
+    bits = max(len(hashes).bit_length(), 1)
+    shift = np.uint64(64 - bits)
+    first = np.zeros((1 << bits) + 1, np.int32)
+    np.cumsum(np.bincount((hashes >> shift).astype(np.int64), minlength=1 << bits), out=first[1:])
+
+    def find(wanted: np.ndarray) -> np.ndarray:
+        found = np.full(len(wanted), -1)
+        top = (wanted >> shift).astype(np.int64)
+        at, stop = first[top], first[top + 1]
+        left = np.flatnonzero(at < stop)
+        at, stop, wanted = at[left], stop[left], wanted[left]
+        while len(left):
+            there = hashes[at]
+            same = there == wanted
+            found[left[same]] = at[same]
+            at += 1
+            on = np.flatnonzero((there < wanted) & (at < stop))
+            left, at, stop, wanted = left[on], at[on], stop[on], wanted[on]
+        return found
+
+    return find
+
+
 class Classes(NamedTuple):
     """Sorted hashes of the words placed by exchange and sorted keys of endings, with their classes."""
 
@@ -87,15 +119,20 @@ class Classes(NamedTuple):
     endings: np.ndarray
     ending_class: np.ndarray
 
-    def of(self, word: np.ndarray, tail: np.ndarray) -> np.ndarray:
-        """The class of each token: its own or that of its longest known ending, else the last one."""
+    def of(self, word: np.ndarray, tail: np.ndarray, find: Callable | None = None) -> np.ndarray:
+        """The class of each token: its own or that of its longest known ending, else the last one.
+
+        Tasks that ask many times pass a ``finder`` of the words.
+        """
         found = np.full(len(word), CLASSES - 1)
-        at = look_up(self.words, word)
+        at = find(word) if find else look_up(self.words, word)
         found[at >= 0] = self.word_class[at[at >= 0]]
-        others = np.flatnonzero(at < 0)
-        for wanted in endings(tail[others]):
-            at = look_up(self.endings, wanted)
-            found[others[at >= 0]] = self.ending_class[at[at >= 0]]
+        others = np.flatnonzero((at < 0) & (word != END))
+        left = np.arange(len(others))
+        for wanted in reversed(endings(tail[others])):
+            at = look_up(self.endings, wanted[left])
+            found[others[left[at >= 0]]] = self.ending_class[at[at >= 0]]
+            left = left[at < 0]
         return np.where(word == END, END_CLASS, found)
 
 
@@ -223,10 +260,11 @@ def count_pairs(documents: DataFrame, hashes: np.ndarray, number: np.ndarray) ->
 
     def run(batches):
         hashes, number = shared.value
+        find = finder(hashes)
         held, size = [], 0
         for _, texts in text_slices(batches):
             tokens = tokens_of(texts)
-            at = look_up(hashes, tokens.word)
+            at = find(tokens.word)
             both = (at[:-1] >= 0) & (at[1:] >= 0) & (tokens.text[:-1] == tokens.text[1:])
             held.append(number[at[:-1][both]] << 32 | number[at[1:][both]])
             size += len(held[-1])
@@ -378,10 +416,10 @@ def count_classes(documents: DataFrame, classes: Classes) -> np.ndarray:
     shared = documents.sparkSession.sparkContext.broadcast(classes)
 
     def run(batches):
-        total = np.zeros(CLASSES * CLASSES, np.int64)
+        total, find = np.zeros(CLASSES * CLASSES, np.int64), finder(shared.value.words)
         for _, texts in text_slices(batches):
             tokens = tokens_of(texts)
-            found = shared.value.of(tokens.word, tokens.tail)
+            found = shared.value.of(tokens.word, tokens.tail, find)
             total += np.bincount(np.append(END_CLASS, found[:-1]) * CLASSES + found, minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
 
@@ -452,12 +490,13 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     def run(batches):
         """A row for each document with what the task knows, and one for each other word it has."""
         model = Model(*shared.value)
+        find_placed, find_frequent = finder(model.classes.words), finder(model.frequent)
         for batch, texts in text_slices(batches):
             n = batch.num_rows
             tokens = tokens_of(texts)
-            found = model.classes.of(tokens.word, tokens.tail)
+            found = model.classes.of(tokens.word, tokens.tail, find_placed)
             before = np.append(END_CLASS, found[:-1])
-            at = look_up(model.frequent, tokens.word)
+            at = find_frequent(tokens.word)
             known = at >= 0
             logs = np.zeros(len(at))
             logs[known] = np.log10(model.counts[at[known]] + 1)
@@ -485,7 +524,7 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     rare = model.words.where(F.col("n") < least).select("word", "n") if least else model.words.select("word", "n")
     count = F.coalesce("n", F.lit(0))
     sums = (
-        parts.join(rare, "word", "left")
+        parts.join(rare.hint("shuffle_hash"), "word", "left")
         .groupBy("doc_id", "own")
         .agg(
             F.sum(F.when(F.col("tokens") > 0, 1)).alias("copies"),

@@ -87,3 +87,14 @@ def test_empty_tables(spark):
     model = class_model.fit(documents(spark, []))
     assert [r.n_known for r in class_model.score_texts(documents(spark, ["a b"]), model).collect()] == [0]
     assert class_model.score_texts(documents(spark, []), model).count() == 0
+
+
+def test_finder_equals_a_search_for_any_hashes():
+    rng = np.random.default_rng(5)
+    spread = rng.integers(0, 1 << 63, 5000, dtype=np.uint64) * np.uint64(2)
+    close = np.arange(300, dtype=np.uint64) * np.uint64(3)
+    ends = np.array([0, class_model.END, (1 << 64) - 1], np.uint64)
+    wanted = np.concatenate([spread, close, close + np.uint64(1), ends])
+    for hashes in (spread[:0], ends, spread[::2], close, np.concatenate([spread[::3], close, ends])):
+        hashes = np.unique(hashes)
+        assert (class_model.finder(hashes)(wanted) == class_model.look_up(hashes, wanted)).all()
